@@ -40,6 +40,7 @@ class Running:
     name: str
     kind: str
     expr: Column
+    exclusive: bool = False  # over the rows strictly before, not including, each row
 
     def __post_init__(self) -> None:
         if self.kind not in KINDS:
@@ -122,14 +123,15 @@ def running_aggregates(
         *[_carry(a.kind, F.col(t), w_prev).alias(t) for t, a in zip(tmp, aggs)],
     )
     u = d.unionByName(carry, allowMissingColumns=True)
-    w = (
-        Window.partitionBy(*keys, ck)
-        .orderBy(F.col(side), *[F.col(o) for o in order])
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    w = Window.partitionBy(*keys, ck).orderBy(F.col(side), *[F.col(o) for o in order])
+    w_incl = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w_excl = w.rowsBetween(Window.unboundedPreceding, -1)
     out = u.select(
         *[F.col(c) for c in d.columns if c not in tmp],
-        *[_running(a.kind, F.col(t), w).alias(a.name) for t, a in zip(tmp, aggs)],
+        *[
+            _running(a.kind, F.col(t), w_excl if a.exclusive else w_incl).alias(a.name)
+            for t, a in zip(tmp, aggs)
+        ],
     )
     return out.where(F.col(side) == 1).drop(ck, side)
 
