@@ -7,7 +7,9 @@ folder named by ``spark.checkpoint.dir``, which the cluster sets.
 
 from __future__ import annotations
 
+import os
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -46,3 +48,34 @@ def tune(spark: SparkSession) -> None:
         root = spark.conf.get(CHECKPOINT_CONF, None)
         if root:
             spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd")
+    if spark.conf.get(CHECKPOINT_CONF, None):
+        ship_package(spark)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers.
+
+    Jobs with Python stages (stateful stream processors, RDD writers) pickle
+    functions that import ``rivulet`` on the executors.  When the package is
+    not installed there, a zip of it is written below the checkpoint root and
+    added with ``addPyFile``, once per application.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = scratch_path(spark, "pyfiles")
+    local = target.removeprefix("file:")
+    os.makedirs(local, exist_ok=True)
+    archive = os.path.join(local, "rivulet.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, names in os.walk(pkg_dir):
+            for n in names:
+                if n.endswith(".py"):
+                    full = os.path.join(root, n)
+                    zf.write(full, os.path.join("rivulet", os.path.relpath(full, pkg_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
