@@ -14,6 +14,8 @@ import zipfile
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -44,6 +46,10 @@ def tune(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    # keyed stream state (copy removal, temporal joins, running counts) can
+    # outgrow executor memory; RocksDB keeps it off-heap and spills to disk
+    if not spark.conf.get(STATE_PROVIDER_CONF, None):
+        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
     if spark.sparkContext.getCheckpointDir() is None:
         root = spark.conf.get(CHECKPOINT_CONF, None)
         if root:

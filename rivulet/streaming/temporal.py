@@ -9,74 +9,77 @@ or before the watermark and every later one -- so state stays bounded by the
 disorder window, not by history.
 
 The keyed operator is ``applyInPandasWithState`` with event-time timeouts:
-each key's new rows of a micro-batch arrive as one pandas frame, and a timer
-at the earliest pending fact wakes the key when the watermark passes it.
+each key's new rows of a micro-batch arrive as one pandas frame, matching is
+a vectorized ``searchsorted`` over the key's sorted versions, and a timer at
+the earliest pending fact wakes the key when the watermark passes it.
 """
 
 from __future__ import annotations
 
-import json
+import pickle
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 STATE_SCHEMA = StructType(
-    [StructField("versions", StringType(), True), StructField("pending", StringType(), True)]
+    [StructField("versions", BinaryType(), True), StructField("pending", BinaryType(), True)]
 )
 
 
-def _best_version(versions: list[list], t: int):
-    """Newest version at or before ``t``: greatest (time, tiebreak)."""
-    best = None
-    for v in versions:
-        if v[0] <= t and (best is None or (v[0], v[1]) > (best[0], best[1])):
-            best = v
-    return best
-
-
 def asof_processor(fact_cols: Sequence[str], payload_cols: Sequence[str]):
-    """The per-key function for ``applyInPandasWithState``."""
+    """The per-key function for ``applyInPandasWithState``.
+
+    Rows carry ``__side`` (1 version, 2 fact), ``__ms`` (event time) and
+    ``__o`` (version tiebreak) next to the fact and payload columns."""
     fact_cols = list(fact_cols)
     payload_cols = list(payload_cols)
-    out_cols = fact_cols + payload_cols
+    v_cols = ["__ms", "__o", *payload_cols]
+    f_cols = ["__ms", *fact_cols]
 
     def process(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         if state.exists:
-            versions_json, pending_json = state.get
-            versions = json.loads(versions_json)
-            pending = json.loads(pending_json)
+            versions = pickle.loads(state.get[0])
+            pending = pickle.loads(state.get[1])
         else:
-            versions, pending = [], []
+            versions = pending = None
+        parts_v = [] if versions is None else [versions]
+        parts_f = [] if pending is None else [pending]
         if not state.hasTimedOut:
             for pdf in pdfs:
-                for side, t, o, f, p in zip(pdf["__side"], pdf["__ms"], pdf["__o"], pdf["__f"], pdf["__p"]):
-                    if side == 1:
-                        versions.append([int(t), int(o), p])
-                    else:
-                        pending.append([int(t), f])
+                if len(pdf):
+                    parts_v.append(pdf.loc[pdf["__side"] == 1, v_cols])
+                    parts_f.append(pdf.loc[pdf["__side"] == 2, f_cols])
+        versions = pd.concat(parts_v, ignore_index=True) if parts_v else pd.DataFrame(columns=v_cols)
+        pending = pd.concat(parts_f, ignore_index=True) if parts_f else pd.DataFrame(columns=f_cols)
+        versions = versions.sort_values(["__ms", "__o"], kind="stable", ignore_index=True)
+
         wm = state.getCurrentWatermarkMs()
-        ready = [x for x in pending if x[0] <= wm]
-        pending = [x for x in pending if x[0] > wm]
-        rows = []
-        for t, f in ready:
-            v = _best_version(versions, t)
-            if v is not None:
-                rec = json.loads(f)
-                rec.update(json.loads(v[2]))
-                rows.append(rec)
-        base = _best_version(versions, wm)
-        versions = [v for v in versions if v[0] > wm or v is base]
-        state.update((json.dumps(versions), json.dumps(pending)))
-        if pending:
-            state.setTimeoutTimestamp(max(min(x[0] for x in pending), wm + 1))
-        if rows:
-            yield pd.DataFrame.from_records(rows, columns=out_cols)
-        else:
-            yield pd.DataFrame({c: [] for c in out_cols})
+        due = pending["__ms"].to_numpy(dtype="int64") <= wm
+        ready = pending.loc[due]
+        pending = pending.loc[~due].reset_index(drop=True)
+        v_ms = versions["__ms"].to_numpy(dtype="int64")
+        out = None
+        if len(ready) and len(versions):
+            idx = np.searchsorted(v_ms, ready["__ms"].to_numpy(dtype="int64"), side="right") - 1
+            hit = idx >= 0
+            if hit.any():
+                left = ready.loc[hit, fact_cols].reset_index(drop=True)
+                right = versions.loc[idx[hit], payload_cols].reset_index(drop=True)
+                out = pd.concat([left, right], axis=1)
+        # keep the newest version at or before the watermark and all later ones
+        base = int(np.searchsorted(v_ms, wm, side="right")) - 1
+        if base > 0:
+            versions = versions.iloc[base:].reset_index(drop=True)
+        state.update((pickle.dumps(versions), pickle.dumps(pending)))
+        if len(pending):
+            state.setTimeoutTimestamp(max(int(pending["__ms"].min()), wm + 1))
+        if out is not None:
+            yield out[fact_cols + payload_cols]
 
     return process
 
@@ -104,23 +107,23 @@ def stream_asof_join(
     """
     fact_cols = list(fact_cols)
     payload = list(payload)
+    fact_fields = [facts.schema[c] for c in fact_cols]
+    payload_fields = [versions.schema[c] for c in payload]
     f = facts.select(
-        F.col(key).alias("__k"), F.lit(2).alias("__side"), F.col(fact_ms).alias("__ms"),
+        F.col(key).alias("__k"), F.lit(2).alias("__side"), F.col(fact_ms).cast("long").alias("__ms"),
         F.lit(None).cast("long").alias("__o"),
-        F.to_json(F.struct(*[F.col(c) for c in fact_cols]), {"ignoreNullFields": "false"}).alias("__f"),
-        F.lit(None).cast("string").alias("__p"),
+        *[F.col(c) for c in fact_cols],
+        *[F.lit(None).cast(fl.dataType).alias(fl.name) for fl in payload_fields],
         F.col(fact_ts).alias("__t"),
     )
     v = versions.select(
-        F.col(key).alias("__k"), F.lit(1).alias("__side"), F.col(version_ms).alias("__ms"),
+        F.col(key).alias("__k"), F.lit(1).alias("__side"), F.col(version_ms).cast("long").alias("__ms"),
         F.col(version_order).cast("long").alias("__o"),
-        F.lit(None).cast("string").alias("__f"),
-        F.to_json(F.struct(*[F.col(c) for c in payload]), {"ignoreNullFields": "false"}).alias("__p"),
+        *[F.lit(None).cast(fl.dataType).alias(fl.name) for fl in fact_fields],
+        *[F.col(c) for c in payload],
         F.col(version_ts).alias("__t"),
     )
-    out_schema = StructType(
-        [facts.schema[c] for c in fact_cols] + [versions.schema[c] for c in payload]
-    )
+    out_schema = StructType(fact_fields + payload_fields)
     return (
         f.unionByName(v)
         .groupBy("__k")
@@ -128,5 +131,3 @@ def stream_asof_join(
             asof_processor(fact_cols, payload), out_schema, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
         )
     )
-
-
