@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -39,3 +39,19 @@ def upsert_messages(rows: DataFrame, *, first: Column, changed: Column) -> DataF
     """Keep the rows that publish an upsert: a key's first row and every row
     that changed its value."""
     return rows.where(first | changed)
+
+
+def _lowest_order():
+    return [F.col("cnt").asc(), F.col("user").asc_nulls_first()]
+
+
+def lowest_users(counts: DataFrame, n: int = 2) -> DataFrame:
+    """The ``n`` groups with the lowest ``cnt``, ties by ``user`` (null first).
+
+    ``limit`` after ``orderBy`` is a distributed top-k: each partition keeps
+    its own ``n`` best and only those reach the final merge.
+    """
+    top = counts.orderBy(*_lowest_order()).limit(n)
+    return top.select(F.row_number().over(Window.orderBy(*_lowest_order())).alias("rank"), "user", "cnt")
+
+

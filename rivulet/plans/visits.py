@@ -3,10 +3,10 @@ changelogs, and a top-2 of the least active users."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.operators.changelog import retract_messages, upsert_messages
+from rivulet.operators.changelog import lowest_users, retract_messages, upsert_messages
 from rivulet.operators.scan import Running, range_chunk, running_aggregates
 from rivulet.sources.tables import read_table
 
@@ -77,28 +77,25 @@ def visits_group_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 VISITS_GROUP_COUNT_SQL = 'SELECT "user", count(url) AS cnt FROM page_visits GROUP BY "user"'
 
 
-def _lowest_order():
-    return [F.col("cnt").asc(), F.col("user").asc_nulls_first()]
-
-
-def lowest_users(counts: DataFrame, n: int = 2) -> DataFrame:
-    """The ``n`` groups with the fewest urls, ties by user (null first).
-
-    ``limit`` after ``orderBy`` is a distributed top-k: each partition keeps
-    its own ``n`` best and only those reach the final merge.
-    """
-    top = counts.orderBy(*_lowest_order()).limit(n)
-    return top.select(F.row_number().over(Window.orderBy(*_lowest_order())).alias("rank"), "user", "cnt")
-
-
-def visits_lowest_two_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The two least active users after the whole input (the state that the
-    published add/delete messages fold to)."""
+def visits_lowest_two_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The two least active users over the whole table, in batch."""
     return lowest_users(visits_group_count(spark, tables_dir), 2).select(
         F.col("rank").cast("int").alias("rank"), "user", "cnt"
     )
 
 
+def visits_lowest_two_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the visits, publish add/delete messages of the two least active
+    users once per micro-batch, and return what the messages fold to."""
+    from rivulet.session import scratch_path
+    from rivulet.streaming.changelog import fold_changes, run_lowest_visits_changelog
+    from rivulet.streaming.runner import table_glob
+
+    out = scratch_path(spark, "visits-lowest-two")
+    run_lowest_visits_changelog(spark, table_glob(tables_dir, "page_visits"), out, n=2)
+    return fold_changes(spark.read.parquet(f"{out}/changes"))
+
+
 VISITS_LOWEST_TWO_CHANGELOG_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY cnt, "user" NULLS FIRST) AS INTEGER) AS rank, "user", cnt
 FROM (SELECT "user", count(url) AS cnt FROM page_visits GROUP BY "user")

@@ -29,6 +29,12 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_
     return reader.parquet(path[:-1] + "[t]")
 
 
+def table_glob(tables_dir: str, name: str) -> str:
+    """A path pattern for ``<tables_dir>/<name>.parquet`` that the file
+    stream source accepts whether the table is one file or a folder."""
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def stream_folder(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:

@@ -16,7 +16,7 @@ from rivulet.operators.changelog import retract_messages, upsert_messages
 from rivulet.operators.scan import Running, range_chunk, running_aggregates
 from rivulet.operators.windows import gap_sessions, late_window_drop
 from rivulet.plans.text import length_histogram
-from rivulet.plans.visits import lowest_users
+from rivulet.operators.changelog import lowest_users
 
 BASE = "2016-01-01 00:00:0"
 

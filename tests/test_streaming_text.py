@@ -53,3 +53,37 @@ def test_keyed_running_state_stream_equals_batch(spark, tables001):
     s = running_sum(stream_folder(spark, src, schema, 1), key="k", order=["seq"], value="v")
     run_available(s.select("seq", "k", "cnt", "total"), checkpoint=f"{out}/_checkpoint", sink_format="parquet", path=f"{out}/data")
     assert _same(spark.read.parquet(f"{out}/data"), keyed.keyed_running_state(spark, tables001))
+
+
+def test_lowest_two_changelog_per_micro_batch(spark):
+    from rivulet.streaming.changelog import fold_changes, run_lowest_visits_changelog
+
+    # made-up visits, one per micro-batch
+    rows = [("Mary", "./home"), ("Bob", "./cart"), ("Mary", "./prod?id=1"), ("Liz", "./home"), ("Bob", "./prod?id=3")]
+    root = scratch_path(spark, "clicks")
+    for i, (u, url) in enumerate(rows):
+        spark.createDataFrame([(i, u, url)], "seq long, user string, url string").coalesce(1).write.parquet(f"{root}/in/p{i}")
+    run_lowest_visits_changelog(spark, f"{root}/in/*", f"{root}/out", n=2, max_files_per_trigger=1)
+    changes = spark.read.parquet(f"{root}/out/changes")
+    assert changes.select("batch_id").distinct().count() == 5
+    assert sorted((r.rank, r.user, r.cnt) for r in fold_changes(changes).collect()) == [(1, "Liz", 1), (2, "Bob", 2)]
+    first = changes.where("batch_id = 0").collect()
+    assert [(r.is_add, r.user, r.cnt) for r in first] == [(True, "Mary", 1)]
+
+
+def test_cached_dimension_reloads_after_ttl(spark):
+    from rivulet.streaming.lookup import CachedDimension
+
+    now = [0.0]
+    dim = CachedDimension(lambda: spark.range(3), ttl_seconds=10, clock=lambda: now[0])
+    dim.current()
+    now[0] = 5
+    dim.current()
+    assert dim.loads == 1
+    now[0] = 11
+    dim.current()
+    assert dim.loads == 2
+    big = CachedDimension(lambda: spark.range(10), ttl_seconds=10, max_rows=5, clock=lambda: now[0])
+    big.current()
+    big.current()
+    assert big.loads == 2
