@@ -18,9 +18,10 @@ SESSION_GAP_MS = 30 * 60_000
 LATE_DELAY_MS = 60_000
 
 
-def _timed_browse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Browse events with a valid event time."""
-    return inputs.browse_events(spark, tables_dir).where(F.col("event_ms").isNotNull())
+def _timed_browse(spark: SparkSession, tables_dir: str, copies: bool = False) -> DataFrame:
+    """Browse events with a valid event time (``copies=True`` skips copy
+    removal, for distinct counts that copies cannot change)."""
+    return inputs.browse_events(spark, tables_dir, where=F.col("event_ms").isNotNull(), copies=copies)
 
 
 _DUCK_TIMED_BROWSE = f"""
@@ -241,7 +242,7 @@ FROM w WHERE NOT coalesce(ws + 3600000 <= wm, false) GROUP BY ws, event_type
 
 def window_distinct_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact distinct products per hourly event-time window."""
-    b = _timed_browse(spark, tables_dir)
+    b = _timed_browse(spark, tables_dir, copies=True)
     w = F.window(F.timestamp_millis("event_ms"), "1 hour")
     return (
         b.groupBy(w.alias("w"))
@@ -264,7 +265,7 @@ def window_distinct_users_approx(spark: SparkSession, tables_dir: str, rsd: floa
     Sketches merge map-side, so a window's state is a few KB however many
     users it holds.  ``rsd`` 1% keeps estimates well inside a 5% bound.
     """
-    b = _timed_browse(spark, tables_dir)
+    b = _timed_browse(spark, tables_dir, copies=True)
     w = F.window(F.timestamp_millis("event_ms"), "1 hour")
     return (
         b.groupBy(w.alias("w"))

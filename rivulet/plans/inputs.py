@@ -1,13 +1,14 @@
 """Decoded views of the shop's topic tables, shared by the jobs.
 
-Each view removes redelivered copies and turns local time text into epoch
-milliseconds (null when the text is not a valid time).  Only the columns a job
-asks for are read from Parquet.
+Each view turns local time text into epoch milliseconds (null when the text
+is not a valid time) and removes redelivered copies.  A job's row filter is
+applied *before* copy removal -- copies are identical, so this is the same
+result with less data shuffled -- and only the columns a job uses are read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.times import local_text_ms
@@ -15,28 +16,32 @@ from rivulet.operators.dedup import drop_copies
 from rivulet.sources.tables import read_table
 
 
-def browse_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """browse_events, one row per msg_id, plus ``event_ms`` from the text."""
-    df = drop_copies(read_table(spark, tables_dir, "browse_events"), ["msg_id"])
-    return df.withColumn("event_ms", local_text_ms("event_time"))
+def _decoded(spark, tables_dir, name, time_text, time_ms, identity, where, copies):
+    df = read_table(spark, tables_dir, name).withColumn(time_ms, local_text_ms(time_text))
+    if where is not None:
+        df = df.where(where)
+    return df if copies else drop_copies(df, identity)
 
 
-def product_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """product_versions, one row per msg_id, plus ``version_ms``."""
-    df = drop_copies(read_table(spark, tables_dir, "product_versions"), ["msg_id"])
-    return df.withColumn("version_ms", local_text_ms("updated_at"))
+def browse_events(spark: SparkSession, tables_dir: str, where: Column | None = None, copies: bool = False) -> DataFrame:
+    """browse_events plus ``event_ms``, one row per msg_id (``copies=True``
+    keeps redelivered copies, for uses that do not count rows)."""
+    return _decoded(spark, tables_dir, "browse_events", "event_time", "event_ms", ["msg_id"], where, copies)
 
 
-def rate_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """rate_updates, one row per msg_id, plus ``rate_ms``."""
-    df = drop_copies(read_table(spark, tables_dir, "rate_updates"), ["msg_id"])
-    return df.withColumn("rate_ms", local_text_ms("rowtime"))
+def product_versions(spark: SparkSession, tables_dir: str, where: Column | None = None, copies: bool = False) -> DataFrame:
+    """product_versions plus ``version_ms``, one row per msg_id."""
+    return _decoded(spark, tables_dir, "product_versions", "updated_at", "version_ms", ["msg_id"], where, copies)
 
 
-def orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """order_stream, one row per order_id, plus ``order_ms``."""
-    df = drop_copies(read_table(spark, tables_dir, "order_stream"), ["order_id"])
-    return df.withColumn("order_ms", local_text_ms("rowtime"))
+def rate_updates(spark: SparkSession, tables_dir: str, where: Column | None = None, copies: bool = False) -> DataFrame:
+    """rate_updates plus ``rate_ms``, one row per msg_id."""
+    return _decoded(spark, tables_dir, "rate_updates", "rowtime", "rate_ms", ["msg_id"], where, copies)
+
+
+def orders(spark: SparkSession, tables_dir: str, where: Column | None = None, copies: bool = False) -> DataFrame:
+    """order_stream plus ``order_ms``, one row per order_id."""
+    return _decoded(spark, tables_dir, "order_stream", "rowtime", "order_ms", ["order_id"], where, copies)
 
 
 def converted(amount: str = "amount", rate: str = "rate"):
