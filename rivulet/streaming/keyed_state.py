@@ -11,12 +11,13 @@ before, which is what a file or topic replay in arrival order gives.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, BooleanType, LongType, StructField, StructType, TimestampType
 
 
 def running_count_processor(order: Sequence[str], out_cols: Sequence[str], count_col: str = "count"):
@@ -78,3 +79,67 @@ def running_sum(stream: DataFrame, *, key: str, order: Sequence[str], value: str
     return s.groupBy(key).applyInPandasWithState(
         running_sum_processor(order, value, out_cols), schema, state_schema, "append", GroupStateTimeout.NoTimeout
     )
+
+
+def debounce_processor(clock_col: str, order: Sequence[str], hold_below: int, key_col: str, delay_ms: int,
+                       out_cols: Sequence[str]):
+    """Per key: pass rows whose key is ``hold_below`` or more at once; hold
+    the others ``delay_ms`` of the clock, a newer held row replacing the held
+    one, and emit a held row at its deadline.  The clock column is the
+    watermarked event time, so deadlines fire when the watermark passes."""
+    order = list(order)
+    out_cols = list(out_cols)
+    data_cols = [c for c in out_cols if c not in ("emit_ts", "delayed")]
+
+    def process(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        held = pickle.loads(state.get[0]) if state.exists else None
+        out = []
+        frames = [] if state.hasTimedOut else [p for p in pdfs if len(p)]
+        if frames:
+            pdf = pd.concat(frames, ignore_index=True).sort_values(order, kind="stable")
+            ts = pd.to_datetime(pdf[clock_col], utc=True)
+            clocks = ((ts - pd.Timestamp(0, tz="UTC")) // pd.Timedelta(microseconds=1)).to_numpy()
+            for i, rec in enumerate(pdf[data_cols].to_dict("records")):
+                now = int(clocks[i])
+                if held is not None and held[0] <= now:
+                    out.append({**held[1], "emit_ts": held[0], "delayed": True})
+                    held = None
+                if rec[key_col] >= hold_below:
+                    out.append({**rec, "emit_ts": now, "delayed": False})
+                else:
+                    held = (now + delay_ms * 1000, rec)
+        wm = state.getCurrentWatermarkMs()
+        if held is not None and held[0] <= wm * 1000:
+            out.append({**held[1], "emit_ts": held[0], "delayed": True})
+            held = None
+        if held is None:
+            if state.exists:
+                state.remove()
+        else:
+            state.update((pickle.dumps(held),))
+            state.setTimeoutTimestamp(max(-(-held[0] // 1000), wm + 1))
+        if out:
+            res = pd.DataFrame.from_records(out)
+            res["emit_ts"] = pd.to_datetime(res["emit_ts"], unit="us", utc=True)
+            yield res[out_cols]
+
+    return process
+
+
+def debounce_stream(stream: DataFrame, *, key: str, clock: str, order: Sequence[str], hold_below: int,
+                    delay_seconds: int, watermark_delay: str = "10 minutes") -> DataFrame:
+    """Streaming twin of ``rivulet.operators.keyed.debounce`` keyed on
+    ``key``.  ``clock`` is a TIMESTAMP column (arrival or broker time) with
+    a watermark of ``watermark_delay``; it must exceed the clock's disorder so
+    that no row ever falls behind the watermark."""
+    s = stream.withWatermark(clock, watermark_delay)
+    data_cols = [c for c in stream.columns]
+    out_cols = [*data_cols, "emit_ts", "delayed"]
+    schema = StructType(
+        [*stream.schema.fields, StructField("emit_ts", TimestampType(), True), StructField("delayed", BooleanType(), False)]
+    )
+    state_schema = StructType([StructField("held", BinaryType(), True)])
+    return s.groupBy(key).applyInPandasWithState(
+        debounce_processor(clock, order, hold_below, key, delay_seconds * 1000, out_cols),
+        schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout,
+    )

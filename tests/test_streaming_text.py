@@ -87,3 +87,27 @@ def test_cached_dimension_reloads_after_ttl(spark):
     big.current()
     big.current()
     assert big.loads == 2
+
+
+def test_debounce_stream_equals_batch(spark, tables001):
+    from rivulet.streaming.keyed_state import debounce_stream
+
+    src = spark.read.parquet(f"{tables001}/keyed_values.parquet").where("v IS NOT NULL")
+    root = scratch_path(spark, "debounce")
+    n = src.count()
+    for i in range(3):
+        src.where((F.col("seq") >= i * n // 3) & ((F.col("seq") < (i + 1) * n // 3) | F.lit(i == 2))).coalesce(1).write.parquet(
+            f"{root}/in/p{i}"
+        )
+    # a made-up far-future row closes the input so every held row is released
+    end = src.limit(1).withColumn("seq", F.lit(10**12)).withColumn("v", F.lit(10**6)).withColumn(
+        "arrival_ts", F.lit("2200-01-01 00:00:00").cast("timestamp")
+    )
+    end.write.parquet(f"{root}/in/p9")
+    schema = spark.read.parquet(f"{root}/in/*").schema
+    s = debounce_stream(stream_folder(spark, f"{root}/in/*", schema, 1), key="v", clock="arrival_ts", order=["seq"],
+                        hold_below=5, delay_seconds=5)
+    run_available(s.select("seq", "k", "v", "emit_ts", "delayed"), checkpoint=f"{root}/_checkpoint",
+                  sink_format="parquet", path=f"{root}/out")
+    got = spark.read.parquet(f"{root}/out").where(F.col("seq") < 10**12)
+    assert _same(got, keyed.keyed_delayed_emit(spark, tables001))
