@@ -46,3 +46,17 @@ def ms_to_timestamp(ms: Column | str) -> Column:
 def hour_bucket(ms: Column | str, width_ms: int = _MS_PER_HOUR) -> Column:
     """Integer bucket of an epoch-millisecond time, aligned to the epoch."""
     return F.floor(_col(ms) / F.lit(width_ms)).cast("long")
+
+
+def with_processing_time(df, name: str = "proc_time"):
+    """Append the wall clock as a column.  Within one query (or one
+    micro-batch) every row gets the same instant, so it is a stable
+    processing-time attribute."""
+    return df.withColumn(name, F.current_timestamp())
+
+
+def with_ingestion_time(df, source_ts: str | None = None, name: str = "ingest_time"):
+    """Use the time a record entered the system as its event time: the
+    source's own timestamp (e.g. a topic's broker time) when given, else the
+    current processing time."""
+    return df.withColumn(name, F.col(source_ts) if source_ts else F.current_timestamp())
