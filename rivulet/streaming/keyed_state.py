@@ -143,3 +143,55 @@ def debounce_stream(stream: DataFrame, *, key: str, clock: str, order: Sequence[
         debounce_processor(clock, order, hold_below, key, delay_seconds * 1000, out_cols),
         schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout,
     )
+
+
+def count_changelog_processor(order: Sequence[str], value: str, key_col: str, seq_col: str, retract: bool):
+    """Per key: the running count of non-null ``value`` published as a
+    retract changelog (``is_add`` rows) or an upsert changelog."""
+    order = list(order)
+
+    def process(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        rows, cnt = state.get if state.exists else (0, 0)
+        frames = [p for p in pdfs if len(p)]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True).sort_values(order, kind="stable")
+        out = []
+        for seq, val in zip(pdf[seq_col].tolist(), pdf[value].tolist()):
+            rows += 1
+            changed = val is not None and not (isinstance(val, float) and pd.isna(val))
+            if changed:
+                cnt += 1
+            if rows == 1:
+                out.append((seq, True, cnt) if retract else (seq, cnt))
+            elif changed:
+                if retract:
+                    out.append((seq, False, cnt - 1))
+                    out.append((seq, True, cnt))
+                else:
+                    out.append((seq, cnt))
+        state.update((int(rows), int(cnt)))
+        if out:
+            cols = [seq_col, "is_add", "cnt"] if retract else [seq_col, "cnt"]
+            res = pd.DataFrame.from_records(out, columns=cols)
+            res[key_col] = key[0]
+            yield res[[seq_col, "is_add", key_col, "cnt"] if retract else [seq_col, key_col, "cnt"]]
+
+    return process
+
+
+def count_changelog(stream: DataFrame, *, key: str, order: Sequence[str], value: str, seq: str,
+                    retract: bool) -> DataFrame:
+    """Append-mode stream of changelog messages for a per-key running count
+    of non-null ``value`` (see ``rivulet.operators.changelog`` for the batch
+    form)."""
+    key_field = stream.schema[key]
+    fields = [stream.schema[seq]]
+    if retract:
+        fields.append(StructField("is_add", BooleanType(), False))
+    fields += [key_field, StructField("cnt", LongType(), False)]
+    state_schema = StructType([StructField("rows", LongType(), False), StructField("cnt", LongType(), False)])
+    return stream.groupBy(key).applyInPandasWithState(
+        count_changelog_processor(order, value, key, seq, retract), StructType(fields), state_schema, "append",
+        GroupStateTimeout.NoTimeout,
+    )

@@ -111,3 +111,19 @@ def test_debounce_stream_equals_batch(spark, tables001):
                   sink_format="parquet", path=f"{root}/out")
     got = spark.read.parquet(f"{root}/out").where(F.col("seq") < 10**12)
     assert _same(got, keyed.keyed_delayed_emit(spark, tables001))
+
+
+@pytest.mark.parametrize("retract", [True, False])
+def test_count_changelog_stream_equals_batch(spark, tables001, retract):
+    from rivulet.plans import visits
+    from rivulet.streaming.keyed_state import count_changelog
+
+    src = _split(spark, f"{tables001}/page_visits.parquet", scratch_path(spark, "pv-in"), "seq", 3)
+    schema = spark.read.parquet(src).schema
+    s = count_changelog(stream_folder(spark, src, schema, 1), key="user", order=["seq"], value="url", seq="seq",
+                        retract=retract)
+    out = scratch_path(spark, "pv-out")
+    run_available(s, checkpoint=f"{out}/_checkpoint", sink_format="parquet", path=f"{out}/data")
+    got = spark.read.parquet(f"{out}/data")
+    batch = visits.visits_count_retract(spark, tables001) if retract else visits.visits_count_upsert(spark, tables001)
+    assert sorted(map(tuple, got.select(*batch.columns).collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
