@@ -195,3 +195,85 @@ def count_changelog(stream: DataFrame, *, key: str, order: Sequence[str], value:
         count_changelog_processor(order, value, key, seq, retract), StructType(fields), state_schema, "append",
         GroupStateTimeout.NoTimeout,
     )
+
+
+def _micros(series: pd.Series):
+    ts = pd.to_datetime(series, utc=True)
+    return ((ts - pd.Timestamp(0, tz="UTC")) // pd.Timedelta(microseconds=1)).tolist()
+
+
+def ttl_value_processor(order: Sequence[str], clock: str, value: str, ttl_us: int, out_cols: Sequence[str]):
+    """Per key: report the held value when it was written less than the TTL
+    before the row, then hold the row's own value (a null clears)."""
+    order = list(order)
+    out_cols = list(out_cols)
+
+    def process(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        held_t, held_v = pickle.loads(state.get[0]) if state.exists else (None, None)
+        frames = [p for p in pdfs if len(p)]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True).sort_values(order, kind="stable")
+        prev = []
+        for t, v in zip(_micros(pdf[clock]), pdf[value].astype("object").tolist()):
+            fresh = held_t is not None and held_v is not None and t < held_t + ttl_us
+            prev.append(held_v if fresh else None)
+            v = None if v is None or (isinstance(v, float) and pd.isna(v)) else int(v)
+            held_t, held_v = t, v
+        state.update((pickle.dumps((held_t, held_v)),))
+        pdf["prev_v"] = pd.array(prev, dtype="Int64")
+        yield pdf[out_cols]
+
+    return process
+
+
+def ttl_value(stream: DataFrame, *, key: str, order: Sequence[str], clock: str, value: str, ttl_seconds: int) -> DataFrame:
+    """Streaming twin of ``rivulet.operators.keyed.ttl_previous_value``."""
+    out_cols = [*stream.columns, "prev_v"]
+    schema = StructType([*stream.schema.fields, StructField("prev_v", LongType(), True)])
+    state_schema = StructType([StructField("held", BinaryType(), True)])
+    return stream.groupBy(key).applyInPandasWithState(
+        ttl_value_processor(order, clock, value, ttl_seconds * 1_000_000, out_cols), schema, state_schema, "append",
+        GroupStateTimeout.NoTimeout,
+    )
+
+
+def idle_restart_processor(order: Sequence[str], clock: str, value: str, idle_us: int, out_cols: Sequence[str]):
+    """Per key: running count and sum that start over after an idle gap."""
+    order = list(order)
+    out_cols = list(out_cols)
+
+    def process(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        last_t, cnt, total = pickle.loads(state.get[0]) if state.exists else (None, 0, 0)
+        frames = [p for p in pdfs if len(p)]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True).sort_values(order, kind="stable")
+        cnts, totals = [], []
+        for t, v in zip(_micros(pdf[clock]), pdf[value].astype("int64").tolist()):
+            if last_t is None or t > last_t + idle_us:
+                cnt, total = 0, 0
+            cnt, total, last_t = cnt + 1, total + v, t
+            cnts.append(cnt)
+            totals.append(total)
+        state.update((pickle.dumps((last_t, cnt, total)),))
+        pdf["run_cnt"] = cnts
+        pdf["run_total"] = totals
+        yield pdf[out_cols]
+
+    return process
+
+
+def idle_restart_sum(stream: DataFrame, *, key: str, order: Sequence[str], clock: str, value: str,
+                     idle_seconds: int) -> DataFrame:
+    """Streaming twin of ``rivulet.operators.keyed.idle_restart_running_sum``;
+    rows with a null value are skipped."""
+    s = stream.where(stream[value].isNotNull())
+    out_cols = [*s.columns, "run_cnt", "run_total"]
+    schema = StructType([*s.schema.fields, StructField("run_cnt", LongType(), False),
+                         StructField("run_total", LongType(), False)])
+    state_schema = StructType([StructField("run", BinaryType(), True)])
+    return s.groupBy(key).applyInPandasWithState(
+        idle_restart_processor(order, clock, value, idle_seconds * 1_000_000, out_cols), schema, state_schema, "append",
+        GroupStateTimeout.NoTimeout,
+    )

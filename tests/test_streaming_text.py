@@ -127,3 +127,20 @@ def test_count_changelog_stream_equals_batch(spark, tables001, retract):
     got = spark.read.parquet(f"{out}/data")
     batch = visits.visits_count_retract(spark, tables001) if retract else visits.visits_count_upsert(spark, tables001)
     assert sorted(map(tuple, got.select(*batch.columns).collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
+
+
+def test_ttl_and_idle_restart_streams_equal_batch(spark, tables001):
+    from rivulet.streaming.keyed_state import idle_restart_sum, ttl_value
+
+    src = _split(spark, f"{tables001}/keyed_values.parquet", scratch_path(spark, "kv2-in"), "seq", 3)
+    schema = spark.read.parquet(src).schema
+    out = scratch_path(spark, "kv2-out")
+    s = ttl_value(stream_folder(spark, src, schema, 1), key="k", order=["seq"], clock="arrival_ts", value="v", ttl_seconds=10)
+    run_available(s.select("seq", "k", "v", "prev_v"), checkpoint=f"{out}/ttl/_checkpoint", sink_format="parquet",
+                  path=f"{out}/ttl/data")
+    assert _same(spark.read.parquet(f"{out}/ttl/data"), keyed.state_ttl_last_value(spark, tables001))
+    s = idle_restart_sum(stream_folder(spark, src, schema, 1), key="k", order=["seq"], clock="arrival_ts", value="v",
+                         idle_seconds=60)
+    run_available(s.select("seq", "k", "run_cnt", "run_total"), checkpoint=f"{out}/idle/_checkpoint",
+                  sink_format="parquet", path=f"{out}/idle/data")
+    assert _same(spark.read.parquet(f"{out}/idle/data"), keyed.idle_key_restart_sum(spark, tables001))
