@@ -144,3 +144,38 @@ def test_ttl_and_idle_restart_streams_equal_batch(spark, tables001):
     run_available(s.select("seq", "k", "run_cnt", "run_total"), checkpoint=f"{out}/idle/_checkpoint",
                   sink_format="parquet", path=f"{out}/idle/data")
     assert _same(spark.read.parquet(f"{out}/idle/data"), keyed.idle_key_restart_sum(spark, tables001))
+
+
+def test_order_totals_upserted_to_an_index(spark, tables001, tmp_path):
+    import glob
+    import json
+    import time
+    import uuid
+
+    from rivulet.plans import publish
+    from rivulet.streaming.publish import order_totals_to_index
+
+    sink_dir = str(tmp_path)
+
+    def make_sender():
+        # stands in for the index: each bulk body lands in its own file
+        def send(body):
+            with open(f"{sink_dir}/{time.time_ns():020d}-{uuid.uuid4().hex}.ndjson", "w", encoding="utf-8") as fh:
+                fh.write(body)
+
+        return send
+
+    src = _split(spark, f"{tables001}/order_stream.parquet", scratch_path(spark, "orders-in"), "order_id", 3)
+    schema = spark.read.parquet(src).schema
+    order_totals_to_index(stream_folder(spark, src, schema, 1), index="order_totals", make_sender=make_sender,
+                          checkpoint=scratch_path(spark, "idx-ckpt"), actions_per_request=42)
+    docs = {}
+    sizes = []
+    for path in sorted(glob.glob(f"{sink_dir}/*.ndjson")):
+        lines = open(path, encoding="utf-8").read().splitlines()
+        sizes.append(len(lines) // 2)
+        for action, source in zip(lines[::2], lines[1::2]):
+            docs[json.loads(action)["index"]["_id"]] = json.loads(source)
+    assert max(sizes) <= 42
+    expected = {r.doc_id: r.asDict() for r in publish.orders_to_search_index_upsert(spark, tables001).collect()}
+    assert docs == expected
