@@ -14,26 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators.changelog import lowest_users
-from rivulet.sinks.files import write_batch_once
+from rivulet.sinks.files import latest_batch, write_batch_once
 from rivulet.streaming.runner import run_available, stream_folder
 
 
-def _previous_snapshot(spark: SparkSession, root: str, batch_id: int, schema) -> DataFrame:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    ids = []
-    if fs.exists(path):
-        for st in fs.listStatus(path):
-            name = st.getPath().getName()
-            if name.startswith("batch="):
-                ids.append(int(name.split("=", 1)[1]))
-    earlier = [i for i in ids if i < batch_id]
-    if not earlier:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(f"{root}/batch={max(earlier)}")
-
-
 def lowest_n_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
     """Delete messages for rows that left, add messages for rows that
     entered (rows compared whole: rank, user, count)."""
@@ -55,7 +39,7 @@ def run_lowest_visits_changelog(spark: SparkSession, visits_dir: str, out: str,
     def publish(batch: DataFrame, batch_id: int) -> None:
         current = lowest_users(batch, n).select(F.col("rank").cast("int").alias("rank"), "user", "cnt").cache()
         try:
-            previous = _previous_snapshot(spark, f"{out}/top", batch_id, current.schema)
+            previous = latest_batch(spark, f"{out}/top", batch_id, current.schema)
             changes = lowest_n_changes(previous, current).withColumn("batch_id", F.lit(batch_id).cast("long"))
             write_batch_once(changes, f"{out}/changes", batch_id)
             write_batch_once(current, f"{out}/top", batch_id)

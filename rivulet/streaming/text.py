@@ -7,11 +7,13 @@ visible only when a micro-batch commits.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.functions.text import explode_words
-from rivulet.sinks.files import write_named_parts
+from rivulet.functions.text import explode_words, words
+from rivulet.sinks.files import latest_batch, write_batch_once, write_named_parts
 from rivulet.streaming.keyed_state import running_count
 from rivulet.streaming.runner import run_available, stream_folder
 
@@ -62,3 +64,64 @@ def run_word_count_text_rolling(
                           max_records_per_file=max_records_per_file)
 
     run_available(lines, checkpoint=f"{out}/_checkpoint", foreach_batch=write)
+
+
+def run_length_histogram(spark: SparkSession, lines_dir: str, out: str, max_files_per_trigger: int | None = None,
+                         on_change: Callable[[DataFrame, DataFrame, int], None] | None = None) -> None:
+    """Continuous two-level aggregate of text lengths.
+
+    The inner aggregate (lines and latest write time per length and tag) is a
+    streaming aggregation in update mode.  Its table is small -- one row per
+    distinct length -- so each micro-batch merges the changed inner rows into
+    the previous inner snapshot and recomputes the outer table (lengths per
+    line count and tag) in full; rows whose group vanished disappear.  Both
+    snapshots are written per batch id (``out/inner``, ``out/outer``), so a
+    replayed batch changes nothing.  ``on_change(previous_outer, outer,
+    batch_id)`` can publish the difference, e.g. as a keyed upsert with
+    deletes to a database.
+    """
+    schema = spark.read.parquet(lines_dir).schema
+    lines = stream_folder(spark, lines_dir, schema, max_files_per_trigger)
+    inner = lines.groupBy(
+        F.char_length("line").alias("len"), F.when(F.col("line_id") > 0, F.lit(1)).otherwise(F.lit(0)).alias("tag")
+    ).agg(F.count(F.lit(1)).alias("cnt"), F.max("written_at").alias("ts"))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        prev_inner = latest_batch(spark, f"{out}/inner", batch_id, batch.schema)
+        keys = [F.col("p.len").eqNullSafe(F.col("b.len")), F.col("p.tag") == F.col("b.tag")]
+        kept = prev_inner.alias("p").join(batch.alias("b"), keys, "left_anti")
+        current = kept.unionByName(batch)
+        outer = current.groupBy("cnt", F.col("tag").alias("c_tag")).agg(
+            F.count("len").alias("lencnt"), F.max("ts").alias("ts")
+        ).select("cnt", "lencnt", F.col("c_tag").cast("int").alias("c_tag"), "ts")
+        if on_change is not None:
+            prev_outer = latest_batch(spark, f"{out}/outer", batch_id, outer.schema)
+            on_change(prev_outer, outer, batch_id)
+        write_batch_once(current, f"{out}/inner", batch_id)
+        write_batch_once(outer, f"{out}/outer", batch_id)
+
+    run_available(inner, checkpoint=f"{out}/_checkpoint", output_mode="update", foreach_batch=merge)
+
+
+def run_word_count_upserts(spark: SparkSession, lines_dir: str, checkpoint: str,
+                           write: Callable[[DataFrame, int], None], max_files_per_trigger: int | None = None) -> None:
+    """Case-sensitive word counts as a streaming aggregation in update mode:
+    each micro-batch hands ``write`` the new absolute count of every changed
+    word (e.g. ``sinks.jdbc.upsert_batch`` keyed by word), so replaying a
+    batch leaves the target unchanged."""
+    schema = spark.read.parquet(lines_dir).schema
+    lines = stream_folder(spark, lines_dir, schema, max_files_per_trigger)
+    counts = lines.select(F.explode(words(F.col("line"))).alias("word")).groupBy("word").agg(
+        F.count(F.lit(1)).alias("count")
+    )
+    run_available(counts, checkpoint=checkpoint, output_mode="update", foreach_batch=write)
+
+
+def run_word_running_totals(spark: SparkSession, lines_dir: str, checkpoint: str,
+                            write: Callable[[DataFrame, int], None], max_files_per_trigger: int | None = None) -> None:
+    """Every intermediate running total (word, n) of lower-cased words; each
+    micro-batch's rows go to ``write`` (e.g. ``sinks.jdbc.insert_batch``,
+    which replaces a replayed batch's rows)."""
+    schema = spark.read.parquet(lines_dir).schema
+    counts = running_word_counts_stream(stream_folder(spark, lines_dir, schema, max_files_per_trigger), lower=True)
+    run_available(counts.select("word", "count"), checkpoint=checkpoint, foreach_batch=write)

@@ -179,3 +179,31 @@ def test_order_totals_upserted_to_an_index(spark, tables001, tmp_path):
     assert max(sizes) <= 42
     expected = {r.doc_id: r.asDict() for r in publish.orders_to_search_index_upsert(spark, tables001).collect()}
     assert docs == expected
+
+
+def test_length_histogram_stream_equals_batch(spark, tables001, lines_dir):
+    from rivulet.streaming.text import run_length_histogram
+
+    out = scratch_path(spark, "hist")
+    changes = []
+    run_length_histogram(spark, lines_dir, out, max_files_per_trigger=1,
+                         on_change=lambda prev, cur, bid: changes.append((bid, prev.count(), cur.count())))
+    final = spark.read.parquet(f"{out}/outer/batch={max(c[0] for c in changes)}")
+    assert len(changes) == 3
+    assert _same(final, text.text_length_histogram_upsert(spark, tables001))
+
+
+def test_word_count_upserts_fold_to_batch_counts(spark, tables001, lines_dir):
+    from rivulet.streaming.text import run_word_count_upserts, run_word_running_totals
+
+    root = scratch_path(spark, "wc-upserts")
+    run_word_count_upserts(spark, lines_dir, f"{root}/ck1",
+                           lambda df, bid: df.withColumn("batch", F.lit(bid)).write.mode("append").parquet(f"{root}/up"),
+                           max_files_per_trigger=1)
+    ups = spark.read.parquet(f"{root}/up")
+    assert ups.select("batch").distinct().count() == 3
+    folded = ups.groupBy("word").agg(F.max_by("count", "batch").alias("count"))
+    assert _same(folded, text.word_count_jdbc_upsert(spark, tables001))
+    run_word_running_totals(spark, lines_dir, f"{root}/ck2",
+                            lambda df, bid: df.write.mode("append").parquet(f"{root}/ins"), max_files_per_trigger=1)
+    assert _same(spark.read.parquet(f"{root}/ins"), text.word_running_totals_jdbc_insert(spark, tables001))
