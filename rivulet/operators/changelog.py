@@ -55,3 +55,10 @@ def lowest_users(counts: DataFrame, n: int = 2) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(*_lowest_order())).alias("rank"), "user", "cnt")
 
 
+
+
+def count_of_updates(running: DataFrame, key: str) -> DataFrame:
+    """Count the running totals published per key.  A running aggregate
+    publishes one update per input row, so this recovers the key's row count
+    (for word occurrences: the batch word count)."""
+    return running.groupBy(key).agg(F.count(F.lit(1)).alias("count"))

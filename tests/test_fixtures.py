@@ -220,3 +220,13 @@ def test_late_window_drop_edge(spark):
     )
     out = late_window_drop(df, order=["arrival_ts", "msg_id"], arrival="arrival_ts", event_ms="event_ms", window_ms=hour, delay_ms=60_000)
     assert sorted((r.msg_id, r.lost) for r in out.collect()) == [(1, False), (2, True), (3, False), (4, False), (5, True)]
+
+
+def test_count_of_updates_recovers_word_count(spark, tables001):
+    from rivulet.operators.changelog import count_of_updates
+    from rivulet.plans import text
+
+    lines = spark.read.parquet(f"{tables001}/text_lines.parquet")
+    recovered = count_of_updates(text.running_word_counts(lines, lower=True), "word")
+    totals = text.word_totals(lines, "line", lower=True)
+    assert recovered.exceptAll(totals).count() == 0 and totals.exceptAll(recovered).count() == 0
