@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 
 from rivulet.operators.scan import Running, range_chunk, running_aggregates, time_chunk
 
-DEFAULT_CHUNK_SECONDS = 3600
+# One minute of arrival time per chunk: at a 100 TB scale a topic partition
+# (or a hot key) holds a few hundred MB per minute, which one task sorts
+# comfortably, while the table of chunk totals stays small.
+DEFAULT_CHUNK_SECONDS = 60
 
 
 def watermark_audit(
@@ -92,7 +95,7 @@ def gap_sessions(
     time_ms: str,
     tiebreak: str,
     gap_ms: int,
-    chunk_ms: int = 24 * 3_600_000,
+    chunk_ms: int = 60_000,
 ) -> DataFrame:
     """Label each row with ``session_start_ms``: a key's rows sorted by time
     form one session while each next row is at most ``gap_ms`` after the

@@ -18,6 +18,9 @@ HOLD_BELOW = 5
 HOLD_SECONDS = 5
 TTL_SECONDS = 10
 IDLE_SECONDS = 60
+# per-user scans are cut into one-minute chunks of arrival time, so a user
+# holding a tenth of all rows is still spread over many tasks
+USER_CHUNK_SECONDS = 60
 
 
 def _keyed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,7 +151,7 @@ def browse_running_price_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     order (0 while all prices are null)."""
     b = inputs.browse_events(spark, tables_dir).select("msg_id", "user_id", "arrival_ts", "product_price")
     out = running_aggregates(
-        b, keys=["user_id"], order=["arrival_ts", "msg_id"], chunk=time_chunk("arrival_ts", 3600),
+        b, keys=["user_id"], order=["arrival_ts", "msg_id"], chunk=time_chunk("arrival_ts", USER_CHUNK_SECONDS),
         aggs=[Running("running_total", "sum", F.col("product_price").cast("long"))],
     )
     return out.select("msg_id", "user_id", F.coalesce("running_total", F.lit(0)).cast("long").alias("running_total"))
