@@ -33,3 +33,25 @@ def find_table(spark: SparkSession, database: str, table: str) -> DataFrame:
     if table not in tables or not spark.catalog.tableExists(f"{database}.{table}"):
         raise RuntimeError(f"table {database}.{table} not found in the catalog")
     return spark.table(f"{database}.{table}")
+
+
+VISITS_DECLARED_SCHEMA = "user STRING, url STRING"
+
+
+def query_parquet_with_sql(spark: SparkSession, path: str, schema_ddl: str, view: str, sql: str) -> DataFrame:
+    """Scan Parquet with a caller-declared schema (only the declared columns
+    are read), register it as a view and run ``sql`` over it."""
+    spark.read.schema(schema_ddl).parquet(path).createOrReplaceTempView(view)
+    return spark.sql(sql)
+
+
+def visits_parquet_sql_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """page_visits read with the declared schema (user, url) and queried
+    through a view with SQL."""
+    return query_parquet_with_sql(
+        spark, f"{tables_dir.rstrip('/')}/page_visits.parquet", VISITS_DECLARED_SCHEMA, "visits",
+        "SELECT user, url FROM visits",
+    )
+
+
+VISITS_PARQUET_SQL_PROJECTION_SQL = 'SELECT "user", url FROM page_visits'

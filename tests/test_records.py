@@ -136,3 +136,27 @@ def test_bulk_lines_and_retries(spark):
     assert len(calls) == 3
     with pytest.raises(OSError):
         send_with_retries(lambda b: (_ for _ in ()).throw(OSError("down")), "x", retries=3, backoff_s=0)
+
+
+def test_headerless_csv_with_declared_types(spark, tables001):
+    from rivulet.sources.files import read_headerless_csv
+
+    src = spark.read.parquet(f"{tables001}/coupon_orders.parquet")
+    path = scratch_path(spark, "coupons-csv")
+    src.write.option("header", "false").option("ignoreLeadingWhiteSpace", "false").option(
+        "ignoreTrailingWhiteSpace", "false").option("dateFormat", "yyyy-MM-dd").csv(path)
+    back = read_headerless_csv(spark, path, "id INT, name STRING, time DATE")
+    assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0
+    bad = scratch_path(spark, "bad-csv")
+    spark.createDataFrame([("x,y,z",)], "v string").write.text(bad)
+    with pytest.raises(Exception):
+        read_headerless_csv(spark, bad, "id INT, name STRING, time DATE").collect()
+
+
+def test_parquet_scan_with_declared_schema_reads_only_declared_columns(spark, tables001):
+    from rivulet.plans.files import visits_parquet_sql_projection
+
+    df = visits_parquet_sql_projection(spark, tables001)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<user:string,url:string>" in plan
+    assert df.count() == spark.read.parquet(f"{tables001}/page_visits.parquet").count()
