@@ -277,3 +277,41 @@ def idle_restart_sum(stream: DataFrame, *, key: str, order: Sequence[str], clock
         idle_restart_processor(order, clock, value, idle_seconds * 1_000_000, out_cols), schema, state_schema, "append",
         GroupStateTimeout.NoTimeout,
     )
+
+
+def count_window_processor(order: Sequence[str], value: str, seq_col: str, key_col: str, size: int):
+    """Per key: the integer mean (truncated toward zero) of every ``size``
+    consecutive values; a partial group waits in state."""
+    order = list(order)
+
+    def process(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        pending = pickle.loads(state.get[0]) if state.exists else []
+        frames = [p for p in pdfs if len(p)]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True).sort_values(order, kind="stable")
+        out = []
+        for seq, v in zip(pdf[seq_col].tolist(), pdf[value].astype("int64").tolist()):
+            pending.append(v)
+            if len(pending) == size:
+                total = sum(pending)
+                avg = abs(total) // size * (1 if total >= 0 else -1)
+                out.append((key[0], seq, avg))
+                pending = []
+        state.update((pickle.dumps(pending),))
+        if out:
+            yield pd.DataFrame.from_records(out, columns=[key_col, seq_col, "avg"])
+
+    return process
+
+
+def count_window_average(stream: DataFrame, *, key: str, order: Sequence[str], value: str, seq: str,
+                         size: int = 2) -> DataFrame:
+    """Streaming twin of ``rivulet.operators.keyed.count_window_average``."""
+    s = stream.where(stream[value].isNotNull())
+    schema = StructType([stream.schema[key], stream.schema[seq], StructField("avg", LongType(), False)])
+    state_schema = StructType([StructField("pending", BinaryType(), True)])
+    return s.groupBy(key).applyInPandasWithState(
+        count_window_processor(order, value, seq, key, size), schema, state_schema, "append",
+        GroupStateTimeout.NoTimeout,
+    )

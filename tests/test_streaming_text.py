@@ -207,3 +207,14 @@ def test_word_count_upserts_fold_to_batch_counts(spark, tables001, lines_dir):
     run_word_running_totals(spark, lines_dir, f"{root}/ck2",
                             lambda df, bid: df.write.mode("append").parquet(f"{root}/ins"), max_files_per_trigger=1)
     assert _same(spark.read.parquet(f"{root}/ins"), text.word_running_totals_jdbc_insert(spark, tables001))
+
+
+def test_count_window_average_stream_equals_batch(spark, tables001):
+    from rivulet.streaming.keyed_state import count_window_average
+
+    src = _split(spark, f"{tables001}/keyed_values.parquet", scratch_path(spark, "kv3-in"), "seq", 3)
+    schema = spark.read.parquet(src).schema
+    out = scratch_path(spark, "kv3-out")
+    s = count_window_average(stream_folder(spark, src, schema, 1), key="k", order=["seq"], value="v", seq="seq")
+    run_available(s, checkpoint=f"{out}/_checkpoint", sink_format="parquet", path=f"{out}/data")
+    assert _same(spark.read.parquet(f"{out}/data"), keyed.count_window_average(spark, tables001))
