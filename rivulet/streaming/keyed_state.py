@@ -127,12 +127,13 @@ def debounce_processor(clock_col: str, order: Sequence[str], hold_below: int, ke
 
 
 def debounce_stream(stream: DataFrame, *, key: str, clock: str, order: Sequence[str], hold_below: int,
-                    delay_seconds: int, watermark_delay: str = "10 minutes") -> DataFrame:
+                    delay_seconds: int, watermark_delay: str | None = "10 minutes") -> DataFrame:
     """Streaming twin of ``rivulet.operators.keyed.debounce`` keyed on
     ``key``.  ``clock`` is a TIMESTAMP column (arrival or broker time) with
-    a watermark of ``watermark_delay``; it must exceed the clock's disorder so
-    that no row ever falls behind the watermark."""
-    s = stream.withWatermark(clock, watermark_delay)
+    a watermark of ``watermark_delay`` (``None`` when the caller declared it
+    already); it must exceed the clock's disorder so that no row ever falls
+    behind the watermark."""
+    s = stream if watermark_delay is None else stream.withWatermark(clock, watermark_delay)
     data_cols = [c for c in stream.columns]
     out_cols = [*data_cols, "emit_ts", "delayed"]
     schema = StructType(

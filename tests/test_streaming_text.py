@@ -218,3 +218,20 @@ def test_count_window_average_stream_equals_batch(spark, tables001):
     s = count_window_average(stream_folder(spark, src, schema, 1), key="k", order=["seq"], value="v", seq="seq")
     run_available(s, checkpoint=f"{out}/_checkpoint", sink_format="parquet", path=f"{out}/data")
     assert _same(spark.read.parquet(f"{out}/data"), keyed.count_window_average(spark, tables001))
+
+
+def test_pairs_debounce_stream_equals_batch(spark, tables001):
+    from rivulet.streaming.topics import run_pairs_debounce
+
+    src = spark.read.parquet(f"{tables001}/topic_messages.parquet")
+    root = scratch_path(spark, "pairs")
+    mid = src.selectExpr("percentile_approx(unix_micros(timestamp), 0.5)").first()[0]
+    src.where(F.unix_micros("timestamp") < mid).coalesce(1).write.parquet(f"{root}/in/p0")
+    src.where(F.unix_micros("timestamp") >= mid).coalesce(1).write.parquet(f"{root}/in/p1")
+    # a made-up far-future record closes the input so every held pair is released
+    end = src.where("topic = 'shop.pairs'").limit(1).withColumn("offset", F.lit(-1).cast("long")).withColumn(
+        "value", F.encode(F.lit("0,1000"), "UTF-8")).withColumn("timestamp", F.lit("2200-01-01 00:00:00").cast("timestamp"))
+    end.write.parquet(f"{root}/in/p2")
+    run_pairs_debounce(spark, f"{root}/in/*", f"{root}/out", max_files_per_trigger=1)
+    got = spark.read.parquet(f"{root}/out/data").where("offset >= 0")
+    assert _same(got, keyed.pairs_topic_delayed_emit(spark, tables001))
