@@ -116,3 +116,21 @@ def test_browse_messages_carry_event_time(spark, tables01):
         v = json.loads(r.value)
         assert list(v) == ["userID", "eventTime", "eventType", "productID", "productPrice", "eventTimeTimestamp"]
         assert v["eventTimeTimestamp"] == _local_ms(v["eventTime"])
+
+
+def test_pi_records_match_plain_python(spark, tables01):
+    df = pd.read_parquet(f"{tables01}/topic_messages.parquet")
+    df = df[df["topic"] == "shop.pi"].drop_duplicates(["topic", "partition", "offset"])
+    expected = []
+    for v in df["value"]:
+        if v is None:
+            continue
+        try:
+            obj = _loose_json(bytes(v).decode("utf-8"))
+        except (UnicodeDecodeError, ValueError):
+            continue
+        if isinstance(obj, dict):
+            expected.append(tuple(None if obj.get(k) is None else str(obj.get(k)) for k in ("id", "time")))
+    got = topics.decode_pi_records(topics.topic_records(spark, tables01, topics.PI_TOPIC))
+    got = [(r.id, r.time) for r in got.where("NOT rejected").collect()]
+    assert sorted(got, key=str) == sorted(expected, key=str)
