@@ -31,11 +31,31 @@ STATE_SCHEMA = StructType(
 )
 
 
+def _concat(parts: list[dict], cols: Sequence[str]) -> dict:
+    parts = [p for p in parts if p is not None and len(p["__ms"])]
+    if not parts:
+        return {c: np.empty(0, dtype="int64" if c.startswith("__") else object) for c in cols}
+    return {c: np.concatenate([p[c] for p in parts]) for c in cols}
+
+
+def _column(pdf: pd.DataFrame, name: str, mask):
+    """One column's values for the masked rows; bookkeeping columns
+    (``__ms``, ``__o``) as int64."""
+    values = pdf[name].to_numpy()[mask]
+    return values.astype("int64") if name.startswith("__") else values
+
+
+def _take(arrays: dict, idx) -> dict:
+    return {c: a[idx] for c, a in arrays.items()}
+
+
 def asof_processor(fact_cols: Sequence[str], payload_cols: Sequence[str]):
     """The per-key function for ``applyInPandasWithState``.
 
     Rows carry ``__side`` (1 version, 2 fact), ``__ms`` (event time) and
-    ``__o`` (version tiebreak) next to the fact and payload columns."""
+    ``__o`` (version tiebreak) next to the fact and payload columns.  State
+    and matching use plain numpy arrays: per call the work is a concatenate,
+    a sort of the key's versions and one ``searchsorted``."""
     fact_cols = list(fact_cols)
     payload_cols = list(payload_cols)
     v_cols = ["__ms", "__o", *payload_cols]
@@ -47,39 +67,42 @@ def asof_processor(fact_cols: Sequence[str], payload_cols: Sequence[str]):
             pending = pickle.loads(state.get[1])
         else:
             versions = pending = None
-        parts_v = [] if versions is None else [versions]
-        parts_f = [] if pending is None else [pending]
+        parts_v, parts_f = [versions], [pending]
         if not state.hasTimedOut:
             for pdf in pdfs:
-                if len(pdf):
-                    parts_v.append(pdf.loc[pdf["__side"] == 1, v_cols])
-                    parts_f.append(pdf.loc[pdf["__side"] == 2, f_cols])
-        versions = pd.concat(parts_v, ignore_index=True) if parts_v else pd.DataFrame(columns=v_cols)
-        pending = pd.concat(parts_f, ignore_index=True) if parts_f else pd.DataFrame(columns=f_cols)
-        versions = versions.sort_values(["__ms", "__o"], kind="stable", ignore_index=True)
+                if not len(pdf):
+                    continue
+                side = pdf["__side"].to_numpy()
+                is_v, is_f = side == 1, side == 2
+                parts_v.append({c: _column(pdf, c, is_v) for c in v_cols})
+                parts_f.append({c: _column(pdf, c, is_f) for c in f_cols})
+        versions = _concat(parts_v, v_cols)
+        pending = _concat(parts_f, f_cols)
+        order = np.lexsort((versions["__o"], versions["__ms"]))
+        versions = _take(versions, order)
 
         wm = state.getCurrentWatermarkMs()
-        due = pending["__ms"].to_numpy(dtype="int64") <= wm
-        ready = pending.loc[due]
-        pending = pending.loc[~due].reset_index(drop=True)
-        v_ms = versions["__ms"].to_numpy(dtype="int64")
+        due = pending["__ms"] <= wm
+        ready = _take(pending, due)
+        pending = _take(pending, ~due)
+        v_ms = versions["__ms"]
         out = None
-        if len(ready) and len(versions):
-            idx = np.searchsorted(v_ms, ready["__ms"].to_numpy(dtype="int64"), side="right") - 1
+        if len(ready["__ms"]) and len(v_ms):
+            idx = np.searchsorted(v_ms, ready["__ms"], side="right") - 1
             hit = idx >= 0
             if hit.any():
-                left = ready.loc[hit, fact_cols].reset_index(drop=True)
-                right = versions.loc[idx[hit], payload_cols].reset_index(drop=True)
-                out = pd.concat([left, right], axis=1)
+                cols = {c: ready[c][hit] for c in fact_cols}
+                cols.update({c: versions[c][idx[hit]] for c in payload_cols})
+                out = pd.DataFrame(cols, columns=fact_cols + payload_cols)
         # keep the newest version at or before the watermark and all later ones
         base = int(np.searchsorted(v_ms, wm, side="right")) - 1
         if base > 0:
-            versions = versions.iloc[base:].reset_index(drop=True)
+            versions = {c: a[base:] for c, a in versions.items()}
         state.update((pickle.dumps(versions), pickle.dumps(pending)))
-        if len(pending):
+        if len(pending["__ms"]):
             state.setTimeoutTimestamp(max(int(pending["__ms"].min()), wm + 1))
         if out is not None:
-            yield out[fact_cols + payload_cols]
+            yield out
 
     return process
 
