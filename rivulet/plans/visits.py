@@ -14,10 +14,22 @@ WATCHED_USER = "visitor_000_000001"
 SEQ_CHUNK = 1 << 16
 
 
+def user_visits(visits: DataFrame, user: str = WATCHED_USER) -> DataFrame:
+    """The visits of one user (exact match; null never matches).  A filter
+    and projection only, so on a stream it is an append-only publication."""
+    return visits.where(F.col("user") == F.lit(user)).select("seq", "user", "url")
+
+
 def visits_filter_append(spark: SparkSession, tables_dir: str, user: str = WATCHED_USER) -> DataFrame:
-    """The visits of one user (exact match; null never matches)."""
-    v = read_table(spark, tables_dir, "page_visits")
-    return v.where(F.col("user") == F.lit(user)).select("seq", "user", "url")
+    """Publish one user's visits as an append-only stream (file sink committed
+    per micro-batch) and return what was published."""
+    from rivulet.session import scratch_path
+    from rivulet.streaming.runner import run_available, stream_table
+
+    out = scratch_path(spark, "visits-filter")
+    run_available(user_visits(stream_table(spark, tables_dir, "page_visits"), user),
+                  checkpoint=f"{out}/_checkpoint", sink_format="parquet", path=f"{out}/data", output_mode="append")
+    return spark.read.parquet(f"{out}/data")
 
 
 VISITS_FILTER_APPEND_SQL = "SELECT seq, \"user\", url FROM page_visits WHERE \"user\" = 'visitor_000_000001'"
