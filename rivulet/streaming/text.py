@@ -1,8 +1,17 @@
 """Streaming word counts over text lines.
 
 Lines are replayed as a bounded stream; each word occurrence gets its word's
-running count from keyed state, and the results land in files that become
-visible only when a micro-batch commits.
+running count, and the results land in files that become visible only when a
+micro-batch commits.
+
+Two ways to keep the per-word count across micro-batches:
+
+* ``running_word_counts_stream``: a keyed state processor (one Python call
+  per word per batch), for low-latency streams;
+* ``running_counts_per_batch``: inside ``foreachBatch``, the batch's own
+  running counts come from the chunked scan and are offset by the word
+  totals of all earlier batches, kept as a table written per batch id.  All
+  of it runs in the JVM, so it is the one to use for large vocabularies.
 """
 
 from __future__ import annotations
@@ -13,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import explode_words, words
+from rivulet.operators.scan import Running, range_chunk, running_aggregates
 from rivulet.sinks.files import latest_batch, write_batch_once, write_named_parts
 from rivulet.streaming.keyed_state import running_count
 from rivulet.streaming.runner import run_available, stream_folder
@@ -125,3 +135,55 @@ def run_word_running_totals(spark: SparkSession, lines_dir: str, checkpoint: str
     schema = spark.read.parquet(lines_dir).schema
     counts = running_word_counts_stream(stream_folder(spark, lines_dir, schema, max_files_per_trigger), lower=True)
     run_available(counts.select("word", "count"), checkpoint=checkpoint, foreach_batch=write)
+
+
+
+LINE_CHUNK = 1 << 14
+
+
+def running_counts_per_batch(occurrences: DataFrame, totals_root: str, batch_id: int, *, key: str = "word",
+                             order: tuple[str, str] = ("line_id", "pos"), chunk: int = LINE_CHUNK) -> DataFrame:
+    """One micro-batch of occurrences with their key's running count.
+
+    The earlier batches' totals per key are read from
+    ``totals_root/batch=<latest before batch_id>``; this batch's totals are
+    merged in and written as ``totals_root/batch=<batch_id>`` (once, so a
+    replayed batch sees the same earlier totals and yields the same rows).
+    """
+    spark = occurrences.sparkSession
+    totals_schema = f"{key} STRING, total BIGINT"
+    prev = latest_batch(spark, totals_root, batch_id, spark.createDataFrame([], totals_schema).schema)
+    local = running_aggregates(
+        occurrences, keys=[key], order=list(order), chunk=range_chunk(order[0], chunk),
+        aggs=[Running("__local", "count", F.lit(1))],
+    )
+    out = local.join(prev, key, "left").withColumn(
+        "count", (F.coalesce(F.col("total"), F.lit(0)) + F.col("__local")).cast("long")
+    ).drop("__local", "total")
+    batch_totals = occurrences.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    merged = prev.join(batch_totals, key, "full_outer").select(
+        key, (F.coalesce(F.col("total"), F.lit(0)) + F.coalesce(F.col("n"), F.lit(0))).cast("long").alias("total")
+    )
+    write_batch_once(merged, totals_root, batch_id)
+    return out
+
+
+def run_word_count_parquet_batched(spark: SparkSession, lines_dir: str, out: str,
+                                   max_files_per_trigger: int | None = None, lower: bool = False) -> None:
+    """Running word counts to Parquet in ``out/data/batch=<id>/bucket=<hour>``
+    with the per-batch method (see the module docs)."""
+    schema = spark.read.parquet(lines_dir).schema
+    lines = stream_folder(spark, lines_dir, schema, max_files_per_trigger)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        occ = explode_words(batch, "line", ["line_id", "written_at"], lower=lower).persist()
+        try:
+            counted = running_counts_per_batch(occ, f"{out}/_totals", batch_id)
+            rows = counted.withColumn("bucket", F.date_format("written_at", HOUR_BUCKET_FORMAT)).select(
+                "line_id", "pos", "word", "count", "bucket"
+            )
+            write_batch_once(rows, f"{out}/data", batch_id, partition_by=["bucket"])
+        finally:
+            occ.unpersist()
+
+    run_available(lines, checkpoint=f"{out}/_checkpoint", foreach_batch=write)

@@ -235,3 +235,13 @@ def test_pairs_debounce_stream_equals_batch(spark, tables001):
     run_pairs_debounce(spark, f"{root}/in/*", f"{root}/out", max_files_per_trigger=1)
     got = spark.read.parquet(f"{root}/out/data").where("offset >= 0")
     assert _same(got, keyed.pairs_topic_delayed_emit(spark, tables001))
+
+
+def test_word_count_per_batch_method_equals_batch(spark, tables001, lines_dir):
+    from rivulet.streaming.text import run_word_count_parquet_batched
+
+    out = scratch_path(spark, "wc-batched")
+    run_word_count_parquet_batched(spark, lines_dir, out, max_files_per_trigger=1)
+    got = spark.read.parquet(f"{out}/data")
+    assert got.select("batch").distinct().count() == 3 and got.select("bucket").distinct().count() > 1
+    assert _same(got.select("line_id", "pos", "word", "count"), text.word_count_stream_parquet(spark, tables001))
