@@ -8,6 +8,7 @@ folder named by ``spark.checkpoint.dir``, which the cluster sets.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 import zipfile
 
@@ -19,14 +20,22 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and job outputs, from the session."""
+    """The shared folder for checkpoints and job outputs, from the session.
+
+    On a cluster the setting is required.  A local-mode session (one machine,
+    as in development) without it gets a fresh temporary folder, recorded in
+    the session so every later job uses the same one.
+    """
     value = spark.conf.get(CHECKPOINT_CONF, None)
     if not value:
         value = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if not value:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
+            )
+        value = tempfile.mkdtemp(prefix="rivulet-")
+        spark.conf.set(CHECKPOINT_CONF, value)
     return value.rstrip("/")
 
 
@@ -51,11 +60,16 @@ def tune(spark: SparkSession) -> None:
     if not spark.conf.get(STATE_PROVIDER_CONF, None):
         spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
     if spark.sparkContext.getCheckpointDir() is None:
-        root = spark.conf.get(CHECKPOINT_CONF, None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd")
-    if spark.conf.get(CHECKPOINT_CONF, None):
-        ship_package(spark)
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark) + "/rdd")
+    ship_package(spark)
+
+
+def prepare_streaming(spark: SparkSession) -> None:
+    """What every streaming job needs before it starts: the package on the
+    Python workers, and the RocksDB state store unless one is configured."""
+    ship_package(spark)
+    if not spark.conf.get(STATE_PROVIDER_CONF, None):
+        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
 
 
 _SHIPPED: set[str] = set()

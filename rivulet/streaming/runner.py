@@ -14,6 +14,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from rivulet.session import prepare_streaming
+
 DEFAULT_TIMEOUT_S = 1800
 
 
@@ -60,6 +62,7 @@ def run_available(
     ``foreach_batch`` (an idempotent writer keyed by batch id) is required.
     Raises if the query fails or does not finish within ``timeout_s``.
     """
+    prepare_streaming(df.sparkSession)
     w = df.writeStream.trigger(availableNow=True).option("checkpointLocation", checkpoint).outputMode(output_mode)
     if foreach_batch is not None:
         w = w.foreachBatch(foreach_batch)
