@@ -80,3 +80,24 @@ def group_count_stream(visits: DataFrame) -> DataFrame:
     """Continuously updated count of non-null urls per user (update or
     complete output mode)."""
     return visits.groupBy("user").agg(F.count("url").alias("cnt"))
+
+
+def distinct_products_stream(browse: DataFrame, delay: str = "6 hours") -> DataFrame:
+    """Exact distinct products per hourly window; streaming aggregation has
+    no ``count(DISTINCT)``, and ``size(collect_set)`` is exact."""
+    b = timed(browse, "event_time", "event_ms", "event_ts", delay)
+    w = F.window("event_ts", "1 hour")
+    return b.groupBy(w.alias("w")).agg(F.size(F.collect_set("product_id")).cast("long").alias("products")).select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "products"
+    )
+
+
+def regular_join_stream(orders: DataFrame, rates: DataFrame) -> DataFrame:
+    """Every order with every rate update of its currency, both streams kept
+    without expiry (the state grows with both inputs; use it for bounded
+    replays or small dimensions).  Copies are removed by identity first."""
+    o = orders.dropDuplicates(["order_id"]).select("order_id", "currency", "amount")
+    r = rates.dropDuplicates(["msg_id"]).select(F.col("msg_id").alias("rate_msg_id"), F.col("currency").alias("r_currency"), "rate")
+    j = o.join(r, F.col("currency") == F.col("r_currency"), "inner")
+    return j.select("order_id", "rate_msg_id", "currency", "amount", "rate",
+                    (F.col("amount").cast("long") * F.col("rate").cast("long")).alias("converted"))

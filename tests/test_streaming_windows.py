@@ -61,3 +61,21 @@ def test_interval_join_stream(spark, tables001):
     joined = _run(spark, SW.interval_join_stream(stream_folder(spark, opath, oschema, 1), stream_folder(spark, bpath, bschema, 1)))
     joined = joined.where("user_id <> '__end__'")
     assert _same(joined, enrichment.browse_order_interval_join(spark, tables001))
+
+
+def test_distinct_products_stream(spark, tables001):
+    path, schema = _stage(spark, tables001, "browse_events", "event_time")
+    got = _run(spark, SW.distinct_products_stream(stream_folder(spark, path, schema, 1)))
+    got = got.where(F.col("window_start") < F.lit("2100-01-01").cast("timestamp"))
+    assert _same(got, event_time.window_distinct_products(spark, tables001))
+
+
+def test_regular_join_stream(spark, tables001):
+    opath, oschema = _stage(spark, tables001, "order_stream", "rowtime")
+    rates = spark.read.parquet(f"{tables001}/rate_updates.parquet")
+    rroot = scratch_path(spark, "rates-in")
+    rates.where("msg_id % 2 = 0").coalesce(1).write.parquet(f"{rroot}/p0")
+    rates.where("msg_id % 2 = 1").coalesce(1).write.parquet(f"{rroot}/p1")
+    joined = _run(spark, SW.regular_join_stream(stream_folder(spark, opath, oschema, 1),
+                                                stream_folder(spark, f"{rroot}/p*", rates.schema, 1)))
+    assert _same(joined.where("order_id >= 0"), enrichment.order_rate_regular_join(spark, tables001))
