@@ -15,10 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import pandas_udf, udtf
 from pyspark.sql.types import StructType
 
+from rivulet.session import ship_package
+
 
 def map_rows(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: StructType | str) -> DataFrame:
     """One output row per input row (or a filtered subset), computed by a
     pandas function over Arrow batches (``mapInPandas``)."""
+    ship_package(df.sparkSession)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -50,6 +53,7 @@ class SplitWords:
 
 def register_sql_functions(spark: SparkSession) -> None:
     """Register the table functions so SQL can call them with ``LATERAL``."""
+    ship_package(spark)
     spark.udtf.register("split_words", SplitWords)
 
 

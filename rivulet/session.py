@@ -7,6 +7,7 @@ folder named by ``spark.checkpoint.dir``, which the cluster sets.
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import uuid
@@ -78,24 +79,32 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers.
 
-    Jobs with Python stages (stateful stream processors, RDD writers) pickle
-    functions that import ``rivulet`` on the executors.  When the package is
-    not installed there, a zip of it is written below the checkpoint root and
-    added with ``addPyFile``, once per application.
+    Jobs with Python stages (stateful stream processors, pandas functions)
+    pickle functions that import ``rivulet`` on the executors.  A zip of the
+    package is written below the checkpoint root (any Hadoop file system) and
+    added with ``addPyFile``, once per application.  Python functions capture
+    the added files when they are defined, so every builder of a Python stage
+    calls this first.
     """
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = scratch_path(spark, "pyfiles")
-    local = target.removeprefix("file:")
-    os.makedirs(local, exist_ok=True)
-    archive = os.path.join(local, "rivulet.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _dirs, names in os.walk(pkg_dir):
             for n in names:
                 if n.endswith(".py"):
                     full = os.path.join(root, n)
                     zf.write(full, os.path.join("rivulet", os.path.relpath(full, pkg_dir)))
-    spark.sparkContext.addPyFile(archive)
+    target = scratch_path(spark, "pyfiles") + "/rivulet.zip"
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(path, False)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
+    spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)

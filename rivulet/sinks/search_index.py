@@ -15,6 +15,8 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rivulet.session import ship_package
+
 BULK_ACTIONS = 42
 BULK_RETRIES = 3
 
@@ -78,6 +80,7 @@ def http_sender(endpoint: str, user: str | None = None, password: str | None = N
 def index_partitions(lines: DataFrame, make_sender: Callable[[], Callable[[str], None]],
                      actions_per_request: int = BULK_ACTIONS, retries: int = BULK_RETRIES) -> None:
     """Send ``bulk_lines`` output from every task in bulk requests."""
+    ship_package(lines.sparkSession)
 
     def run(rows: Iterable) -> None:
         send = make_sender()

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.session import ship_package
+
 _BINARY_FORMAT = "org.apache.hadoop.mapreduce.lib.output.SequenceFileAsBinaryOutputFormat"
 _BYTES = "org.apache.hadoop.io.BytesWritable"
 _LONG = "org.apache.hadoop.io.LongWritable"
@@ -47,6 +49,7 @@ def text_writable_bytes(c: Column) -> Column:
 def write_long_text(df: DataFrame, path: str, key: str, value: str, codec: str = "deflate") -> None:
     """Write (BIGINT key, STRING value) rows as block-compressed
     SequenceFiles; a null value is written as empty text."""
+    ship_package(df.sparkSession)
     kv = df.select(
         long_writable_bytes(F.col(key)).alias("k"),
         text_writable_bytes(F.coalesce(F.col(value), F.lit(""))).alias("v"),

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import BinaryType, BooleanType, LongType, StructField, StructType, TimestampType
 
+from rivulet.session import ship_package
+
 
 def running_count_processor(order: Sequence[str], out_cols: Sequence[str], count_col: str = "count"):
     """Emit every row with its key's running row count."""
@@ -40,6 +42,7 @@ def running_count_processor(order: Sequence[str], out_cols: Sequence[str], count
 
 def running_count(stream: DataFrame, *, key: str, order: Sequence[str], count_col: str = "count") -> DataFrame:
     """Append-mode stream of every row with its key's running count."""
+    ship_package(stream.sparkSession)
     out_cols = [*stream.columns, count_col]
     schema = StructType([*stream.schema.fields, StructField(count_col, LongType(), False)])
     state_schema = StructType([StructField("seen", LongType(), False)])
@@ -72,6 +75,7 @@ def running_sum_processor(order: Sequence[str], value: str, out_cols: Sequence[s
 def running_sum(stream: DataFrame, *, key: str, order: Sequence[str], value: str) -> DataFrame:
     """Append-mode stream of rows with non-null ``value`` and their key's
     running count and sum."""
+    ship_package(stream.sparkSession)
     s = stream.where(stream[value].isNotNull())
     out_cols = [*s.columns, "cnt", "total"]
     schema = StructType([*s.schema.fields, StructField("cnt", LongType(), False), StructField("total", LongType(), False)])
@@ -133,6 +137,7 @@ def debounce_stream(stream: DataFrame, *, key: str, clock: str, order: Sequence[
     a watermark of ``watermark_delay`` (``None`` when the caller declared it
     already); it must exceed the clock's disorder so that no row ever falls
     behind the watermark."""
+    ship_package(stream.sparkSession)
     s = stream if watermark_delay is None else stream.withWatermark(clock, watermark_delay)
     data_cols = [c for c in stream.columns]
     out_cols = [*data_cols, "emit_ts", "delayed"]
@@ -186,6 +191,7 @@ def count_changelog(stream: DataFrame, *, key: str, order: Sequence[str], value:
     """Append-mode stream of changelog messages for a per-key running count
     of non-null ``value`` (see ``rivulet.operators.changelog`` for the batch
     form)."""
+    ship_package(stream.sparkSession)
     key_field = stream.schema[key]
     fields = [stream.schema[seq]]
     if retract:
@@ -230,6 +236,7 @@ def ttl_value_processor(order: Sequence[str], clock: str, value: str, ttl_us: in
 
 def ttl_value(stream: DataFrame, *, key: str, order: Sequence[str], clock: str, value: str, ttl_seconds: int) -> DataFrame:
     """Streaming twin of ``rivulet.operators.keyed.ttl_previous_value``."""
+    ship_package(stream.sparkSession)
     out_cols = [*stream.columns, "prev_v"]
     schema = StructType([*stream.schema.fields, StructField("prev_v", LongType(), True)])
     state_schema = StructType([StructField("held", BinaryType(), True)])
@@ -269,6 +276,7 @@ def idle_restart_sum(stream: DataFrame, *, key: str, order: Sequence[str], clock
                      idle_seconds: int) -> DataFrame:
     """Streaming twin of ``rivulet.operators.keyed.idle_restart_running_sum``;
     rows with a null value are skipped."""
+    ship_package(stream.sparkSession)
     s = stream.where(stream[value].isNotNull())
     out_cols = [*s.columns, "run_cnt", "run_total"]
     schema = StructType([*s.schema.fields, StructField("run_cnt", LongType(), False),
@@ -309,6 +317,7 @@ def count_window_processor(order: Sequence[str], value: str, seq_col: str, key_c
 def count_window_average(stream: DataFrame, *, key: str, order: Sequence[str], value: str, seq: str,
                          size: int = 2) -> DataFrame:
     """Streaming twin of ``rivulet.operators.keyed.count_window_average``."""
+    ship_package(stream.sparkSession)
     s = stream.where(stream[value].isNotNull())
     schema = StructType([stream.schema[key], stream.schema[seq], StructField("avg", LongType(), False)])
     state_schema = StructType([StructField("pending", BinaryType(), True)])

@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from rivulet.session import ship_package
+
 STATE_SCHEMA = StructType(
     [StructField("versions", BinaryType(), True), StructField("pending", BinaryType(), True)]
 )
@@ -128,6 +130,7 @@ def stream_asof_join(
     ``payload``; each fact is emitted once, when the watermark passes its
     time, and a later version never revises it.
     """
+    ship_package(facts.sparkSession)
     fact_cols = list(fact_cols)
     payload = list(payload)
     fact_fields = [facts.schema[c] for c in fact_cols]
