@@ -4,17 +4,18 @@ A running total "per key in arrival order" is naturally a window partitioned
 by the key, but then one hot key (a bot user, a popular word, one topic
 partition) lands in a single task.  Here every key's rows are cut into
 *chunks* -- consecutive ranges of the ordering, e.g. ``seq div 65536`` or one
-hour of arrival time -- and the aggregate is computed in two passes:
-
-1. per ``(key, chunk)``: the chunk's own running aggregate (a window
-   partitioned by key *and* chunk, so a hot key is spread over many tasks),
-   and the chunk's total (a partial-aggregated ``groupBy``);
-2. per key, over the small table of chunk totals: the carry from all earlier
-   chunks, which is joined back on ``(key, chunk)`` and combined.
-
-The result equals the plain per-key window for the supported kinds because
-each of them is associative.  Nulls in key columns form their own group, as
-in ``GROUP BY``.
+minute of arrival time -- and the aggregate is computed in two steps:
+
+1. the small table of chunk totals: a partial-aggregated ``groupBy`` on
+   ``(key, chunk)``, then, per key, the aggregate of all *earlier* chunks
+   (a window over one row per chunk);
+2. one running window partitioned by ``(key, chunk)`` over the chunk's rows,
+   preceded by a *carry* row holding that earlier-chunks aggregate, so a hot
+   key is spread over as many tasks as it has chunks.
+
+The big input is shuffled once, on ``(key, chunk)``.  The result equals the
+plain per-key window for the supported kinds because each of them is
+associative.  Nulls in key columns form their own group, as in ``GROUP BY``.
 """
 
 from __future__ import annotations
