@@ -39,3 +39,30 @@ def run_pairs_debounce(spark: SparkSession, topic_dir: str, out: str, *, trigger
         return
     (stream.writeStream.trigger(processingTime=f"{trigger_seconds} seconds")
      .option("checkpointLocation", f"{out}/_checkpoint").format("parquet").option("path", f"{out}/data").start())
+
+
+def replay_topic_export(spark: SparkSession, topic_dir: str, out: str, *, start: str = "earliest",
+                        max_files_per_trigger: int | None = None) -> None:
+    """Land a topic export in Parquet, starting from its earliest retained
+    record or from only the records that arrive after the first start.
+
+    ``start`` is honoured only when ``out`` has no checkpoint yet: the first
+    start records its start instant next to the checkpoint, and every later
+    run resumes from the checkpoint with that same instant, so a restart never
+    re-reads or skips records whatever ``start`` says then.
+    """
+    if start not in ("earliest", "latest"):
+        raise ValueError("start must be 'earliest' or 'latest'")
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{out}/_start")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(marker):
+        stream_start = spark.read.text(f"{out}/_start").first()[0]
+    else:
+        stream_start = "earliest" if start == "earliest" else spark.sql("SELECT CAST(current_timestamp() AS STRING)").first()[0]
+        spark.createDataFrame([(stream_start,)], "value string").coalesce(1).write.text(f"{out}/_start")
+    schema = spark.read.parquet(topic_dir).schema
+    records = stream_folder(spark, topic_dir, schema, max_files_per_trigger)
+    if stream_start != "earliest":
+        records = records.where(F.col("timestamp") > F.lit(stream_start).cast("timestamp"))
+    run_available(records, checkpoint=f"{out}/_checkpoint", sink_format="parquet", path=f"{out}/data")

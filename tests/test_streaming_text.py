@@ -245,3 +245,20 @@ def test_word_count_per_batch_method_equals_batch(spark, tables001, lines_dir):
     got = spark.read.parquet(f"{out}/data")
     assert got.select("batch").distinct().count() == 3 and got.select("bucket").distinct().count() > 1
     assert _same(got.select("line_id", "pos", "word", "count"), text.word_count_stream_parquet(spark, tables001))
+
+
+def test_topic_replay_start_and_checkpoint_precedence(spark, tables001):
+    from rivulet.streaming.topics import replay_topic_export
+
+    src = spark.read.parquet(f"{tables001}/topic_messages.parquet")
+    root = scratch_path(spark, "replay")
+    src.coalesce(1).write.parquet(f"{root}/in/p0")
+    replay_topic_export(spark, f"{root}/in/*", f"{root}/latest", start="latest")
+    assert spark.read.parquet(f"{root}/latest/data").count() == 0
+    # made-up records with a broker time after the first start
+    fresh = src.limit(3).withColumn("timestamp", F.lit("2200-01-01 00:00:00").cast("timestamp"))
+    fresh.coalesce(1).write.parquet(f"{root}/in/p1")
+    replay_topic_export(spark, f"{root}/in/*", f"{root}/latest", start="earliest")
+    assert spark.read.parquet(f"{root}/latest/data").count() == 3
+    replay_topic_export(spark, f"{root}/in/*", f"{root}/earliest", start="earliest")
+    assert spark.read.parquet(f"{root}/earliest/data").count() == src.count() + 3
