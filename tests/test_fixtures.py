@@ -230,3 +230,35 @@ def test_count_of_updates_recovers_word_count(spark, tables001):
     recovered = count_of_updates(text.running_word_counts(lines, lower=True), "word")
     totals = text.word_totals(lines, "line", lower=True)
     assert recovered.exceptAll(totals).count() == 0 and totals.exceptAll(recovered).count() == 0
+
+
+def test_asof_keeps_a_newer_versions_null_fields(spark):
+    # made-up versions: the newer one has no name; it must not borrow the older name
+    facts = spark.createDataFrame([(1, "k", 10)], "id long, k string, t long")
+    versions = spark.createDataFrame([("k", 1, 1, "old", "c1"), ("k", 5, 2, None, "c2")],
+                                     "k string, vt long, o long, name string, cat string")
+    out = asof_join(facts, versions, key="k", fact_time="t", version_time="vt", version_order="o",
+                    payload=["name", "cat"], bucket_ms=3)
+    assert [(r.name, r.cat) for r in out.collect()] == [(None, "c2")]
+
+
+def test_empty_inputs(spark):
+    empty = spark.createDataFrame([], "seq long, k long, v long")
+    out = running_aggregates(empty, keys=["k"], order=["seq"], chunk=range_chunk("seq", 4),
+                             aggs=[Running("s", "sum", F.col("v"))])
+    assert out.count() == 0
+    facts = spark.createDataFrame([(1, "k", 10)], "id long, k string, t long")
+    versions = spark.createDataFrame([], "k string, vt long, o long, p string")
+    assert asof_join(facts, versions, key="k", fact_time="t", version_time="vt", version_order="o",
+                     payload=["p"]).count() == 0
+
+
+def test_replayed_batch_is_written_once(spark):
+    from rivulet.session import scratch_path
+    from rivulet.sinks.files import write_batch_once
+
+    root = scratch_path(spark, "once")
+    first = spark.createDataFrame([(1,), (2,)], "x long")
+    assert write_batch_once(first, root, 7) is True
+    assert write_batch_once(spark.createDataFrame([(9,)], "x long"), root, 7) is False
+    assert sorted(r.x for r in spark.read.parquet(f"{root}/batch=7").collect()) == [1, 2]
