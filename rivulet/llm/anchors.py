@@ -24,24 +24,30 @@ Elements = Callable[[str], np.ndarray]
 SHARD_ELEMENTS = 2_000_000
 
 
-def anchored_runs(elements: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(anchors, starts, stops) of the runs of a sequence: the windows that
-    start at ``starts[i]`` up to, not including, ``stops[i]`` have one anchor."""
-    least = sliding_minimum(sequence_hashes(mixed(elements.astype(np.uint64) + np.uint64(1)), gram), window - gram + 1)
+def gram_hashes(elements: np.ndarray, gram: int) -> np.ndarray:
+    return sequence_hashes(mixed(elements.astype(np.uint64) + np.uint64(1)), gram)
+
+
+def anchored_runs(grams: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(anchors, starts, stops) of the runs of a sequence: the windows of
+    ``width`` grams that start at ``starts[i]`` up to, not including,
+    ``stops[i]`` have one anchor."""
+    least = sliding_minimum(grams, width)
     if not len(least):
         return least, np.zeros(0, int), np.zeros(0, int)
     starts = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
     return least[starts], starts, np.append(starts[1:], len(least))
 
 
-def repeated_runs(df: DataFrame, elements: Elements, window: int, gram: int) -> DataFrame:
+def repeated_runs(df: DataFrame, elements: Elements, window: int, gram: int, within: bool) -> DataFrame:
     """(anchor, doc_id, text_hash, start, content) of the runs that may repeat
-    a window found elsewhere, or in themselves.
+    a window found elsewhere, or in themselves if ``within``.
 
     ``df`` has doc_id, text_hash and text.  ``content`` holds the run's
     elements, up to the end of its last window.  Runs whose anchor occurs once
-    are left out, unless the anchor repeats within the run.
+    are left out.
     """
+    width = window - gram + 1  # grams in a window
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -49,8 +55,13 @@ def repeated_runs(df: DataFrame, elements: Elements, window: int, gram: int) ->
                 found = []
                 for text in batch.column(0).slice(start, 500).to_pylist():
                     if text:
-                        own, starts, stops = anchored_runs(elements(text), window, gram)
-                        found += [own, own[stops - starts > window - gram + 1]]
+                        grams = gram_hashes(elements(text), gram)
+                        own, starts, stops = anchored_runs(grams, width)
+                        found.append(own)
+                        if within:
+                            runs = zip(own, starts.tolist(), stops.tolist(), strict=True)
+                            again = [np.count_nonzero(grams[a : b + width - 1] == x) > 1 for x, a, b in runs]
+                            found.append(own[np.array(again, bool)])
                 if found:
                     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], ["anchor"])
 
@@ -65,7 +76,7 @@ def repeated_runs(df: DataFrame, elements: Elements, window: int, gram: int) ->
                 for row, text in enumerate(part.column(2).to_pylist()):
                     if text:
                         own = elements(text)
-                        anchor, first, stop = anchored_runs(own, window, gram)
+                        anchor, first, stop = anchored_runs(gram_hashes(own, gram), width)
                         for i in np.flatnonzero(repeated.value.may_have(anchor)).tolist():
                             rows.append(row)
                             found.append(anchor[i])

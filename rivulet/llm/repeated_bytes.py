@@ -93,7 +93,7 @@ def _repeats(shard: pa.Table) -> Iterator[tuple[int, int, int]]:
     used = np.bincount(flat, minlength=256) > 0
     symbols = np.zeros(len(flat) + len(starts), np.int64)  # a separator after each content
     symbols[within] = np.cumsum(used)[flat]
-    order = SuffixOrder(symbols, WINDOW_BYTES)
+    order = SuffixOrder(symbols, int(sizes.max()))
     opens = np.zeros(len(symbols), bool)
     opens[within] = np.arange(len(flat)) - starts[number] <= sizes[number] - WINDOW_BYTES
     cover = repeat_cover(symbols, order.order[opens[order.order]], order, WINDOW_BYTES)
@@ -121,7 +121,7 @@ def remove_repeated_bytes(df: DataFrame, doc_id: str = "doc_id", text: str = "te
     """
     ship_package(df.sparkSession)
     source = df.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
-    found = by_shard(repeated_runs(source, text_bytes, WINDOW_BYTES, GRAM_BYTES), 1, _repeats)
+    found = by_shard(repeated_runs(source, text_bytes, WINDOW_BYTES, GRAM_BYTES, within=True), 1, _repeats)
     found = found.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

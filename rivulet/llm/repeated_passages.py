@@ -89,7 +89,7 @@ def remove_repeated_passages(df: DataFrame, doc_id: str = "doc_id", text: str =
     """
     ship_package(df.sparkSession)
     source = df.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
-    runs = repeated_runs(source.where("doc_id is not null"), word_numbers, WINDOW_WORDS, GRAM_WORDS)
+    runs = repeated_runs(source.where("doc_id is not null"), word_numbers, WINDOW_WORDS, GRAM_WORDS, within=False)
     spans = by_shard(runs, 4, _repeats)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

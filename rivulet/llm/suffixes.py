@@ -15,7 +15,7 @@ class SuffixOrder:
 
     def __init__(self, symbols: np.ndarray, depth: int):
         """``symbols`` are 0 or more; 0 separates sequences."""
-        self.size = len(symbols)
+        self.size, self.symbols = len(symbols), symbols
         bits = max(1, int(symbols.max(initial=0)).bit_length())
         length = max(1, min(62 // bits, depth))
         key = np.zeros(self.size, np.int64)
@@ -54,6 +54,9 @@ class SuffixOrder:
                 total[active] += size * (rank[np.minimum(at_a, self.size)] == rank[np.minimum(at_b, self.size)])
             grown = (total[active] - before >= self.steps[-1][0]) & (total[active] < most[active])
             active = active[grown]
+        for _ in range(self.steps[0][0] - 1):  # what is shorter than the first step
+            at_a, at_b = np.minimum(a + total, self.size - 1), np.minimum(b + total, self.size - 1)
+            total += (total < most) & (self.symbols[at_a] == self.symbols[at_b])
         return np.minimum(total, most)
 
 
