@@ -122,7 +122,7 @@ def apply_rules(
     names are replaced.
     """
     added = ["measures", "base_failed", "kept"]
-    whole, of = F.coalesce(F.col(text), F.lit("")), F.coalesce(F.col(host), F.lit(""))
+    whole, of = F.coalesce(F.col(text), F.lit("")), F.coalesce(F.col(host).cast("string"), F.lit(""))
     source = df.select(of.alias("host"), whole.alias("text"))
     frequent = frequent_lines(source, "text", "host", share, least).select(
         F.col("host").alias("_frequent_host"), F.col("lines").alias("_frequent_lines")
