@@ -274,12 +274,17 @@ def window_distinct_users_approx(spark: SparkSession, tables_dir: str, rsd: floa
     )
 
 
+#: The last millisecond that a timestamp of microseconds can hold.
+LAST_MS = (2**63 - 1) // 1000
+
+
 def browse_epoch_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Event time from the epoch-ms field, else from the local text (a valid
     time, or epoch-ms digits)."""
     b = inputs.browse_events(spark, tables_dir)
     text_ms = local_text_ms("event_time")
-    digits_ms = F.when(F.col("event_time").rlike(r"^\d+$"), F.expr("try_cast(event_time AS BIGINT)"))
+    digits_ms = F.when(F.col("event_time").rlike(r"^\d+\z"), F.expr("try_cast(event_time AS BIGINT)"))
+    digits_ms = F.when(digits_ms <= LAST_MS, digits_ms)
     from_ms = F.col("event_time_ms") != 0
     ms = F.when(from_ms, F.col("event_time_ms")).when(text_ms.isNotNull(), text_ms).otherwise(digits_ms)
     source = (

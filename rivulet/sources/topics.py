@@ -18,11 +18,12 @@ def read_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str, *
                       extra_options: dict[str, str] | None = None) -> DataFrame:
     """A topic as a stream, replaying from the earliest retained record or
     reading only new ones.  When the query restarts from a checkpoint, the
-    checkpointed offsets take precedence over ``start``."""
+    checkpointed offsets take precedence over ``start``.  The query fails if the
+    topic no longer has records that it should read."""
     if start not in (START_EARLIEST, START_LATEST):
         raise ValueError("start must be 'earliest' or 'latest'")
     r = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
-         .option("subscribe", topic).option("startingOffsets", start).option("failOnDataLoss", "false"))
+         .option("subscribe", topic).option("startingOffsets", start))
     for k, v in (extra_options or {}).items():
         r = r.option(k, v)
     return r.load()

@@ -2,9 +2,8 @@
 
 Each micro-batch of facts is joined with the dimension's current rows.  The
 dimension is read from its source (a database table over JDBC, or files) and
-kept cached for ``ttl_seconds``; after that it is re-read, with up to
-``retries`` attempts.  A table larger than ``max_rows`` is never cached and is
-read for every batch.
+kept for ``ttl_seconds``, in memory and beyond that on disk; after that it is
+re-read, with up to ``retries`` attempts.
 """
 
 from __future__ import annotations
@@ -12,15 +11,14 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 
 class CachedDimension:
-    def __init__(self, load: Callable[[], DataFrame], *, ttl_seconds: float = 60.0, max_rows: int = 1_048_576,
-                 retries: int = 10, backoff_s: float = 0.5, clock: Callable[[], float] = time.monotonic):
+    def __init__(self, load: Callable[[], DataFrame], *, ttl_seconds: float = 60.0, retries: int = 10, backoff_s: float = 0.5, clock: Callable[[], float] = time.monotonic):
         self._load = load
         self.ttl_seconds = ttl_seconds
-        self.max_rows = max_rows
         self.retries = retries
         self.backoff_s = backoff_s
         self._clock = clock
@@ -48,9 +46,6 @@ class CachedDimension:
         if self._cached is not None:
             self._cached.unpersist()
             self._cached = None
-        df = self._read()
-        if df.count() <= self.max_rows:
-            self._cached = df.cache()
-            self._loaded_at = now
-            return self._cached
-        return df
+        self._cached = self._read().persist(StorageLevel.MEMORY_AND_DISK)
+        self._loaded_at = now
+        return self._cached

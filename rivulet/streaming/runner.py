@@ -16,8 +16,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.session import prepare_streaming
 
-DEFAULT_TIMEOUT_S = 1800
-
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """``<tables_dir>/<name>.parquet`` (a file or a folder of files) as a
@@ -54,13 +52,12 @@ def run_available(
     partition_by: Sequence[str] | None = None,
     options: dict[str, str] | None = None,
     foreach_batch: Callable[[DataFrame, int], None] | None = None,
-    timeout_s: int = DEFAULT_TIMEOUT_S,
 ) -> StreamingQuery:
     """Start ``df`` with the ``availableNow`` trigger and wait for it to end.
 
     Either ``sink_format`` + ``path`` (a file sink, committed per batch) or
     ``foreach_batch`` (an idempotent writer keyed by batch id) is required.
-    Raises if the query fails or does not finish within ``timeout_s``.
+    However long the input takes, all of it is read.  Raises if the query fails.
     """
     prepare_streaming(df.sparkSession)
     w = df.writeStream.trigger(availableNow=True).option("checkpointLocation", checkpoint).outputMode(output_mode)
@@ -74,9 +71,7 @@ def run_available(
         w = w.option(k, v)
     q = w.start()
     try:
-        finished = q.awaitTermination(timeout_s)
-        if not finished:
-            raise TimeoutError(f"streaming query did not finish within {timeout_s}s")
+        q.awaitTermination()
     finally:
         if q.isActive:
             q.stop()

@@ -160,3 +160,35 @@ def test_parquet_scan_with_declared_schema_reads_only_declared_columns(spark, ta
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<user:string,url:string>" in plan
     assert df.count() == spark.read.parquet(f"{tables001}/page_visits.parquet").count()
+
+
+def test_only_a_complete_object_is_accepted(spark):
+    """Made-up messages with text after the object, or more than one object."""
+    from rivulet.functions.records import json_object, parse_int_pair, schema_from_ddl
+
+    good = ['{"amount":1}', ' {"amount":1} ']
+    bad = ['{"amount":1} tail', '{"amount":1}{"amount":2}', '{"amount":1},{"amount":2}', '{"amount":1}]', '{"amount":1}}']
+    texts = spark.createDataFrame([(t,) for t in good + bad], "t string")
+    accepted = texts.where(json_object(F.col("t"), schema_from_ddl("amount INT")).getField("__ok"))
+    assert {r.t for r in accepted.collect()} == set(good)
+    pairs = spark.createDataFrame([("3,4",), ("3,4\n",)], "t string").select(parse_int_pair(F.col("t")).alias("p"))
+    assert [r.p is not None for r in pairs.collect()] == [True, False]
+
+
+def test_strict_decoding_also_fails_a_count(spark):
+    from rivulet.plans.topics import decode_orders_strict
+
+    records = spark.createDataFrame([(0, 1, bytearray(b"not json"))], "partition int, offset long, value binary")
+    with pytest.raises(Exception, match="undecodable message"):
+        decode_orders_strict(records).count()
+
+
+def test_a_failed_rename_raises():
+    from rivulet.sinks.files import move
+
+    class Full:
+        def rename(self, source, target):
+            return False
+
+    with pytest.raises(OSError, match="could not rename"):
+        move(Full(), "a", "b")

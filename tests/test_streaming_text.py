@@ -83,10 +83,6 @@ def test_cached_dimension_reloads_after_ttl(spark):
     now[0] = 11
     dim.current()
     assert dim.loads == 2
-    big = CachedDimension(lambda: spark.range(10), ttl_seconds=10, max_rows=5, clock=lambda: now[0])
-    big.current()
-    big.current()
-    assert big.loads == 2
 
 
 def test_debounce_stream_equals_batch(spark, tables001):
