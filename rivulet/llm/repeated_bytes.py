@@ -1,7 +1,7 @@
 """Byte strings that repeat anywhere in a corpus, found through suffix arrays.
 
-Each shard of possibly repeated passages gets a suffix array with the lengths
-of common prefixes.  A scan with a stack walks the tree of common-prefix
+Each shard of possibly repeated passages gets a suffix array of what may repeat,
+with the lengths of common prefixes.  A scan with a stack walks the tree of common-prefix
 intervals; an interval whose suffixes follow different bytes is a maximal
 repeat, and all suffixes in it are its occurrences, not just neighbours.
 """
@@ -16,12 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm.anchors import by_shard, covered, distinct_contents, repeated_runs
+from rivulet.llm.hashing import mixed, sequence_hashes
 from rivulet.llm.suffixes import SuffixOrder
 from rivulet.session import ship_package
 
 WINDOW_BYTES = 400
 GRAM_BYTES = 64
 
+_SYMBOL_HASHES = mixed(np.arange(1, 258, dtype=np.uint64))
+
 
 def text_bytes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode(), np.uint8)
@@ -46,32 +49,63 @@ def maximal_repeats(common: np.ndarray, before: np.ndarray) -> Iterator[tuple[in
             stack.append((length, low))
 
 
-def repeat_cover(symbols: np.ndarray, suffixes: np.ndarray, order: SuffixOrder, window: int) -> np.ndarray:
-    """Whether each position lies in a repeated string of ``window`` symbols.
+def sorted_suffixes(symbols: np.ndarray, suffixes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """(suffixes, common prefixes with the one before): the part of a suffix
+    array that can hold maximal repeats of ``window`` symbols or more.
 
-    ``suffixes`` are the positions, in suffix order, where a window starts.
-    Suffixes that agree over a window and all follow the same symbol repeat from
-    further left as well, so only the others need the scan.
+    ``suffixes`` are the positions where a window starts.  Equal windows are
+    brought together by hash.  Where all of them follow the same symbol, they
+    repeat from further left as well and are left out.  Only what follows the
+    other windows is sorted, so most of the text never is.
     """
-    edges = np.zeros(len(symbols) + 1, np.int64)
-    same = np.concatenate([[False], order.agree(suffixes[:-1], suffixes[1:], window)])
-    before = np.where(suffixes > 0, symbols[suffixes - 1], 0)
-    starts = np.flatnonzero(~same)
-    mixed = (np.minimum.reduceat(before, starts) != np.maximum.reduceat(before, starts)) | (
-        np.minimum.reduceat(before, starts) == 0
-    )
+    hashes = sequence_hashes(_SYMBOL_HASHES[symbols], window)[suffixes]
+    order = np.argsort(hashes)
+    suffixes, hashes = suffixes[order], hashes[order]
+    starts = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
     sizes = np.diff(np.append(starts, len(suffixes)))
-    chosen = np.repeat(mixed & (sizes > 1), sizes)
-    suffixes, same, before = suffixes[chosen], same[chosen], before[chosen]
+    before = preceding(symbols, suffixes)
+    least = np.minimum.reduceat(before, starts)
+    chosen = (sizes > 1) & ((least == 0) | (least != np.maximum.reduceat(before, starts)))
+    group = np.repeat(np.arange(len(starts)), sizes)[np.repeat(chosen, sizes)]
+    suffixes = suffixes[np.repeat(chosen, sizes)]
+    if not len(suffixes):
+        return suffixes, suffixes
+
+    # what follows the chosen windows, up to the separator, one after the other
+    separators = np.flatnonzero(symbols == 0)
+    of = np.searchsorted(separators, suffixes)
+    first = separators + 1
+    np.minimum.at(first, of, suffixes + window)
+    length = separators + 1 - first
+    skipped = first - (np.cumsum(length) - length)
+    rest = symbols[np.repeat(skipped, length) + np.arange(length.sum())]
+    follows = suffixes + window - skipped[of]
+    tails = SuffixOrder(rest, int(length.max()))
+    rank = np.empty(len(rest), np.int64)
+    rank[tails.order] = np.arange(len(rest))
+
+    order = np.lexsort((rank[follows], group))
+    suffixes, group, follows = suffixes[order], group[order], follows[order]
+    left = separators[of[order]] - suffixes - window
+    common = np.zeros(len(suffixes), np.int64)
+    inner = np.flatnonzero(group[1:] == group[:-1]) + 1
+    common[inner] = window + tails.common(follows[inner - 1], follows[inner], np.minimum(left[inner - 1], left[inner]))
+    return suffixes, common
+
+
+def preceding(symbols: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    return np.where(suffixes > 0, symbols[suffixes - 1], 0)
+
+
+def repeat_cover(symbols: np.ndarray, suffixes: np.ndarray, window: int) -> np.ndarray:
+    """Whether each position lies in a repeated string of ``window`` symbols;
+    ``suffixes`` are the positions where a window starts."""
+    edges = np.zeros(len(symbols) + 1, np.int64)
+    suffixes, common = sorted_suffixes(symbols, suffixes, window)
     if len(suffixes):
-        common = np.zeros(len(suffixes), np.int64)
-        inner = np.flatnonzero(same)
-        separators = np.flatnonzero(symbols == 0)
-        left = separators[np.searchsorted(separators, suffixes)] - suffixes
-        common[inner] = order.common(suffixes[inner - 1], suffixes[inner], np.minimum(left[inner - 1], left[inner]))
         length = np.zeros(len(suffixes), np.int64)
         following = list(range(1, len(suffixes) + 1))  # past the suffixes that have a length
-        for longest, low, last in maximal_repeats(common, before):
+        for longest, low, last in maximal_repeats(common, preceding(symbols, suffixes)):
             i = low
             while i <= last:
                 if not length[i]:
@@ -93,10 +127,8 @@ def _repeats(shard: pa.Table) -> Iterator[tuple[int, int, int]]:
     used = np.bincount(flat, minlength=256) > 0
     symbols = np.zeros(len(flat) + len(starts), np.int64)  # a separator after each content
     symbols[within] = np.cumsum(used)[flat]
-    order = SuffixOrder(symbols, int(sizes.max()))
-    opens = np.zeros(len(symbols), bool)
-    opens[within] = np.arange(len(flat)) - starts[number] <= sizes[number] - WINDOW_BYTES
-    cover = repeat_cover(symbols, order.order[opens[order.order]], order, WINDOW_BYTES)
+    opens = np.arange(len(flat)) - starts[number] <= sizes[number] - WINDOW_BYTES
+    cover = repeat_cover(symbols, within[opens], WINDOW_BYTES)
     starts = starts + np.arange(len(starts))
     spans: dict[int, list[list[int]]] = {}
     for row, (of, place) in enumerate(zip(content.tolist(), shard.column("start").to_pylist(), strict=True)):

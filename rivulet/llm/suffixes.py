@@ -8,9 +8,10 @@ import numpy as np
 class SuffixOrder:
     """Positions of a sequence in the order of what follows them.
 
-    The order is settled by doubling: ranks by the first n symbols give ranks
-    by the first 2n.  It looks ``depth`` symbols ahead, or a little more.  The
-    ranks of every step are kept, so common prefixes can be measured.
+    The order is settled in steps: ranks by the first n symbols give ranks by
+    the first 2n, or by more where several ranks fit into one number.  It looks
+    ``depth`` symbols ahead, or a little more.  The ranks of every step are
+    kept, so common prefixes can be measured.
     """
 
     def __init__(self, symbols: np.ndarray, depth: int):
@@ -31,9 +32,13 @@ class SuffixOrder:
             self.steps.append((length, rank))
             if length >= depth:
                 break
-            key = rank[:-1].astype(np.int64) << 32
-            key[: max(0, self.size - length)] |= rank[length:-1]
-            length *= 2
+            bits = int(rank.max()).bit_length()
+            ranks = min(62 // bits, -(-depth // length))
+            key = np.zeros(self.size, np.int64)
+            for ahead in range(0, ranks * length, length):
+                key <<= bits
+                key[: max(0, self.size - ahead)] |= rank[ahead:-1]
+            length *= ranks
 
     def agree(self, a: np.ndarray, b: np.ndarray, length: int) -> np.ndarray:
         """Whether the ``length`` symbols from a and from b are the same."""
@@ -47,9 +52,11 @@ class SuffixOrder:
         """Lengths of the common prefixes from a and from b, of ``most`` symbols."""
         total = np.zeros(len(a), np.int64)
         active = np.arange(len(a))
+        longer = [size for size, _ in self.steps[1:]] + [2 * self.steps[-1][0]]
+        jumps = [step for step, after in zip(self.steps, longer, strict=True) for _ in range(after // step[0] - 1)]
         while len(active):
             before = total[active]
-            for size, rank in reversed(self.steps):
+            for size, rank in reversed(jumps):
                 at_a, at_b = a[active] + total[active], b[active] + total[active]
                 total[active] += size * (rank[np.minimum(at_a, self.size)] == rank[np.minimum(at_b, self.size)])
             grown = (total[active] - before >= self.steps[-1][0]) & (total[active] < most[active])
