@@ -4,7 +4,7 @@ Spark's own watermark is one rule (largest event time seen minus a delay) and
 drives state eviction in streaming queries.  The audits here compute a
 watermark *column* in batch so that other rules -- per source partition,
 punctuated by marker records, the arrival clock -- can be checked and
-flagged.  All of them are running aggregates in arrival order and use the
+flagged.  The audits are running aggregates in arrival order and use the
 chunked scan of ``rivulet.operators.scan``, so a partition (or the whole
 stream) is never sorted by one task.
 """
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.operators.scan import Running, range_chunk, running_aggregates, time_chunk
@@ -119,34 +119,36 @@ def gap_sessions(
     return step2.drop("__prev_ms")
 
 
-def late_window_drop(
-    df: DataFrame,
-    *,
-    order: Sequence[str],
-    arrival: str,
-    event_ms: str,
-    window_ms: int,
-    delay_ms: int,
-    chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
-) -> DataFrame:
+def late_window_drop(df: DataFrame, *, order: Sequence[str], event_ms: str, window_ms: int, delay_ms: int) -> DataFrame:
     """Add ``window_start_ms`` and ``lost``: a row is lost when its window's
     end is at or before the watermark (largest earlier event time of the whole
-    stream minus ``delay_ms``) at the moment it is read."""
-    out = running_aggregates(
-        df,
-        keys=[],
-        order=order,
-        chunk=time_chunk(arrival, chunk_seconds),
-        aggs=[Running("__max_before", "max", F.col(event_ms), exclusive=True)],
+    stream minus ``delay_ms``) at the moment it is read.
+
+    A window is closed by the first row, in ``order``, whose event time less
+    the delay reaches its end.  Those first rows form a table with one row per
+    window, which the events are compared with; the events are never sorted.
+    """
+    width = F.lit(window_ms)
+    start = (F.floor(F.col(event_ms) / width) * width).cast("long")
+    reached = (F.floor((F.col(event_ms) - F.lit(delay_ms)) / width) * width).cast("long")
+    place = F.struct(*order)
+    ends = (
+        df.select(
+            F.explode(
+                F.array(
+                    F.struct(reached.alias("end"), place.alias("closed")),
+                    F.struct((start + width).alias("end"), F.when(F.lit(False), place).alias("closed")),
+                )
+            ).alias("x")
+        )
+        .where("x.end is not null")
+        .groupBy(F.col("x.end").alias("__end"))
+        .agg(F.min("x.closed").alias("closed"))
     )
-    start = F.floor(F.col(event_ms) / F.lit(window_ms)) * F.lit(window_ms)
+    closed = ends.select("__end", F.min("closed").over(Window.orderBy(F.desc("__end"))).alias("__closed"))
+    rows = df.withColumn("window_start_ms", start)
     return (
-        out.withColumn("window_start_ms", start.cast("long"))
-        .withColumn(
-            "lost",
-            F.coalesce(
-                F.col("window_start_ms") + F.lit(window_ms) <= F.col("__max_before") - F.lit(delay_ms), F.lit(False)
-            ),
-        )
-        .drop("__max_before")
+        rows.join(closed, rows["window_start_ms"] + width == closed["__end"], "left")
+        .withColumn("lost", F.coalesce(F.col("__closed") < place, F.lit(False)))
+        .drop("__end", "__closed")
     )

@@ -214,9 +214,7 @@ def late_drop_window_counts(spark: SparkSession, tables_dir: str, delay_ms: int
     window closed under a ``delay_ms`` watermark."""
     b = _timed_browse(spark, tables_dir).select("msg_id", "arrival_ts", "event_type", "event_ms")
     hour = 3_600_000
-    flagged = late_window_drop(
-        b, order=ARRIVAL_ORDER, arrival="arrival_ts", event_ms="event_ms", window_ms=hour, delay_ms=delay_ms
-    )
+    flagged = late_window_drop(b, order=ARRIVAL_ORDER, event_ms="event_ms", window_ms=hour, delay_ms=delay_ms)
     return (
         flagged.where(~F.col("lost"))
         .groupBy("window_start_ms", "event_type")

@@ -218,7 +218,7 @@ def test_late_window_drop_edge(spark):
     df = spark.createDataFrame(
         [(m, t0 + dt.timedelta(seconds=a), e) for m, a, e in rows], "msg_id long, arrival_ts timestamp, event_ms long"
     )
-    out = late_window_drop(df, order=["arrival_ts", "msg_id"], arrival="arrival_ts", event_ms="event_ms", window_ms=hour, delay_ms=60_000)
+    out = late_window_drop(df, order=["arrival_ts", "msg_id"], event_ms="event_ms", window_ms=hour, delay_ms=60_000)
     assert sorted((r.msg_id, r.lost) for r in out.collect()) == [(1, False), (2, True), (3, False), (4, False), (5, True)]
 
 

@@ -43,3 +43,12 @@ def test_running_aggregates_shuffle_the_input_once(spark, tables001):
     # chunk totals (partial aggregate), carry per key (small), input by (key, chunk)
     assert len(exchanges) == 3
     assert sum("__chunk" in e and "k#" in e for e in exchanges) == 2
+
+
+def test_heavy_currencies_and_late_rows_are_not_gathered(spark, tables001):
+    from rivulet.plans.enrichment import order_rate_outer_join
+    from rivulet.plans.event_time import late_drop_window_counts
+
+    assert "FullOuter" not in _plan(order_rate_outer_join(spark, tables001))
+    windows = [line for line in _plan(late_drop_window_counts(spark, tables001)).splitlines() if " Window " in line]
+    assert len(windows) == 1 and "__end" in windows[0]  # over one row per hour
