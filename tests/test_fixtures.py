@@ -1,6 +1,6 @@
 """Small worked examples with known answers, built inside the tests.
 
-All names, times and values below are made up for the tests.
+Example values are listed in FIXTURES.md.
 """
 
 import datetime as dt
