@@ -1,10 +1,15 @@
 """Varied subword encodings of documents that decode to the same text.
 
-Merges run through the agenda of ``subwords``; a keyed hash turns down a set
-share of the candidates when they reach its top.  A word thus falls into
-different pieces in different places, as a regularizer for training, while
-decoding always gives the text back.  Everything derives from the seed, so a
-task that runs again gives the same pieces.
+Merges run through the agenda of ``subwords``; a set share of the candidates is
+turned down when they reach its top, drawn anew for every occurrence of a word.
+A word thus falls into different pieces in different places, as a regularizer
+for training, while decoding always gives the text back.  All draws derive from
+the seed, the document and the word's place, so a task that runs again gives the
+same pieces.
+
+Candidates are numbered in the order in which they reach the top.  What a word
+falls into depends only on the numbers turned down, so that is kept and shared
+between occurrences; the numbers themselves are never kept.
 """
 
 from __future__ import annotations
@@ -12,6 +17,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -20,66 +26,106 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rivulet.llm.hashing import mixed
 from rivulet.llm.subwords import SPACE, PieceModel, SegmentCache
 from rivulet.session import ship_package
 
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+
+
+class SampledSegments:
+    """Encodes the segments of a text, with merges turned down at random."""
+
+    def __init__(self, model: PieceModel, dropout: float):
+        self.model = model
+        self.dropout = dropout
+        self.plain = SegmentCache(lambda segment: self.without(segment, ()), 500_000)
+        self.varied = SegmentCache(lambda key: self.without(key[0], key[1:]), 500_000)
+
+    def without(self, segment: str, skips: tuple[int, ...]) -> tuple[bytes, int]:
+        """The ids of a segment when the candidates with these numbers are
+        turned down, and how many candidates there were."""
+        if segment == SPACE:  # the character itself, not a space: spelled in bytes
+            return np.array([self.model.byte_ids[b] for b in segment.encode()], np.int32).tobytes(), 0
+        numbers = count()
+        ids = self.model.encode(segment, lambda piece, position: next(numbers) in skips)
+        return np.array(ids, np.int32).tobytes(), next(numbers)
+
+    def _gaps(self, draws: np.ndarray) -> np.ndarray:
+        """How many candidates pass before the next one is turned down."""
+        uniform = ((draws >> np.uint64(11)).astype(np.float64) + 1) / 2**53
+        return np.minimum(np.log(uniform) / np.log1p(-self.dropout), 2**40).astype(np.int64)
+
+    def encode(self, segments: list[str], key: int) -> list[bytes]:
+        """The ids of each segment; ``key`` stands for the seed and the text."""
+        found = list(map(self.plain.__getitem__, segments))
+        parts = [ids for ids, _ in found]
+        if not self.dropout:
+            return parts
+        candidates = np.fromiter((n for _, n in found), np.int64, len(found))
+        draws = mixed(np.uint64(key) + np.arange(1, len(found) + 1, dtype=np.uint64) * _STEP)
+        skips = self._gaps(draws)
+        places = np.flatnonzero(skips < candidates)
+        keys: dict[int, tuple] = {}
+        draws, skips = draws[places], skips[places]
+        while len(places):
+            again = []
+            for i, (place, skip) in enumerate(zip(places.tolist(), skips.tolist(), strict=True)):
+                segment = segments[place]
+                if len(segment) > SegmentCache.LONGEST:
+                    parts[place] = self._long(segment, skip, draws[i])
+                    continue
+                keys[place] = own = (*keys.get(place, (segment,)), skip)
+                parts[place], candidates[place] = self.varied[own]
+                again.append(i)
+            places, draws = places[again], mixed(draws[again] + _STEP)
+            skips = skips[again] + 1 + self._gaps(draws)
+            more = skips < candidates[places]
+            places, draws, skips = places[more], draws[more], skips[more]
+        return parts
+
+    def _long(self, segment: str, first: int, draw: np.uint64) -> bytes:
+        """A long segment in one go; ``first`` is the first candidate turned down."""
+        # a merge adds two candidates at most, so there are never more than these
+        more = mixed(draw + np.arange(1, 3 * len(segment) + 1, dtype=np.uint64) * _STEP)
+        skips = first + np.cumsum(np.concatenate([[0], 1 + self._gaps(more)]))
+        return self.without(segment, frozenset(skips[skips < 3 * len(segment)].tolist()))[0]
+
 
 def encode_documents(
     df: DataFrame,
     model_path: str,
     dropout: float = 0.1,
     seed: int = 17,
-    variants: int = 2,
+    doc_id: str = "doc_id",
     text: str = "text",
     to: str = "piece_ids",
 ) -> DataFrame:
     """``df`` with the pieces of ``text`` as an array of ids in column ``to``.
 
     ``dropout`` is the share of candidate merges turned down (0 gives the
-    model's own segmentation).  Each word has up to ``variants``
-    segmentations; which one a word takes depends on the seed, the text and
-    its place there.  Null and empty texts have no pieces.  All other columns
-    and repeated rows stay; a column already named ``to`` is replaced.
+    model's own segmentation), drawn anew for each occurrence of a word from the
+    seed, the document's id and text, and the word's place.  Only rows with the
+    same id and text have the same pieces.  Null and empty texts have none.  All
+    other columns and repeated rows stay; a column already named ``to`` is
+    replaced.
     """
     if not 0 <= dropout < 1:
         raise ValueError("dropout must be at least 0 and less than 1")
     spark = df.sparkSession
     ship_package(spark)
     shared = spark.sparkContext.broadcast(PieceModel(model_path))
-    limit = int(dropout * 2**32)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         segments = re.compile(model.segment_pattern).findall
-
-        def encoder(key: int) -> SegmentCache:
-            def skipped(piece: str, position: int) -> bool:
-                return xxhash.xxh32_intdigest(piece.encode(), key + 1_000_003 * position & 0xFFFFFFFF) < limit
-
-            def compute(segment: str) -> bytes:
-                if segment == SPACE:  # the character itself, not a space: spelled in bytes
-                    ids = [model.byte_ids[b] for b in segment.encode()]
-                else:
-                    ids = model.encode(segment, skipped if limit else None)
-                return np.array(ids, np.int32).tobytes()
-
-            return SegmentCache(compute, 1_200_000 // variants)
-
-        encoders = model.keep(
-            (dropout, seed, variants),
-            lambda: [encoder(xxhash.xxh32_intdigest(f"{seed}:{v}")) for v in range(variants)],
-        )
+        sampled = model.keep(dropout, lambda: SampledSegments(model, dropout))
         for batch in batches:
             encoded, ends = [], [0]
-            for value in batch.column(text).to_pylist():
+            for own, value in zip(batch.column(doc_id).to_pylist(), batch.column(text).to_pylist(), strict=True):
                 if value:
-                    words = segments(" " + value)
-                    first = xxhash.xxh32_intdigest(value[:64].encode("utf-8"), seed)
-                    parts = [b""] * len(words)
-                    for v in range(variants):
-                        own = encoders[(first + v) % variants]
-                        parts[v::variants] = map(own.__getitem__, words[v::variants])
-                    encoded.append(b"".join(parts))
+                    key = xxhash.xxh3_64_intdigest(f"{seed}:{own}:{value}".encode())
+                    encoded.append(b"".join(sampled.encode(segments(" " + value), key)))
                     ends.append(ends[-1] + len(encoded[-1]) // 4)
                 else:
                     ends.append(ends[-1])

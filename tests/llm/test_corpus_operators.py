@@ -20,6 +20,7 @@ from rivulet.llm.quality_ranking import learn_quality, score_quality
 from rivulet.llm.repeated_bytes import remove_repeated_bytes
 from rivulet.llm.repeated_passages import remove_repeated_passages
 from rivulet.llm.subword_sampling import decode_documents, encode_documents
+from rivulet.llm.subwords import PieceModel
 from rivulet.llm.token_counts import count_tokens
 from rivulet.llm.toxicity import learn_toxicity, score_toxicity
 
@@ -70,6 +71,25 @@ def test_sampled_pieces_decode_to_the_text(spark, model):
     assert varied.agg(F.sum(F.size("piece_ids"))).first()[0] > plain.agg(F.sum(F.size("piece_ids"))).first()[0]
 
 
+def test_every_occurrence_of_a_word_is_sampled_anew(spark, model):
+    word = " internationalization"
+    encoded = encode_documents(rows(spark, [word * 2_000, word * 2_000]), model, dropout=0.1).collect()
+    pieces = PieceModel(model)
+    merges = pieces.encode(word)
+    seen = []
+    for row in encoded:
+        surfaces = [pieces.surface[i] for i in row.piece_ids]
+        cuts = np.flatnonzero([s.startswith(b" ") for s in surfaces])
+        seen.append([tuple(x) for x in np.split(np.array(row.piece_ids), cuts[1:])])
+    assert seen[0] != seen[1]
+    assert len(set(seen[0])) > 20
+
+    draw = np.random.default_rng(1)
+    expected = collections.Counter(tuple(pieces.encode(word, lambda *_: draw.random() < 0.1)) for _ in range(4_000))
+    found = collections.Counter(seen[0] + seen[1])
+    assert all(abs(found[x] - expected[x]) < 250 for x in {tuple(merges), *expected, *found})
+
+
 def test_near_duplicates_equal_brute_force(spark):
     texts = varied_texts(3, 60)
     sets = []
