@@ -82,26 +82,33 @@ def text_measures(text: Column) -> Column:
 
 
 def line_hashes(text: Column) -> Column:
-    """A hash for each line, blind to case, digits and the width of spaces."""
+    """A hash for each line, blind to case, digits and the width of spaces;
+    null for blank lines."""
     return F.transform(
-        F.split(text, "\n"), lambda line: F.xxhash64(F.trim(F.regexp_replace(F.lower(line), r"[\s\d]+", " ")))
+        F.split(text, "\n"),
+        lambda line: F.when(
+            line.rlike(r"[^\x20\x09-\x0D]"), F.xxhash64(F.trim(F.regexp_replace(F.lower(line), r"[\s\d]+", " ")))
+        ),
     )
 
 
 def frequent_lines(df: DataFrame, text: str, host: str, share: float, least: int) -> DataFrame:
-    """(host, lines): hashes of the lines that more than ``share`` of a host's
-    distinct texts have, and at least ``least`` of them.  A host has no more
-    such lines than its mean number of lines for each text over ``share``."""
-    texts = df.select(F.col(host).alias("host"), F.xxhash64(text).alias("of"), F.col(text).alias("text"))
-    lines = texts.select("host", "of", F.explode(F.array_distinct(line_hashes(F.col("text")))).alias("line")).distinct()
+    """(of, lines) for each distinct text with frequent lines: the struct of
+    its host and hash, and the hashes of these lines.  Frequent are lines that
+    more than ``share`` of a host's distinct texts have, and at least ``least``
+    of them."""
+    texts = df.select(F.col(host).alias("host"), F.xxhash64(text).alias("hash"), F.col(text).alias("text"))
+    lines = texts.select("host", "hash", F.explode(F.array_distinct(line_hashes(F.col("text")))).alias("line"))
+    lines = lines.where("line is not null").distinct()
     counts = lines.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= least)
-    sizes = texts.select("host", "of").distinct().groupBy("host").agg(F.count("*").alias("texts"))
-    return (
-        counts.join(sizes, "host")
-        .where(F.col("n") > share * F.col("texts"))
-        .groupBy("host")
-        .agg(F.collect_set("line").alias("lines"))
-    )
+    sizes = texts.select("host", "hash").distinct().groupBy("host").agg(F.count("*").alias("texts"))
+    frequent = counts.join(sizes, "host").where(F.col("n") > share * F.col("texts"))
+    # Joins on structs deal both sides out anew, so that the rows of a very
+    # common line or text can be split between tasks.
+    frequent = frequent.select(F.struct("host", "line").alias("key"))
+    found = lines.withColumn("key", F.struct("host", "line")).join(frequent, "key", "left_semi")
+    by_text = found.groupBy("host", "hash").agg(F.collect_set("line").alias("lines"))
+    return by_text.select(F.struct("host", "hash").alias("of"), "lines")
 
 
 def apply_rules(
@@ -112,42 +119,46 @@ def apply_rules(
     least: int = 20,
     most_lost: float = 0.5,
 ) -> DataFrame:
-    """``df`` with ``measures`` (see ``text_measures``), ``base_failed`` and ``kept``.
-
-    The base rules fail a text of fewer than 50 words and one with more than
-    half of its words in repeated three-word windows.  A text that passes them
-    is kept unless more than ``most_lost`` of its words stand in its host's
-    frequent lines.  Null texts count as empty, and rows without a host form
-    one host.  Other columns and repeated rows stay; columns with the three
-    names are replaced.
+    """``df`` with ``measures`` (see ``text_measures``), ``base_failed``,
+    ``cleaned`` and ``kept``.
+
+    ``cleaned`` is the text without its host's frequent lines (see
+    ``frequent_lines``); blank lines stay.  The base rules fail a text of fewer
+    than 50 words and one with more than half of its words in repeated
+    three-word windows.  A text that passes them is kept unless ``cleaned``
+    lacks more than ``most_lost`` of its words.  Null texts count as empty, and
+    rows without a host form one host.  Other columns and repeated rows stay;
+    columns with the four names are replaced.
     """
-    added = ["measures", "base_failed", "kept"]
+    added = ["measures", "base_failed", "cleaned", "kept"]
     whole, of = F.coalesce(F.col(text), F.lit("")), F.coalesce(F.col(host).cast("string"), F.lit(""))
     source = df.select(of.alias("host"), whole.alias("text"))
     frequent = frequent_lines(source, "text", "host", share, least).select(
-        F.col("host").alias("_frequent_host"), F.col("lines").alias("_frequent_lines")
+        F.col("of").alias("_of"), F.col("lines").alias("_frequent_lines")
     )
     rest = df.drop(*added)
-    lost = F.aggregate(
+    lines = F.filter(
         F.arrays_zip(F.split(whole, "\n").alias("line"), line_hashes(whole).alias("hash")),
-        F.lit(0),
-        lambda n, x: n
-        + F.when(F.array_contains(F.col("_frequent_lines"), x["hash"]), F.size(words_of(x["line"]))).otherwise(0),
+        lambda x: x["hash"].isNull() | ~F.array_contains(F.col("_frequent_lines"), x["hash"]),
     )
+    cleaned = F.when(F.col("_frequent_lines").isNull(), whole).otherwise(F.array_join(lines["line"], "\n"))
     measures = F.col("measures")
     failed = (measures["n_words"] < LEAST_WORDS) | (100 * measures["n_repeat_words"] > 50 * measures["n_words"])
-    depleted = F.when(F.col("_frequent_lines").isNull(), False).otherwise(lost > most_lost * measures["n_words"])
+    lost = F.when(F.col("_frequent_lines").isNull(), 0).otherwise(measures["n_words"] - F.size(words_of(F.col("cleaned"))))
+    depleted = lost > most_lost * measures["n_words"]
     return (
         rest.withColumn("measures", text_measures(whole))
-        .join(frequent, of == F.col("_frequent_host"), "left")
-        .select(*rest.columns, "measures", failed.alias("base_failed"), (~failed & ~depleted).alias("kept"))
+        .join(frequent, F.struct(of.alias("host"), F.xxhash64(whole).alias("hash")) == F.col("_of"), "left")
+        .withColumn("cleaned", cleaned)
+        .select(*rest.columns, "measures", failed.alias("base_failed"), "cleaned", (~failed & ~depleted).alias("kept"))
     )
 
 
 def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Repetition measures of every document and whether it is kept; its
-    source is the host."""
+    """Repetition measures of every document, whether it is kept, and a digest
+    of its text without frequent lines; its source is the host."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text", "source")
     ruled = apply_rules(documents)
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return ruled.select("doc_id", *(F.col("measures")[n].alias(n) for n in names), "base_failed", "kept")
+    cleaned = F.sha2(F.col("cleaned").cast("binary"), 256)
+    return ruled.select("doc_id", *(F.col("measures")[n].alias(n) for n in names), "base_failed", "kept", cleaned.alias("cleaned_sha256"))

@@ -179,6 +179,14 @@ def test_lines_of_a_whole_host_deplete_documents(spark):
     assert all(r.kept == (r.doc_id >= 30) for r in ruled)
 
 
+def test_frequent_lines_are_taken_out(spark):
+    own = [" ".join(f"{chr(97 + i // 26)}{chr(97 + i % 26)}{k}" for k in range(60)) for i in range(40)]
+    texts = [f"{text}\n\nPage {i} of this site" for i, text in enumerate(own)]
+    ruled = {r.doc_id: r for r in apply_rules(rows(spark, [*texts, texts[0], None])).collect()}
+    assert [ruled[i].cleaned for i in range(40)] == [f"{text}\n" for text in own]
+    assert all(ruled[i].kept for i in range(40))
+
+
 def test_benchmark_windows_are_found(spark):
     item = " ".join(f"Item{k}" for k in range(15))
     documents = rows(spark, [f"before, {item.upper()[:50]} after", f"x {item}! y", "Short one here", *ODD])
