@@ -92,17 +92,14 @@ def line_hashes(text: Column) -> Column:
     )
 
 
-def frequent_lines(df: DataFrame, text: str, host: str, share: float, least: int) -> DataFrame:
+def frequent_lines(df: DataFrame, text: str, host: str, least: int) -> DataFrame:
     """(of, lines) for each distinct text with frequent lines: the struct of
     its host and hash, and the hashes of these lines.  Frequent are lines that
-    more than ``share`` of a host's distinct texts have, and at least ``least``
-    of them."""
+    ``least`` distinct texts of a host have, however large the host is."""
     texts = df.select(F.col(host).alias("host"), F.xxhash64(text).alias("hash"), F.col(text).alias("text"))
     lines = texts.select("host", "hash", F.explode(F.array_distinct(line_hashes(F.col("text")))).alias("line"))
     lines = lines.where("line is not null").distinct()
-    counts = lines.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= least)
-    sizes = texts.select("host", "hash").distinct().groupBy("host").agg(F.count("*").alias("texts"))
-    frequent = counts.join(sizes, "host").where(F.col("n") > share * F.col("texts"))
+    frequent = lines.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= least)
     # Joins on structs deal both sides out anew, so that the rows of a very
     # common line or text can be split between tasks.
     frequent = frequent.select(F.struct("host", "line").alias("key"))
@@ -115,7 +112,6 @@ def apply_rules(
     df: DataFrame,
     text: str = "text",
     host: str = "source",
-    share: float = 0.05,
     least: int = 20,
     most_lost: float = 0.5,
 ) -> DataFrame:
@@ -133,7 +129,7 @@ def apply_rules(
     added = ["measures", "base_failed", "cleaned", "kept"]
     whole, of = F.coalesce(F.col(text), F.lit("")), F.coalesce(F.col(host).cast("string"), F.lit(""))
     source = df.select(of.alias("host"), whole.alias("text"))
-    frequent = frequent_lines(source, "text", "host", share, least).select(
+    frequent = frequent_lines(source, "text", "host", least).select(
         F.col("of").alias("_of"), F.col("lines").alias("_frequent_lines")
     )
     rest = df.drop(*added)

@@ -187,6 +187,13 @@ def test_frequent_lines_are_taken_out(spark):
     assert all(ruled[i].kept for i in range(40))
 
 
+def test_lines_are_frequent_on_a_host_of_any_size(spark):
+    notice = "all rights of this notice are reserved " * 10
+    texts = [f"{notice}\nown {chr(97 + i)}" for i in range(25)] + [f"{chr(97 + i % 26)}{i}" for i in range(1_000)]
+    ruled = apply_rules(rows(spark, texts)).where("doc_id < 25").collect()
+    assert [(r.cleaned, r.kept) for r in ruled] == [(f"own {chr(97 + r.doc_id)}", False) for r in ruled]
+
+
 def test_benchmark_windows_are_found(spark):
     item = " ".join(f"Item{k}" for k in range(15))
     documents = rows(spark, [f"before, {item.upper()[:50]} after", f"x {item}! y", "Short one here", *ODD])
