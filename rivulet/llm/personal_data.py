@@ -31,8 +31,12 @@ FORMATS = {
 }
 #: What a text with a match must contain, as a cheap first test.
 HINTS = {"email": "@[A-Za-z0-9-]", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9][\x20-]?[0-9]", "phone": r"\+[0-9]"}
-#: A word, then one that may identify somebody: it has a digit or an @.
-IN_CONTEXT = r"(?<!\S)\S++\s++[^\s0-9@]*+[0-9@]\S*+"
+#: Digits, also with brackets or hyphens between them, and more of them after
+#: spaces; each following part ends where its word does.
+DIGITS = r"[0-9]++(?:[()-]{1,2}+[0-9]++)*+"
+DIGIT_GROUPS = rf"[+(]{{0,2}}+{DIGITS}(?:(?=[()-]{{0,2}}\x20)[\x20()-]{{1,4}}+{DIGITS}(?=[^\p{{L}}\p{{N}}\s]*+(?:\s|$)))++"
+#: A word, then what may identify somebody: groups of digits, or a word with a digit or an @.
+IN_CONTEXT = rf"(?<!\S)\S++\s++(?:{DIGIT_GROUPS}|[^\s0-9@]*+[0-9@]\S*+)"
 
 SPAN = "struct<start:int,kind_order:int,end:int,kind:string,found:string>"
 MARK, STAND_IN = "\u0001", "\u0002"
@@ -97,7 +101,7 @@ def _in_context(text: Column, spans: Column) -> Column:
     matches = _matches(clean, IN_CONTEXT, "", lambda found: F.lit(True))
 
     def describe(match: Column) -> Column:
-        found = F.regexp_extract(match["found"], r"(\S+)$", 1)
+        found = F.regexp_extract(match["found"], r"(?s)^\S+\s+(.+)$", 1)
         start = match["end"] - F.length(found)
         known = F.get(F.filter(spans, lambda s: (s["start"] >= start) & (s["start"] < match["end"])), F.lit(0))
         return F.struct(

@@ -156,6 +156,16 @@ def test_formats_and_contexts_of_personal_data(spark):
     assert more.select(redacted(text, F.col("spans"))).first()[0] == "please dial <PHONE> now"
 
 
+def test_numbers_in_groups_are_found_by_context(spark):
+    known = [f"please dial +1 202 555 01{i:02} now" for i in range(20)]
+    numbers = ["202 555 0199", "(202) 555-0199", "0171 2345678", "(0171) 234 - 5678", "202-555-0199", "12-34-5AB6", "12 34"]
+    texts = [*known, *(f"please dial {n} now" for n in numbers), "please dial 202 555 0199, 4th floor", "dial " + "1 " * 20_000]
+    found = {r.doc_id: [s.found for s in r.spans] for r in find_personal_data(rows(spark, texts)).collect()}
+    assert [found[20 + i] for i in range(len(numbers))] == [*([n] for n in numbers[:-1]), []]
+    assert found[27] == ["202 555 0199"]
+    assert found[28] == [("1 " * 20_000).strip()]
+
+
 def test_line_rules_equal_brute_force(spark):
     texts = [*varied_texts(6, 20), "a b c a b c\nx\nx\n\n", "# | a <b>"]
     found = apply_rules(rows(spark, texts)).select("doc_id", "measures.*", "base_failed").collect()
