@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,9 +40,11 @@ def anchored_runs(grams: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray
     return least[starts], starts, np.append(starts[1:], len(least))
 
 
-def repeated_runs(df: DataFrame, elements: Elements, window: int, gram: int, within: bool) -> DataFrame:
-    """(anchor, doc_id, text_hash, start, content) of the runs that may repeat
-    a window found elsewhere, or in themselves if ``within``.
+def repeated_runs(df: DataFrame, elements: Elements, window: int, gram: int, within: bool) -> tuple[DataFrame, DataFrame]:
+    """The runs that may repeat a window found elsewhere, or in themselves if
+    ``within``: their places (anchor, content_hash, doc_id, text_hash, start) and
+    their different contents (anchor, content_hash, n, first_id, content), with
+    the number of places and the smallest document of each.
 
     ``df`` has doc_id, text_hash and text.  ``content`` holds the run's
     elements, up to the end of its last window.  Runs whose anchor occurs once
@@ -68,56 +71,69 @@ def repeated_runs(df: DataFrame, elements: Elements, window: int, gram: int, wit
     counted = df.select("text").mapInArrow(anchors, "anchor long").groupBy("anchor").count()
     repeated = df.sparkSession.sparkContext.broadcast(IdFilter(counted.where(F.col("count") > 1).select("anchor")))
 
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def runs(batches: Iterator[pa.RecordBatch], whole: bool) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin in range(0, batch.num_rows, 500):
                 part = batch.slice(begin, 500)
-                rows, found, starts, contents = [], [], [], []
+                rows, found, hashes, starts, contents = [], [], [], [], []
                 for row, text in enumerate(part.column(2).to_pylist()):
                     if text:
                         own = elements(text)
                         anchor, first, stop = anchored_runs(gram_hashes(own, gram), width)
                         for i in np.flatnonzero(repeated.value.may_have(anchor)).tolist():
+                            content = own[first[i] : stop[i] + window - 1].tobytes()
                             rows.append(row)
                             found.append(anchor[i])
+                            hashes.append(xxhash.xxh3_64_intdigest(content))
                             starts.append(first[i])
-                            contents.append(own[first[i] : stop[i] + window - 1].tobytes())
+                            if whole:
+                                contents.append(content)
                 if rows:
-                    kept = part.select([0, 1]).take(pa.array(rows))
-                    columns = [pa.array(np.array(found, np.uint64).view(np.int64)), *kept.columns]
-                    yield pa.RecordBatch.from_arrays(
-                        [*columns, pa.array(starts, pa.int32()), pa.array(contents, pa.binary())],
-                        ["anchor", "doc_id", "text_hash", "start", "content"],
-                    )
-
-    return df.select("doc_id", "text_hash", "text").mapInArrow(
-        runs, "anchor long, doc_id long, text_hash long, start int, content binary"
+                    doc_id, text_hash = part.select([0, 1]).take(pa.array(rows)).columns
+                    keys = [pa.array(np.array(x, np.uint64).view(np.int64)) for x in (found, hashes)]
+                    rest = [pa.array(contents, pa.binary())] if whole else [text_hash, pa.array(starts, pa.int32())]
+                    names = ["content"] if whole else ["text_hash", "start"]
+                    yield pa.RecordBatch.from_arrays([*keys, doc_id, *rest], ["anchor", "content_hash", "doc_id", *names])
+
+    source, keys = df.select("doc_id", "text_hash", "text"), "anchor long, content_hash long, doc_id long"
+    places = source.mapInArrow(lambda batches: runs(batches, False), f"{keys}, text_hash long, start int")
+    contents = (
+        source.mapInArrow(lambda batches: runs(batches, True), f"{keys}, content binary")
+        .groupBy("anchor", "content_hash", "content")
+        .agg(F.count("*").alias("n"), F.min("doc_id").alias("first_id"))
     )
+    return places, contents.select("anchor", "content_hash", "n", "first_id", "content")
 
 
-def by_shard(runs: DataFrame, width: int, work: Callable[[pa.Table], Iterator[tuple[int, int, int]]]) -> DataFrame:
-    """(doc_id, text_hash, spans): what ``work`` finds in shards of the runs.
+def by_shard(
+    places: DataFrame, contents: DataFrame, width: int, work: Callable[[pa.Table], Iterator[tuple[int, int, int, bool]]]
+) -> DataFrame:
+    """(doc_id, text_hash, spans): what ``work`` finds in shards of the contents.
 
-    A shard holds all runs of its anchors, sorted by anchor and document, and
+    A shard holds all different contents of its anchors, sorted by anchor, and
     about two million elements or one anchor.  An element takes ``width`` bytes.
-    ``work`` gives (row, start, stop) in elements of the row's document.
+    ``work`` gives (row, start, stop, later) in elements of the row's content; a
+    ``later`` span only holds in documents after the first one.
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["anchor", "content_hash", "first_id"]
         for shard in _shards(batches, SHARD_ELEMENTS * width):
-            found = np.array(list(work(shard)), np.int64).reshape(-1, 3)
+            found = np.array(list(work(shard)), np.int64).reshape(-1, 4)
             for begin in range(0, len(found), 100_000):
-                rows, starts, stops = found[begin : begin + 100_000].T
-                columns = [shard.column(n).take(pa.array(rows)).combine_chunks() for n in ("doc_id", "text_hash")]
-                spans = [pa.array(starts.astype(np.int32)), pa.array(stops.astype(np.int32))]
-                yield pa.RecordBatch.from_arrays([*columns, *spans], ["doc_id", "text_hash", "start", "stop"])
+                rows, starts, stops, later = found[begin : begin + 100_000].T
+                columns = [shard.column(n).take(pa.array(rows)).combine_chunks() for n in names]
+                spans = [pa.array(starts.astype(np.int32)), pa.array(stops.astype(np.int32)), pa.array(later > 0)]
+                yield pa.RecordBatch.from_arrays([*columns, *spans], [*names, "from", "to", "later"])
 
     found = (
-        runs.repartition("anchor")
-        .sortWithinPartitions("anchor", "doc_id")
-        .mapInArrow(search, "doc_id long, text_hash long, start int, stop int")
+        contents.repartition("anchor")
+        .sortWithinPartitions("anchor")
+        .mapInArrow(search, "anchor long, content_hash long, first_id long, from int, to int, later boolean")
     )
-    return found.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    spans = places.join(found, ["anchor", "content_hash"]).where(~F.col("later") | (F.col("doc_id") > F.col("first_id")))
+    span = F.struct((F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("stop"))
+    return spans.groupBy("doc_id", "text_hash").agg(F.collect_set(span).alias("spans"))
 
 
 def _shards(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
@@ -132,24 +148,27 @@ def _shards(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Table]
             last = waiting[-1].column(0)[-1].as_py()
             more = int(np.searchsorted(anchors != last, True)) if anchors[0] == last else 0
             if more < len(anchors):
-                yield pa.Table.from_batches([*waiting, batch.slice(0, more)]).combine_chunks()
+                yield _shard([*waiting, batch.slice(0, more)])
                 waiting, size, batch = [], 0, batch.slice(more)
         waiting.append(batch)
         size += batch.column(4).nbytes
     if waiting:
-        yield pa.Table.from_batches(waiting).combine_chunks()
+        yield _shard(waiting)
 
 
-def distinct_contents(shard: pa.Table, kind: type) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(elements, starts, sizes, content of each row): the different contents of
-    a shard one after the other."""
-    coded = shard.column("content").chunk(0).dictionary_encode()
-    values = coded.dictionary
-    ends = np.frombuffer(values.buffers()[1], np.int32)[values.offset : values.offset + len(values) + 1]
+def _shard(batches: list[pa.RecordBatch]) -> pa.Table:
+    """One table with one chunk; contents may take more than 2 GB together."""
+    table = pa.Table.from_batches(batches)
+    return table.set_column(4, "content", table.column(4).cast(pa.large_binary())).combine_chunks()
+
+
+def joined_contents(shard: pa.Table, kind: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(elements, starts, sizes): the contents of a shard one after the other."""
+    values = shard.column("content").chunk(0)
+    ends = np.frombuffer(values.buffers()[1], np.int64)[values.offset : values.offset + len(values) + 1]
     flat = np.frombuffer(values.buffers()[2], np.uint8)[ends[0] : ends[-1]].view(kind)
     width = np.dtype(kind).itemsize
-    starts = (ends[:-1] - ends[0]) // width
-    return flat, starts, np.diff(ends) // width, coded.indices.to_numpy()
+    return flat, (ends[:-1] - ends[0]) // width, np.diff(ends) // width
 
 
 def covered(spans: list[dict] | None, size: int) -> list[tuple[int, int]]:

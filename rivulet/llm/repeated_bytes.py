@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.anchors import by_shard, covered, distinct_contents, repeated_runs
+from rivulet.llm.anchors import by_shard, covered, joined_contents, repeated_runs
 from rivulet.llm.hashing import mixed, sequence_hashes
 from rivulet.llm.suffixes import SuffixOrder
 from rivulet.session import ship_package
@@ -118,10 +118,9 @@ def repeat_cover(symbols: np.ndarray, suffixes: np.ndarray, window: int) -> np.n
     return np.cumsum(edges[:-1]) > 0
 
 
-def _repeats(shard: pa.Table) -> Iterator[tuple[int, int, int]]:
-    """Bytes of each run that lie in a repeated window."""
-    flat, starts, sizes, content = distinct_contents(shard, np.uint8)
-    copies = np.bincount(content, minlength=len(starts))
+def _repeats(shard: pa.Table) -> Iterator[tuple[int, int, int, bool]]:
+    """Bytes of each content that lie in a repeated window."""
+    flat, starts, sizes = joined_contents(shard, np.uint8)
     number = np.repeat(np.arange(len(starts)), sizes)
     within = np.arange(len(flat)) + number
     used = np.bincount(flat, minlength=256) > 0
@@ -130,16 +129,13 @@ def _repeats(shard: pa.Table) -> Iterator[tuple[int, int, int]]:
     opens = np.arange(len(flat)) - starts[number] <= sizes[number] - WINDOW_BYTES
     cover = repeat_cover(symbols, within[opens], WINDOW_BYTES)
     starts = starts + np.arange(len(starts))
-    spans: dict[int, list[list[int]]] = {}
-    for row, (of, place) in enumerate(zip(content.tolist(), shard.column("start").to_pylist(), strict=True)):
-        if copies[of] > 1:  # a content with copies repeats as a whole
-            yield row, place, place + int(sizes[of])
+    for row, copies in enumerate(shard.column("n").to_pylist()):
+        if copies > 1:  # a content with copies repeats as a whole
+            yield row, 0, int(sizes[row]), False
             continue
-        if of not in spans:
-            own = cover[starts[of] : starts[of] + sizes[of]]
-            spans[of] = np.flatnonzero(np.diff(own, prepend=False, append=False)).reshape(-1, 2).tolist()
-        for start, stop in spans[of]:
-            yield row, place + start, place + stop
+        own = cover[starts[row] : starts[row] + sizes[row]]
+        for start, stop in np.flatnonzero(np.diff(own, prepend=False, append=False)).reshape(-1, 2).tolist():
+            yield row, start, stop, False
 
 
 def remove_repeated_bytes(df: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -153,7 +149,7 @@ def remove_repeated_bytes(df: DataFrame, doc_id: str = "doc_id", text: str = "te
     """
     ship_package(df.sparkSession)
     source = df.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
-    found = by_shard(repeated_runs(source, text_bytes, WINDOW_BYTES, GRAM_BYTES, within=True), 1, _repeats)
+    found = by_shard(*repeated_runs(source, text_bytes, WINDOW_BYTES, GRAM_BYTES, within=True), 1, _repeats)
     found = found.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

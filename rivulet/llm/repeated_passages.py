@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.anchors import by_shard, covered, distinct_contents, repeated_runs
+from rivulet.llm.anchors import by_shard, covered, joined_contents, repeated_runs
 from rivulet.llm.hashing import WORD_HASHES
 from rivulet.llm.suffixes import FMIndex
 from rivulet.session import ship_package
@@ -55,12 +55,11 @@ def first_documents(index: FMIndex, symbols: np.ndarray, starts: np.ndarray, siz
     return least
 
 
-def _repeats(shard: pa.Table) -> Iterator[tuple[int, int, int]]:
-    """Words of each run that a smaller document has in the same fifty words."""
-    flat, starts, sizes, content = distinct_contents(shard, np.uint32)
-    documents = shard.column("doc_id").to_numpy()
-    owner = np.full(len(starts), np.iinfo(np.int64).max)
-    np.minimum.at(owner, content, documents)
+def _repeats(shard: pa.Table) -> Iterator[tuple[int, int, int, bool]]:
+    """Words of each content that a smaller document has in the same fifty
+    words; later documents with the same content repeat all of it."""
+    flat, starts, sizes = joined_contents(shard, np.uint32)
+    owner = shard.column("first_id").to_numpy()
     _, symbols = np.unique(flat, return_inverse=True)
     parted = np.zeros(len(flat) + len(starts), np.int64)  # a separator after each content
     number = np.repeat(np.arange(len(starts)), sizes)
@@ -69,13 +68,14 @@ def _repeats(shard: pa.Table) -> Iterator[tuple[int, int, int]]:
     owners[np.arange(len(flat)) + number] = owner[number]
     starts = starts + np.arange(len(starts))
     least = first_documents(FMIndex(parted, WINDOW_WORDS), parted, starts, sizes, owners, WINDOW_WORDS)
-    places = shard.column("start").to_numpy()
-    for row, (of, document, place) in enumerate(zip(content.tolist(), documents.tolist(), places.tolist(), strict=True)):
-        repeated = least[starts[of] : starts[of] + sizes[of] - WINDOW_WORDS + 1] < document
+    for row, (document, copies) in enumerate(zip(owner.tolist(), shard.column("n").to_pylist(), strict=True)):
+        if copies > 1:
+            yield row, 0, int(sizes[row]), True
+        repeated = least[starts[row] : starts[row] + sizes[row] - WINDOW_WORDS + 1] < document
         if repeated.any():
             turns = np.flatnonzero(np.diff(repeated, prepend=False, append=False))
             for start, stop in turns.reshape(-1, 2).tolist():
-                yield row, place + start, place + stop + WINDOW_WORDS - 1
+                yield row, start, stop + WINDOW_WORDS - 1, False
 
 
 def remove_repeated_passages(df: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -89,8 +89,8 @@ def remove_repeated_passages(df: DataFrame, doc_id: str = "doc_id", text: str =
     """
     ship_package(df.sparkSession)
     source = df.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
-    runs = repeated_runs(source.where("doc_id is not null"), word_numbers, WINDOW_WORDS, GRAM_WORDS, within=False)
-    spans = by_shard(runs, 4, _repeats)
+    places, contents = repeated_runs(source.where("doc_id is not null"), word_numbers, WINDOW_WORDS, GRAM_WORDS, within=False)
+    spans = by_shard(places, contents, 4, _repeats)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -11,13 +11,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from rivulet.llm.anchors import repeated_runs
 from rivulet.llm.benchmark_overlap import find_overlaps
 from rivulet.llm.components import connected_components
 from rivulet.llm.line_frequency import apply_rules
 from rivulet.llm.near_duplicates import group_near_duplicates
 from rivulet.llm.personal_data import find_personal_data, redacted
 from rivulet.llm.quality_ranking import learn_quality, score_quality
-from rivulet.llm.repeated_bytes import remove_repeated_bytes
+from rivulet.llm.repeated_bytes import remove_repeated_bytes, text_bytes
 from rivulet.llm.repeated_passages import remove_repeated_passages
 from rivulet.llm.subword_sampling import decode_documents, encode_documents
 from rivulet.llm.subwords import PieceModel
@@ -143,6 +144,15 @@ def test_repeated_bytes_equal_brute_force(spark):
     assert {r.doc_id: (r.n_removed, r.n_spans, bytes(r.kept)) for r in found} == expected
 
 
+def test_copies_are_searched_once(spark):
+    text = " ".join(f"w{i}" for i in range(200))
+    source = rows(spark, [text] * 50).select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    places, contents = repeated_runs(source, text_bytes, 400, 64, within=True)
+    found = contents.collect()
+    assert len({r.content for r in found}) == len(found) == places.count() / 50
+    assert all((r.n, r.first_id) == (50, 0) for r in found)
+
+
 def test_formats_and_contexts_of_personal_data(spark):
     texts = [*ODD, "a@b.c_d@e.fg 1.2.3.4 256.1.1.1", "4111 1111 1111 1111 or +1 (202) 555-0100", "9" * 3_000]
     found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.base] for r in find_personal_data(rows(spark, texts)).collect()}
