@@ -26,13 +26,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leaves the document with the smallest id of each near-duplicate group.
-    Rows that repeat an id are one document, of which the first text stays;
-    rows without an id all stay."""
-    groups = group_near_duplicates(docs)
-    firsts = groups.where("doc_id = component_id").select("doc_id").distinct()
-    known = docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return known.select(docs.columns).unionByName(docs.where("doc_id is null"))
+    """Leaves one document of each near-duplicate group: the one with the
+    smallest id, or any if none has an id.  Rows are told apart by id and text,
+    so different texts under one id, or without one, are different documents."""
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    keyed = docs.withColumn("_key", key)
+    groups = group_near_duplicates(keyed, doc_id="_key")
+    firsts = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_key")).distinct()
+    return keyed.join(firsts, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_each_group
 from rivulet.llm.anchors import repeated_runs
 from rivulet.llm.benchmark_overlap import find_overlaps
 from rivulet.llm.components import connected_components
@@ -109,6 +110,13 @@ def test_near_duplicates_equal_brute_force(spark):
     assert found == {i: (len(sets[i]), parent[i]) for i in range(len(texts))}
 
 
+def test_one_of_each_group_stays_whatever_the_ids(spark):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(30)) for x in "abcd")
+    texts = [(1, a), (1, b), (2, a), (None, b), (None, c), (None, c), (None, d), (3, d), (3, d)]
+    kept = keep_one_of_each_group(spark, spark.createDataFrame(texts, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, kept), key=lambda r: r[1]) == [(1, a), (1, b), (None, c), (3, d)]
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     assert {tuple(r) for r in connected_components(edges).collect()} == {(i, 0) for i in range(1, 41)} | {(101, 100)}
