@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -137,21 +138,22 @@ def by_shard(
 
 
 def _shards(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
+    """Cuts sorted rows where an anchor ends, once the contents since the last
+    cut take ``limit`` bytes."""
     waiting: list[pa.RecordBatch] = []
-    size = 0
+    size, last = 0, None
     for batch in batches:
         if not batch.num_rows:
             continue
         anchors = batch.column(0).to_numpy()
-        if waiting and size >= limit:
-            # the shard ends where its last anchor ends
-            last = waiting[-1].column(0)[-1].as_py()
-            more = int(np.searchsorted(anchors != last, True)) if anchors[0] == last else 0
-            if more < len(anchors):
-                yield _shard([*waiting, batch.slice(0, more)])
-                waiting, size, batch = [], 0, batch.slice(more)
-        waiting.append(batch)
-        size += batch.column(4).nbytes
+        upto = np.append(0, np.cumsum(pc.binary_length(batch.column(4)).to_numpy().astype(np.int64)))
+        begin = 0
+        for at in np.flatnonzero(np.append(anchors[0] != last, anchors[1:] != anchors[:-1])).tolist():
+            if size + upto[at] - upto[begin] >= limit:
+                yield _shard([*waiting, batch.slice(begin, at - begin)])
+                waiting, size, begin = [], 0, at
+        waiting.append(batch.slice(begin))
+        size, last = size + upto[-1] - upto[begin], anchors[-1]
     if waiting:
         yield _shard(waiting)
 
