@@ -25,8 +25,8 @@ GRAM_WORDS = 8
 
 
 def word_numbers(text: str) -> np.ndarray:
-    """A 32-bit number for each word between ASCII white space."""
-    return WORD_HASHES.of(text.encode().split()).astype(np.uint32)
+    """A 64-bit number for each word between ASCII white space."""
+    return WORD_HASHES.of(text.encode().split())
 
 
 def first_documents(index: FMIndex, symbols: np.ndarray, starts: np.ndarray, sizes: np.ndarray, owners: np.ndarray, window: int) -> np.ndarray:
@@ -58,7 +58,7 @@ def first_documents(index: FMIndex, symbols: np.ndarray, starts: np.ndarray, siz
 def _repeats(shard: pa.Table) -> Iterator[tuple[int, int, int, bool]]:
     """Words of each content that a smaller document has in the same fifty
     words; later documents with the same content repeat all of it."""
-    flat, starts, sizes = joined_contents(shard, np.uint32)
+    flat, starts, sizes = joined_contents(shard, np.uint64)
     owner = shard.column("first_id").to_numpy()
     _, symbols = np.unique(flat, return_inverse=True)
     parted = np.zeros(len(flat) + len(starts), np.int64)  # a separator after each content
@@ -90,7 +90,7 @@ def remove_repeated_passages(df: DataFrame, doc_id: str = "doc_id", text: str =
     ship_package(df.sparkSession)
     source = df.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
     places, contents = repeated_runs(source.where("doc_id is not null"), word_numbers, WINDOW_WORDS, GRAM_WORDS, within=False)
-    spans = by_shard(places, contents, 4, _repeats)
+    spans = by_shard(places, contents, 8, _repeats)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -137,6 +137,12 @@ def test_repeated_passages_equal_brute_force(spark):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in found} == expected
 
 
+def test_words_that_share_32_bits_of_their_hash_are_told_apart(spark):
+    shared = [f"w{i}" for i in range(49)]
+    found = remove_repeated_passages(rows(spark, [" ".join([*shared, word]) for word in ("n91119", "n112395")])).collect()
+    assert [r.n_removed for r in found] == [0, 0]
+
+
 def test_repeated_bytes_equal_brute_force(spark):
     texts = [*varied_texts(5, 30), "z" * 401, "ab" * 250 + "c" + "ab" * 250]
     data = [(t or "").encode() for t in texts]
