@@ -1,73 +1,39 @@
 """The flagship stream: browse events enriched with the product version
-valid at their event time, landed in Parquet with a resumable checkpoint.
-Records whose time or key is unusable are written to a separate folder."""
+valid at their event time, landed in Parquet with a resumable checkpoint."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rivulet.functions.times import local_text_ms
 from rivulet.plans.enrichment import BROWSE_COLUMNS
-from rivulet.streaming.runner import run_available, stream_folder
-from rivulet.streaming.temporal import stream_asof_join
+from rivulet.session import scratch_path
+from rivulet.streaming.runner import stream_table
+from rivulet.streaming.temporal import StreamingAsofJoin
 
-DEFAULT_DELAY = "6 hours"
+SIX_HOURS_MS = 6 * 3_600_000
 
 
-def decoded_browse(stream: DataFrame) -> DataFrame:
-    return stream.withColumn("event_ms", local_text_ms("event_time"))
-
-
-def decoded_versions(stream: DataFrame) -> DataFrame:
-    return stream.withColumn("version_ms", local_text_ms("updated_at"))
-
-
-def enriched_browse_stream(browse: DataFrame, versions: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Streaming temporal join of decoded browse events and product versions
-    (copies removed within the watermark)."""
-    b = decoded_browse(browse).where(F.col("event_ms").isNotNull() & F.col("product_id").isNotNull())
-    b = (
-        b.withColumn("__et", F.timestamp_millis("event_ms")).withWatermark("__et", delay)
-        .dropDuplicatesWithinWatermark(["msg_id"])
-        .select("msg_id", "user_id", "product_id", "event_type", "product_price", "event_ms", "__et")
+def run_browse_enrichment(browse: DataFrame, versions: DataFrame, out: str, delay_ms: int = SIX_HOURS_MS) -> StreamingAsofJoin:
+    """Run (or resume) the enrichment of two topic streams until the available
+    input is consumed.  Matches go to ``out/matched``; records with a bad time
+    or without a product id go to ``out/rejected``."""
+    join = StreamingAsofJoin(
+        out, delay_ms, key="product_id", fact_time="event_ms",
+        fact_columns=["msg_id", "user_id", "product_id", "event_type", "product_price", "event_ms"],
+        version_time="version_ms", version_order="msg_id", payload=["product_name", "product_category", "version_ms"],
     )
-    v = decoded_versions(versions).where(F.col("version_ms").isNotNull() & F.col("product_id").isNotNull())
-    v = (
-        v.withColumn("__vt", F.timestamp_millis("version_ms")).withWatermark("__vt", delay)
-        .dropDuplicatesWithinWatermark(["msg_id"])
-        .select("product_id", "product_name", "product_category", "version_ms", F.col("msg_id").alias("version_msg_id"), "__vt")
-    )
-    joined = stream_asof_join(
-        b, v, key="product_id", fact_ms="event_ms", fact_ts="__et", version_ms="version_ms", version_ts="__vt",
-        version_order="version_msg_id", payload=["product_name", "product_category", "version_ms"],
-        fact_cols=["msg_id", "user_id", "product_id", "event_type", "product_price", "event_ms"],
-    )
-    return joined.select(*BROWSE_COLUMNS)
-
-
-def rejected_records(browse: DataFrame, versions: DataFrame) -> DataFrame:
-    """Records with an invalid or null time or a null product id."""
-    b = decoded_browse(browse).where(F.col("event_ms").isNull() | F.col("product_id").isNull())
-    v = decoded_versions(versions).where(F.col("version_ms").isNull() | F.col("product_id").isNull())
-    return b.select(F.lit("browse").alias("source"), "msg_id", F.to_json(F.struct("*")).alias("record")).unionByName(
-        v.select(F.lit("product").alias("source"), "msg_id", F.to_json(F.struct("*")).alias("record"))
+    join.run(
+        browse.withColumn("event_ms", local_text_ms("event_time")),
+        versions.withColumn("version_ms", local_text_ms("updated_at")),
     )
+    return join
 
 
-def run_browse_enrichment(spark: SparkSession, browse_dir: str, versions_dir: str, out: str,
-                          delay: str = DEFAULT_DELAY, max_files_per_trigger: int | None = None) -> None:
-    """Run (or resume) the flagship stream over two folders of topic
-    exports until the available input is consumed.  Matches go to
-    ``out/matched``, rejects to ``out/rejected``; ``out/_checkpoints`` holds
-    the progress that makes a rerun continue without loss or repetition."""
-    browse_schema = spark.read.parquet(browse_dir).schema
-    versions_schema = spark.read.parquet(versions_dir).schema
-    browse = stream_folder(spark, browse_dir, browse_schema, max_files_per_trigger)
-    versions = stream_folder(spark, versions_dir, versions_schema, max_files_per_trigger)
-    run_available(enriched_browse_stream(browse, versions, delay), checkpoint=f"{out}/_checkpoints/matched",
-                  sink_format="parquet", path=f"{out}/matched")
-    browse = stream_folder(spark, browse_dir, browse_schema, max_files_per_trigger)
-    versions = stream_folder(spark, versions_dir, versions_schema, max_files_per_trigger)
-    run_available(rejected_records(browse, versions), checkpoint=f"{out}/_checkpoints/rejected",
-                  sink_format="parquet", path=f"{out}/rejected")
+def browse_product_temporal_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every browse event with the product version valid at its time, by the
+    stream.  The tables are finite, so events that still wait are released."""
+    out = scratch_path(spark, "browse-products")
+    streams = [stream_table(spark, tables_dir, name) for name in ("browse_events", "product_versions")]
+    run_browse_enrichment(*streams, out).end(spark)
+    return spark.read.parquet(f"{out}/matched").select(*BROWSE_COLUMNS)

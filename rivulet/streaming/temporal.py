@@ -1,159 +1,123 @@
 """Streaming temporal join: facts meet the dimension version valid at their
 event time, released once the watermark passes them.
 
-Both inputs are watermarked on their event time before the union, so the
-operator's watermark is the lower of the two: a fact is final only when no
-version at or before its time can still arrive.  Per key the state holds the
-pending facts and the versions that can still matter -- the newest version at
-or before the watermark and every later one -- so state stays bounded by the
-disorder window, not by history.
-
-The keyed operator is ``applyInPandasWithState`` with event-time timeouts:
-each key's new rows of a micro-batch arrive as one pandas frame, matching is
-a vectorized ``searchsorted`` over the key's sorted versions, and a timer at
-the earliest pending fact wakes the key when the watermark passes it.
+Both inputs run through one query.  Its watermark is the lower of the two
+inputs' latest event times, less the allowed disorder: a fact is final only when
+no version at or before its time can still arrive.  What must wait lies in
+Parquet files, written anew with each micro-batch: the facts ahead of the
+watermark, the newest version of each key behind it, and all later versions.
+Each batch joins what it releases with the batch operator, so a popular key is
+spread over tasks as there, and no key's history has to fit in memory.
 """
 
 from __future__ import annotations
 
-import pickle
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import BinaryType, StructField, StructType
-
-from rivulet.session import ship_package
-
-STATE_SCHEMA = StructType(
-    [StructField("versions", BinaryType(), True), StructField("pending", BinaryType(), True)]
-)
-
-
-def _concat(parts: list[dict], cols: Sequence[str]) -> dict:
-    parts = [p for p in parts if p is not None and len(p["__ms"])]
-    if not parts:
-        return {c: np.empty(0, dtype="int64" if c.startswith("__") else object) for c in cols}
-    return {c: np.concatenate([p[c] for p in parts]) for c in cols}
-
-
-def _column(pdf: pd.DataFrame, name: str, mask):
-    """One column's values for the masked rows; bookkeeping columns
-    (``__ms``, ``__o``) as int64."""
-    values = pdf[name].to_numpy()[mask]
-    return values.astype("int64") if name.startswith("__") else values
-
-
-def _take(arrays: dict, idx) -> dict:
-    return {c: a[idx] for c, a in arrays.items()}
-
-
-def asof_processor(fact_cols: Sequence[str], payload_cols: Sequence[str]):
-    """The per-key function for ``applyInPandasWithState``.
-
-    Rows carry ``__side`` (1 version, 2 fact), ``__ms`` (event time) and
-    ``__o`` (version tiebreak) next to the fact and payload columns.  State
-    and matching use plain numpy arrays: per call the work is a concatenate,
-    a sort of the key's versions and one ``searchsorted``."""
-    fact_cols = list(fact_cols)
-    payload_cols = list(payload_cols)
-    v_cols = ["__ms", "__o", *payload_cols]
-    f_cols = ["__ms", *fact_cols]
-
-    def process(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            versions = pickle.loads(state.get[0])
-            pending = pickle.loads(state.get[1])
-        else:
-            versions = pending = None
-        parts_v, parts_f = [versions], [pending]
-        if not state.hasTimedOut:
-            for pdf in pdfs:
-                if not len(pdf):
-                    continue
-                side = pdf["__side"].to_numpy()
-                is_v, is_f = side == 1, side == 2
-                parts_v.append({c: _column(pdf, c, is_v) for c in v_cols})
-                parts_f.append({c: _column(pdf, c, is_f) for c in f_cols})
-        versions = _concat(parts_v, v_cols)
-        pending = _concat(parts_f, f_cols)
-        order = np.lexsort((versions["__o"], versions["__ms"]))
-        versions = _take(versions, order)
-
-        wm = state.getCurrentWatermarkMs()
-        due = pending["__ms"] <= wm
-        ready = _take(pending, due)
-        pending = _take(pending, ~due)
-        v_ms = versions["__ms"]
-        out = None
-        if len(ready["__ms"]) and len(v_ms):
-            idx = np.searchsorted(v_ms, ready["__ms"], side="right") - 1
-            hit = idx >= 0
-            if hit.any():
-                cols = {c: ready[c][hit] for c in fact_cols}
-                cols.update({c: versions[c][idx[hit]] for c in payload_cols})
-                out = pd.DataFrame(cols, columns=fact_cols + payload_cols)
-        # keep the newest version at or before the watermark and all later ones
-        base = int(np.searchsorted(v_ms, wm, side="right")) - 1
-        if base > 0:
-            versions = {c: a[base:] for c, a in versions.items()}
-        state.update((pickle.dumps(versions), pickle.dumps(pending)))
-        if len(pending["__ms"]):
-            state.setTimeoutTimestamp(max(int(pending["__ms"].min()), wm + 1))
-        if out is not None:
-            yield out
-
-    return process
-
-
-def stream_asof_join(
-    facts: DataFrame,
-    versions: DataFrame,
-    *,
-    key: str,
-    fact_ms: str,
-    fact_ts: str,
-    version_ms: str,
-    version_ts: str,
-    version_order: str,
-    payload: Sequence[str],
-    fact_cols: Sequence[str],
-) -> DataFrame:
-    """Streaming inner as-of join of two streams (see module docs).
-
-    ``fact_ms``/``version_ms`` are epoch milliseconds; ``fact_ts`` and
-    ``version_ts`` are the matching timestamp columns on which the caller has
-    declared each input's watermark.  The output has ``fact_cols`` then
-    ``payload``; each fact is emitted once, when the watermark passes its
-    time, and a later version never revises it.
+
+from rivulet.operators.asof import asof_join
+from rivulet.sinks.files import batch_ids, latest_batch, remove_batch, write_batch_once
+from rivulet.streaming.runner import run_available
+
+PROGRESS = "fact_ms long, version_ms long, watermark long"
+#: Names the batch that holds what still waited when the input ended.
+AFTER_END = -1
+
+
+class StreamingAsofJoin:
+    """Inner as-of join of two streams, with its progress and results in ``out``.
+
+    ``fact_time`` and ``version_time`` are epoch milliseconds; at equal times the
+    greatest ``version_order`` wins.  ``delay_ms`` is the largest disorder that is
+    waited for.  A fact is written once, and a later version never revises it.
+    Redelivered copies must equal the first record in all columns.
+
+    ``out/matched`` has ``fact_columns`` and ``payload``.  ``out/rejected`` has,
+    as JSON, records without a key or time, and facts that arrive behind the
+    watermark; a copy of a fact that was already released is among the latter.
     """
-    ship_package(facts.sparkSession)
-    fact_cols = list(fact_cols)
-    payload = list(payload)
-    fact_fields = [facts.schema[c] for c in fact_cols]
-    payload_fields = [versions.schema[c] for c in payload]
-    f = facts.select(
-        F.col(key).alias("__k"), F.lit(2).alias("__side"), F.col(fact_ms).cast("long").alias("__ms"),
-        F.lit(None).cast("long").alias("__o"),
-        *[F.col(c) for c in fact_cols],
-        *[F.lit(None).cast(fl.dataType).alias(fl.name) for fl in payload_fields],
-        F.col(fact_ts).alias("__t"),
-    )
-    v = versions.select(
-        F.col(key).alias("__k"), F.lit(1).alias("__side"), F.col(version_ms).cast("long").alias("__ms"),
-        F.col(version_order).cast("long").alias("__o"),
-        *[F.lit(None).cast(fl.dataType).alias(fl.name) for fl in fact_fields],
-        *[F.col(c) for c in payload],
-        F.col(version_ts).alias("__t"),
-    )
-    out_schema = StructType(fact_fields + payload_fields)
-    return (
-        f.unionByName(v)
-        .groupBy("__k")
-        .applyInPandasWithState(
-            asof_processor(fact_cols, payload), out_schema, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+
+    def __init__(
+        self, out: str, delay_ms: int, *, key: str, fact_time: str, fact_columns: Sequence[str],
+        version_time: str, version_order: str, payload: Sequence[str],
+    ):
+        self.out, self.delay_ms, self.fact_columns = out, delay_ms, list(fact_columns)
+        self.key, self.fact_time, self.version_time, self.version_order = key, fact_time, version_time, version_order
+        self.payload = list(payload)
+
+    def run(self, facts: DataFrame, versions: DataFrame) -> None:
+        """Reads all that is available.  Another run with the same ``out``
+        continues where this one ended, also if it was cut off."""
+        of_versions = list(dict.fromkeys([self.version_order, *self.payload]))
+        sides = []
+        for is_fact, df, time, columns in ((True, facts, self.fact_time, self.fact_columns), (False, versions, self.version_time, of_versions)):
+            unusable = F.col(self.key).isNull() | F.col(time).isNull()
+            sides.append(
+                df.select(
+                    F.lit(is_fact).alias("is_fact"), F.col(self.key).alias("key"), F.col(time).alias("ms"),
+                    F.struct(*columns).alias("fact" if is_fact else "version"), F.when(unusable, F.to_json(F.struct("*"))).alias("record"),
+                )
+            )
+        earlier: list[int] = []  # batches of this run whose state may be out of use
+
+        def step(batch: DataFrame, batch_id: int) -> None:
+            if self._step(batch, batch_id):
+                earlier.append(batch_id)
+            if len(earlier) > 2:
+                remove_batch(batch.sparkSession, f"{self.out}/state", earlier.pop(0))
+
+        rows = sides[0].unionByName(sides[1], allowMissingColumns=True)
+        run_available(rows, checkpoint=f"{self.out}/_checkpoint", foreach_batch=step)
+
+    def _step(self, batch: DataFrame, batch_id: int) -> bool:
+        """Whether the state of this batch was written now, not by an earlier run."""
+        spark = batch.sparkSession
+        if AFTER_END in batch_ids(spark, f"{self.out}/matched"):
+            raise RuntimeError(f"more input after the end of the input was declared: {self.out}")
+        progress = latest_batch(spark, f"{self.out}/progress", batch_id, PROGRESS).first()
+        before = progress.watermark if progress else None
+        latest = [F.max(F.when(F.col("is_fact") == side, F.col("ms"))) for side in (True, False)]
+        seen = [max((x for x in both if x is not None), default=None) for both in zip(batch.agg(*latest).first(), progress or (None, None))]
+        watermark = None if None in seen else min(seen) - self.delay_ms
+
+        late = F.col("is_fact") & F.coalesce(F.col("ms") <= F.lit(before), F.lit(False))
+        rejected = batch.where(F.col("record").isNotNull() | late).select(
+            F.when(F.col("is_fact"), "fact").otherwise("version").alias("source"),
+            F.when(F.col("record").isNull(), "late").otherwise("unusable").alias("reason"),
+            F.coalesce("record", F.to_json("fact")).alias("record"),
+        )
+        write_batch_once(rejected, f"{self.out}/rejected", batch_id)
+        fresh = batch.where(F.col("record").isNull() & ~late).drop("record")
+        rows = latest_batch(spark, f"{self.out}/state", batch_id, fresh.schema).unionByName(fresh).distinct().persist()
+        try:
+            behind = F.coalesce(F.col("ms") <= F.lit(watermark), F.lit(False))
+            newest = (
+                rows.where(~F.col("is_fact") & behind)
+                .groupBy("key")
+                .agg(F.max_by(F.struct(*rows.columns), F.struct("ms", F.col(f"version.{self.version_order}"))).alias("row"))
+            )
+            written = write_batch_once(rows.where(~behind).unionByName(newest.select("row.*")), f"{self.out}/state", batch_id)
+            write_batch_once(self._joined(rows.where(~F.col("is_fact") | behind)), f"{self.out}/matched", batch_id)
+        finally:
+            rows.unpersist()
+        write_batch_once(spark.createDataFrame([(*seen, watermark)], PROGRESS), f"{self.out}/progress", batch_id)
+        return written
+
+    def _joined(self, rows: DataFrame) -> DataFrame:
+        payload = [F.col(f"version.{c}").alias(f"version_{i}") for i, c in enumerate(self.payload)]
+        versions = rows.where(~F.col("is_fact")).select(
+            F.col("key").alias(self.key), F.col("ms").alias("version_at"), F.col(f"version.{self.version_order}").alias("version_rank"), *payload
         )
-    )
+        joined = asof_join(
+            rows.where("is_fact").select("fact.*"), versions, key=self.key, fact_time=self.fact_time,
+            version_time="version_at", version_order="version_rank", payload=[f"version_{i}" for i in range(len(self.payload))],
+        )
+        return joined.withColumnsRenamed({f"version_{i}": c for i, c in enumerate(self.payload)})
+
+    def end(self, spark: SparkSession) -> None:
+        """Declares that no more input will come: releases all that still waits."""
+        last = max(batch_ids(spark, f"{self.out}/state"), default=None)
+        if last is not None:
+            write_batch_once(self._joined(spark.read.parquet(f"{self.out}/state/batch={last}")), f"{self.out}/matched", AFTER_END)

@@ -1,85 +1,93 @@
-"""Streaming jobs equal their batch forms, across micro-batches and restarts."""
+"""The streaming temporal join equals its batch form, across micro-batches and
+restarts."""
+
+from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
 
 from rivulet.plans import enrichment
 from rivulet.session import scratch_path
+from rivulet.sinks.files import batch_ids
 from rivulet.streaming.browse import run_browse_enrichment
+from rivulet.streaming.runner import stream_folder
+from rivulet.streaming.temporal import StreamingAsofJoin
 
-END = "2200-01-01 00:00:00"  # a made-up far-future record that closes the input
 
+def _write_parts(spark, tables, root, parts, of=4):
+    """Writes some of ``of`` parts of both topics, in the order of arrival."""
+    for name in ("browse_events", "product_versions"):
+        df = spark.read.parquet(f"{tables}/{name}.parquet")
+        highest = df.agg(F.max("msg_id")).first()[0]
+        for i in parts:
+            part = df.where((F.col("msg_id") * of / (highest + 1)).cast("int") == i)
+            part.coalesce(1).write.parquet(f"{root}/in/{name}/part{i}")
 
-def _stage(spark, tables, parts):
-    """Split both topics into ``parts`` files in arrival order; the last file
-    of each also holds an end-of-input record."""
-    root = scratch_path(spark, "stream-test")
-    browse = spark.read.parquet(f"{tables}/browse_events.parquet")
-    versions = spark.read.parquet(f"{tables}/product_versions.parquet")
-    out = {}
-    for name, df, tcol in (("browse", browse, "event_time"), ("versions", versions, "updated_at")):
-        n = df.count()
-        files = []
-        for i in range(parts):
-            lo, hi = i * n // parts, (i + 1) * n // parts
-            last = i == parts - 1
-            part = df.where((F.col("msg_id") >= lo) & ((F.col("msg_id") < hi) | F.lit(last)))
-            if i == parts - 1:
-                end = df.limit(1).withColumn("msg_id", F.lit(-1).cast("long")).withColumn("product_id", F.lit("__end__")).withColumn(tcol, F.lit(END))
-                part = part.unionByName(end)
-            files.append(part)
-        out[name] = files
-    return root, out
-
-
-def _write_parts(root, staged, upto):
-    for name, parts in staged.items():
-        for i, part in enumerate(parts[:upto]):
-            part.coalesce(1).write.mode("overwrite").parquet(f"{root}/in/{name}/part{i}")
-
-
-def _result(spark, root):
-    return spark.read.parquet(f"{root}/out/matched").where(F.col("product_id") != "__end__")
+
+def _run(spark, tables, root):
+    streams = []
+    for name in ("browse_events", "product_versions"):
+        schema = spark.read.parquet(f"{tables}/{name}.parquet").schema
+        streams.append(stream_folder(spark, f"{root}/in/{name}/*", schema, max_files_per_trigger=1))
+    return run_browse_enrichment(*streams, f"{root}/out")
 
 
 def _same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-@pytest.fixture(scope="module")
-def expected(spark, tables001):
-    return enrichment.browse_product_temporal_join(spark, tables001).cache()
+def test_stream_over_many_batches_and_a_restart_equals_batch(spark, tables001):
+    root = scratch_path(spark, "stream-test")
+    expected = enrichment.browse_product_temporal_join(spark, tables001).cache()
+    _write_parts(spark, tables001, root, [0, 1])
+    _run(spark, tables001, root)
+    matched = lambda: spark.read.parquet(f"{root}/out/matched")
+    assert 0 < matched().count() < expected.count()
+    _write_parts(spark, tables001, root, [2, 3])
+    _run(spark, tables001, root).end(spark)
+    assert matched().where("batch >= 0").select("batch").distinct().count() > 2  # several batches released events
+    assert _same(matched().select(expected.columns), expected)
+    assert len(batch_ids(spark, f"{root}/out/state")) <= 4  # two for each run
+
+    rejected = spark.read.parquet(f"{root}/out/rejected")
+    browse = spark.read.parquet(f"{tables001}/browse_events.parquet")
+    shape = F.coalesce(F.col("event_time").rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"), F.lit(False))
+    bad = browse.where(F.col("product_id").isNull() | ~shape)
+    assert rejected.where("source = 'fact' and reason = 'unusable'").count() >= bad.count() > 0
+
+
+@pytest.fixture
+def join(spark):
+    """A join of made-up rows: call it with the rows of the next batch."""
+    root = scratch_path(spark, "stream-test")
+    schemas = {"facts": "id long, k string, at long", "versions": "k string, since long, nr long, price long"}
+    made = StreamingAsofJoin(
+        f"{root}/out", 10, key="k", fact_time="at", fact_columns=["id", "k", "at"], version_time="since", version_order="nr", payload=["price"]
+    )
 
+    def run(number, facts, versions):
+        for name, rows in (("facts", facts), ("versions", versions)):
+            spark.createDataFrame(rows, schemas[name]).coalesce(1).write.parquet(f"{root}/{name}/{number}")
+        made.run(*(stream_folder(spark, f"{root}/{name}/*", spark.read.parquet(f"{root}/{name}/*").schema) for name in schemas))
+        return made
 
-def test_stream_equals_batch_over_many_micro_batches(spark, tables001, expected):
-    root, staged = _stage(spark, tables001, 3)
-    _write_parts(root, staged, 3)
-    run_browse_enrichment(spark, f"{root}/in/browse/*", f"{root}/in/versions/*", f"{root}/out", max_files_per_trigger=1)
-    got = _result(spark, root)
-    assert got.count() == expected.count()
-    assert _same(got, expected)
-    assert got.groupBy("msg_id").count().where("count > 1").count() == 0
+    run.matched = lambda: sorted((r.id, r.price) for r in spark.read.parquet(f"{root}/out/matched").collect())
+    run.reasons = lambda: sorted(r.reason for r in spark.read.parquet(f"{root}/out/rejected").collect())
+    return run
 
 
-def test_stream_resumes_without_loss_or_repeats(spark, tables001, expected):
-    root, staged = _stage(spark, tables001, 3)
-    _write_parts(root, staged, 2)
-    run_browse_enrichment(spark, f"{root}/in/browse/*", f"{root}/in/versions/*", f"{root}/out", max_files_per_trigger=1)
-    first = _result(spark, root).count()
-    assert 0 < first < expected.count()
-    _write_parts(root, staged, 3)
-    run_browse_enrichment(spark, f"{root}/in/browse/*", f"{root}/in/versions/*", f"{root}/out", max_files_per_trigger=1)
-    assert _same(_result(spark, root), expected)
+LARGE = 2**60 + 1
 
 
-def test_rejected_records_are_kept_apart(spark, tables001):
-    root, staged = _stage(spark, tables001, 1)
-    _write_parts(root, staged, 1)
-    run_browse_enrichment(spark, f"{root}/in/browse/*", f"{root}/in/versions/*", f"{root}/out")
-    rejected = spark.read.parquet(f"{root}/out/rejected")
-    b = spark.read.parquet(f"{tables001}/browse_events.parquet")
-    bad = b.where(
-        F.col("product_id").isNull()
-        | ~F.coalesce(F.col("event_time").rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"), F.lit(False))
-    )
-    assert rejected.where(F.col("source") == "browse").count() >= bad.count() > 0
+def test_facts_wait_for_versions_and_keep_large_ids(spark, join):
+    join(0, [(LARGE, "a", 5), (LARGE + 1, "a", 100), (3, None, 5), (4, "b", 50)], [("a", 0, LARGE, LARGE + 2), ("a", 60, 1, 7)])
+    assert join.matched() == [(LARGE, LARGE + 2)]  # the watermark stands at 50
+    assert join.reasons() == ["unusable"]
+    # a version that arrives in time, a copy, and a fact behind the watermark
+    join(1, [(LARGE, "a", 5), (5, "a", 300), (6, "a", 40)], [("a", 100, 2, 8), ("a", 100, 1, 9), ("c", 310, 3, 1)])
+    assert join.matched() == [(LARGE, LARGE + 2), (LARGE + 1, 8)]
+    assert join.reasons() == ["late", "late", "unusable"]
+    join(2, [], []).end(spark)
+    assert join.matched() == [(5, 8), (LARGE, LARGE + 2), (LARGE + 1, 8)]
+    with pytest.raises(Exception, match="after the end of the input"):
+        join(3, [(9, "a", 900)], [])
