@@ -39,6 +39,14 @@ def rate_updates(spark: SparkSession, tables_dir: str, where: Column | None = No
     return _decoded(spark, tables_dir, "rate_updates", "rowtime", "rate_ms", ["msg_id"], where, copies)
 
 
+def valid_rates(spark: SparkSession, tables_dir: str, *more: str) -> DataFrame:
+    """Rate versions with a valid time and a currency: ``currency``, ``rate``,
+    ``rate_ms``, ``rate_msg_id`` and the columns ``more``."""
+    valid = F.col("rate_ms").isNotNull() & F.col("currency").isNotNull()
+    rates = rate_updates(spark, tables_dir, where=valid)
+    return rates.select("currency", "rate", "rate_ms", F.col("msg_id").alias("rate_msg_id"), *more)
+
+
 def orders(spark: SparkSession, tables_dir: str, where: Column | None = None, copies: bool = False) -> DataFrame:
     """order_stream plus ``order_ms``, one row per order_id."""
     return _decoded(spark, tables_dir, "order_stream", "rowtime", "order_ms", ["order_id"], where, copies)

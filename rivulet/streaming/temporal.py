@@ -113,7 +113,7 @@ class StreamingAsofJoin:
         joined = asof_join(
             rows.where("is_fact").select("fact.*"), versions, key=self.key, fact_time=self.fact_time,
             version_time="version_at", version_order="version_rank", payload=[f"version_{i}" for i in range(len(self.payload))],
-        )
+        )
         return joined.withColumnsRenamed({f"version_{i}": c for i, c in enumerate(self.payload)})
 
     def end(self, spark: SparkSession) -> None:
