@@ -9,7 +9,9 @@ from rivulet.functions.records import encode_csv_line, encode_json
 from rivulet.functions.sqltext import duck_local_ms
 from rivulet.functions.times import epoch_seconds_ms, local_text_timestamp
 from rivulet.plans import inputs
+from rivulet.session import scratch_path
 from rivulet.sinks.search_index import doc_id
+from rivulet.sinks.topics import Topic, event_time_header, topic_rows
 from rivulet.sources.tables import read_table
 
 
@@ -20,9 +22,16 @@ def order_messages(orders: DataFrame) -> DataFrame:
     )
 
 
+def file_topic(spark: SparkSession, name: str) -> Topic:
+    """A topic of this run alone, kept in files."""
+    return Topic(name, "parquet", scratch_path(spark, "topics"))
+
+
 def orders_to_topic_json(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The JSON values published for each order (see ``sinks.topics``)."""
-    return order_messages(inputs.orders(spark, tables_dir))
+    """Publishes each order as a JSON message; returns the topic's values."""
+    topic = file_topic(spark, "orders")
+    topic.write(order_messages(inputs.orders(spark, tables_dir)))
+    return topic.read(spark).select("value")
 
 
 def browse_messages(browse: DataFrame) -> DataFrame:
@@ -39,13 +48,21 @@ def browse_messages(browse: DataFrame) -> DataFrame:
 
 
 def browse_to_topic_with_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return browse_messages(inputs.browse_events(spark, tables_dir))
+    """Publishes each browse event under its id, with its event time in the
+    headers; returns the topic's messages with that time."""
+    topic = file_topic(spark, "browse")
+    messages = browse_messages(inputs.browse_events(spark, tables_dir))
+    topic.write(messages.select(*topic_rows(F.col("value"), F.col("msg_id"), F.col("record_ts"))))
+    read = topic.read(spark, "value string, key string, headers array<struct<key: string, value: binary>>")
+    return read.select(F.col("key").cast("long").alias("msg_id"), "value", event_time_header().alias("record_ts"))
 
 
 def visits_to_topic_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One unquoted ``user,url`` text message per visit row."""
-    v = read_table(spark, tables_dir, "page_visits")
-    return v.select(encode_csv_line("user", "url").alias("value"))
+    """Publishes one unquoted ``user,url`` text message per visit row; returns
+    the topic's values."""
+    topic = file_topic(spark, "visits")
+    topic.write(read_table(spark, tables_dir, "page_visits").select(encode_csv_line("user", "url").alias("value")))
+    return topic.read(spark).select("value")
 
 
 VISITS_TO_TOPIC_BATCH_SQL = """
@@ -79,15 +96,3 @@ def order_total_documents(orders: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("orders"), F.sum(F.col("amount").cast("long")).alias("total_amount")
     )
     return g.select(doc_id(["user_id", "currency"]).alias("doc_id"), "user_id", "currency", "orders", "total_amount")
-
-
-def orders_to_search_index_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return order_total_documents(inputs.orders(spark, tables_dir))
-
-
-ORDERS_TO_SEARCH_INDEX_UPSERT_SQL = """
-SELECT user_id || '_' || coalesce(currency, 'n/a') AS doc_id, user_id, currency,
-       count(*) AS orders, CAST(sum(amount) AS BIGINT) AS total_amount
-FROM (SELECT DISTINCT order_id, user_id, currency, amount FROM order_stream)
-GROUP BY user_id, currency
-"""

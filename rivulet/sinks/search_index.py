@@ -12,10 +12,11 @@ import time
 import urllib.request
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.session import ship_package
+from rivulet.sinks.files import write_batch_once
 
 BULK_ACTIONS = 42
 BULK_RETRIES = 3
@@ -34,6 +35,33 @@ def bulk_lines(docs: DataFrame, *, index: str, id_col: str | None = None, op: st
     return docs.select(action.alias("action"), source.alias("source") if op != "delete" else F.lit(None).cast("string").alias("source"))
 
 
+def changed_lines(previous: DataFrame, current: DataFrame, *, index: str, id_col: str) -> DataFrame:
+    """Bulk lines that turn the documents ``previous`` into ``current``: upserts
+    of new and changed ones, deletes of those that are gone."""
+    gone = previous.join(current, id_col, "left_anti").select(id_col)
+    changed = current.subtract(previous.select(current.columns))
+    return bulk_lines(changed, index=index, id_col=id_col).unionByName(bulk_lines(gone, index=index, id_col=id_col, op="delete"))
+
+
+class BulkFiles:
+    """Bulk lines in files, one folder for each micro-batch: for loading them into
+    an index later, and for seeing which documents they leave."""
+
+    def __init__(self, location: str):
+        self.location = location
+
+    def write(self, lines: DataFrame, batch_id: int = 0) -> None:
+        """Adds the lines of a micro-batch; a repeated one adds nothing."""
+        write_batch_once(lines, self.location, batch_id)
+
+    def documents(self, spark: SparkSession, schema: str) -> DataFrame:
+        """The documents after all upserts and deletes, in the order of batches."""
+        lines = spark.read.schema("action string, source string, batch long").parquet(self.location)
+        doc = F.coalesce(*[F.get_json_object("action", f"$.{op}._id") for op in ("index", "delete")])
+        last = lines.groupBy(doc.alias("_id")).agg(F.max_by("source", "batch").alias("source")).where("source IS NOT NULL")
+        return last.select(F.from_json("source", schema).alias("document")).select("document.*")
+
+
 def chunked(lines: Iterable, size: int) -> Iterable[list]:
     buf: list = []
     for x in lines:

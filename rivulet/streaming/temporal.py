@@ -1,123 +1,68 @@
 """Streaming temporal join: facts meet the dimension version valid at their
 event time, released once the watermark passes them.
 
-Both inputs run through one query.  Its watermark is the lower of the two
-inputs' latest event times, less the allowed disorder: a fact is final only when
-no version at or before its time can still arrive.  What must wait lies in
-Parquet files, written anew with each micro-batch: the facts ahead of the
-watermark, the newest version of each key behind it, and all later versions.
-Each batch joins what it releases with the batch operator, so a popular key is
-spread over tasks as there, and no key's history has to fit in memory.
+The watermark is the lower of both inputs': a fact is final only when no version
+at or before its time can still arrive.  Until then it waits in files, along with
+the newest version of each key behind the watermark and all later versions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.operators.asof import asof_join
-from rivulet.sinks.files import batch_ids, latest_batch, remove_batch, write_batch_once
-from rivulet.streaming.runner import run_available
+from rivulet.streaming.waiting import WaitingStream, due
 
-PROGRESS = "fact_ms long, version_ms long, watermark long"
-#: Names the batch that holds what still waited when the input ended.
-AFTER_END = -1
 
-
-class StreamingAsofJoin:
-    """Inner as-of join of two streams, with its progress and results in ``out``.
+class StreamingAsofJoin(WaitingStream):
+    """Inner as-of join of two streams.
 
     ``fact_time`` and ``version_time`` are epoch milliseconds; at equal times the
     greatest ``version_order`` wins.  ``delay_ms`` is the largest disorder that is
-    waited for.  A fact is written once, and a later version never revises it.
-    Redelivered copies must equal the first record in all columns.
-
-    ``out/matched`` has ``fact_columns`` and ``payload``.  ``out/rejected`` has,
-    as JSON, records without a key or time, and facts that arrive behind the
-    watermark; a copy of a fact that was already released is among the latter.
+    waited for.  ``out/data`` gets ``fact_columns`` and ``payload`` of each match
+    once; a later version never revises it.  Records without a key or time are
+    rejected.  Redelivered copies must equal the first record in all columns.
     """
 
     def __init__(
         self, out: str, delay_ms: int, *, key: str, fact_time: str, fact_columns: Sequence[str],
         version_time: str, version_order: str, payload: Sequence[str],
     ):
-        self.out, self.delay_ms, self.fact_columns = out, delay_ms, list(fact_columns)
-        self.key, self.fact_time, self.version_time, self.version_order = key, fact_time, version_time, version_order
-        self.payload = list(payload)
+        super().__init__(out, delay_ms, ["fact", "version"], ["fact"], self._joined, self._needed)
+        self.key, self.order, self.payload = key, version_order, list(payload)
+        self.sides = {"fact": (fact_time, list(fact_columns)), "version": (version_time, list(dict.fromkeys([version_order, *payload])))}
 
-    def run(self, facts: DataFrame, versions: DataFrame) -> None:
-        """Reads all that is available.  Another run with the same ``out``
-        continues where this one ended, also if it was cut off."""
-        of_versions = list(dict.fromkeys([self.version_order, *self.payload]))
+    def join(self, facts: DataFrame, versions: DataFrame) -> None:
+        """Reads all that is available of both streams (see ``run``)."""
         sides = []
-        for is_fact, df, time, columns in ((True, facts, self.fact_time, self.fact_columns), (False, versions, self.version_time, of_versions)):
+        for (name, (time, columns)), df in zip(self.sides.items(), (facts, versions)):
             unusable = F.col(self.key).isNull() | F.col(time).isNull()
             sides.append(
                 df.select(
-                    F.lit(is_fact).alias("is_fact"), F.col(self.key).alias("key"), F.col(time).alias("ms"),
-                    F.struct(*columns).alias("fact" if is_fact else "version"), F.when(unusable, F.to_json(F.struct("*"))).alias("record"),
+                    F.lit(name).alias("input"), F.col(time).alias("ms"), F.col(self.key).alias("key"),
+                    F.struct(*columns).alias(name), F.when(unusable, F.to_json(F.struct("*"))).alias("record"),
                 )
             )
-        earlier: list[int] = []  # batches of this run whose state may be out of use
-
-        def step(batch: DataFrame, batch_id: int) -> None:
-            if self._step(batch, batch_id):
-                earlier.append(batch_id)
-            if len(earlier) > 2:
-                remove_batch(batch.sparkSession, f"{self.out}/state", earlier.pop(0))
-
-        rows = sides[0].unionByName(sides[1], allowMissingColumns=True)
-        run_available(rows, checkpoint=f"{self.out}/_checkpoint", foreach_batch=step)
-
-    def _step(self, batch: DataFrame, batch_id: int) -> bool:
-        """Whether the state of this batch was written now, not by an earlier run."""
-        spark = batch.sparkSession
-        if AFTER_END in batch_ids(spark, f"{self.out}/matched"):
-            raise RuntimeError(f"more input after the end of the input was declared: {self.out}")
-        progress = latest_batch(spark, f"{self.out}/progress", batch_id, PROGRESS).first()
-        before = progress.watermark if progress else None
-        latest = [F.max(F.when(F.col("is_fact") == side, F.col("ms"))) for side in (True, False)]
-        seen = [max((x for x in both if x is not None), default=None) for both in zip(batch.agg(*latest).first(), progress or (None, None))]
-        watermark = None if None in seen else min(seen) - self.delay_ms
-
-        late = F.col("is_fact") & F.coalesce(F.col("ms") <= F.lit(before), F.lit(False))
-        rejected = batch.where(F.col("record").isNotNull() | late).select(
-            F.when(F.col("is_fact"), "fact").otherwise("version").alias("source"),
-            F.when(F.col("record").isNull(), "late").otherwise("unusable").alias("reason"),
-            F.coalesce("record", F.to_json("fact")).alias("record"),
-        )
-        write_batch_once(rejected, f"{self.out}/rejected", batch_id)
-        fresh = batch.where(F.col("record").isNull() & ~late).drop("record")
-        rows = latest_batch(spark, f"{self.out}/state", batch_id, fresh.schema).unionByName(fresh).distinct().persist()
-        try:
-            behind = F.coalesce(F.col("ms") <= F.lit(watermark), F.lit(False))
-            newest = (
-                rows.where(~F.col("is_fact") & behind)
-                .groupBy("key")
-                .agg(F.max_by(F.struct(*rows.columns), F.struct("ms", F.col(f"version.{self.version_order}"))).alias("row"))
-            )
-            written = write_batch_once(rows.where(~behind).unionByName(newest.select("row.*")), f"{self.out}/state", batch_id)
-            write_batch_once(self._joined(rows.where(~F.col("is_fact") | behind)), f"{self.out}/matched", batch_id)
-        finally:
-            rows.unpersist()
-        write_batch_once(spark.createDataFrame([(*seen, watermark)], PROGRESS), f"{self.out}/progress", batch_id)
-        return written
-
-    def _joined(self, rows: DataFrame) -> DataFrame:
-        payload = [F.col(f"version.{c}").alias(f"version_{i}") for i, c in enumerate(self.payload)]
-        versions = rows.where(~F.col("is_fact")).select(
-            F.col("key").alias(self.key), F.col("ms").alias("version_at"), F.col(f"version.{self.version_order}").alias("version_rank"), *payload
+        self.run(sides[0].unionByName(sides[1], allowMissingColumns=True))
+
+    def _needed(self, rows: DataFrame, watermark: int | None) -> DataFrame:
+        ahead = due(F.col("ms"), watermark, None)
+        latest = F.max_by(F.struct(*rows.columns), F.struct("ms", f"version.{self.order}")).alias("row")
+        newest = rows.where(~ahead & (F.col("input") == "version")).groupBy("key").agg(latest)
+        return rows.where(ahead).unionByName(newest.select("row.*"))
+
+    def _joined(self, rows: DataFrame, after: int | None, upto: int | None) -> DataFrame:
+        facts = rows.where((F.col("input") == "fact") & due(F.col("ms"), after, upto)).select("fact.*")
+        named = {f"version_{i}": c for i, c in enumerate(self.payload)}
+        versions = rows.where(F.col("input") == "version").select(
+            F.col("key").alias(self.key), F.col("ms").alias("version_at"), F.col(f"version.{self.order}").alias("version_rank"),
+            *[F.col(f"version.{c}").alias(name) for name, c in named.items()],
         )
         joined = asof_join(
-            rows.where("is_fact").select("fact.*"), versions, key=self.key, fact_time=self.fact_time,
-            version_time="version_at", version_order="version_rank", payload=[f"version_{i}" for i in range(len(self.payload))],
+            facts, versions, key=self.key, fact_time=self.sides["fact"][0], version_time="version_at", version_order="version_rank",
+            payload=list(named),
         )
-        return joined.withColumnsRenamed({f"version_{i}": c for i, c in enumerate(self.payload)})
-
-    def end(self, spark: SparkSession) -> None:
-        """Declares that no more input will come: releases all that still waits."""
-        last = max(batch_ids(spark, f"{self.out}/state"), default=None)
-        if last is not None:
-            write_batch_once(self._joined(spark.read.parquet(f"{self.out}/state/batch={last}")), f"{self.out}/matched", AFTER_END)
+        return joined.withColumnsRenamed(named)

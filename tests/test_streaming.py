@@ -41,19 +41,19 @@ def test_stream_over_many_batches_and_a_restart_equals_batch(spark, tables001):
     expected = enrichment.browse_product_temporal_join(spark, tables001).cache()
     _write_parts(spark, tables001, root, [0, 1])
     _run(spark, tables001, root)
-    matched = lambda: spark.read.parquet(f"{root}/out/matched")
+    matched = lambda: spark.read.parquet(f"{root}/out/data")
     assert 0 < matched().count() < expected.count()
     _write_parts(spark, tables001, root, [2, 3])
     _run(spark, tables001, root).end(spark)
     assert matched().where("batch >= 0").select("batch").distinct().count() > 2  # several batches released events
     assert _same(matched().select(expected.columns), expected)
-    assert len(batch_ids(spark, f"{root}/out/state")) <= 4  # two for each run
+    assert len(batch_ids(spark, f"{root}/out/waiting")) <= 4  # two for each run
 
     rejected = spark.read.parquet(f"{root}/out/rejected")
     browse = spark.read.parquet(f"{tables001}/browse_events.parquet")
     shape = F.coalesce(F.col("event_time").rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"), F.lit(False))
     bad = browse.where(F.col("product_id").isNull() | ~shape)
-    assert rejected.where("source = 'fact' and reason = 'unusable'").count() >= bad.count() > 0
+    assert rejected.where("input = 'fact' and reason = 'unusable'").count() >= bad.count() > 0
 
 
 @pytest.fixture
@@ -68,10 +68,10 @@ def join(spark):
     def run(number, facts, versions):
         for name, rows in (("facts", facts), ("versions", versions)):
             spark.createDataFrame(rows, schemas[name]).coalesce(1).write.parquet(f"{root}/{name}/{number}")
-        made.run(*(stream_folder(spark, f"{root}/{name}/*", spark.read.parquet(f"{root}/{name}/*").schema) for name in schemas))
+        made.join(*(stream_folder(spark, f"{root}/{name}/*", spark.read.parquet(f"{root}/{name}/*").schema) for name in schemas))
         return made
 
-    run.matched = lambda: sorted((r.id, r.price) for r in spark.read.parquet(f"{root}/out/matched").collect())
+    run.matched = lambda: sorted((r.id, r.price) for r in spark.read.parquet(f"{root}/out/data").collect())
     run.reasons = lambda: sorted(r.reason for r in spark.read.parquet(f"{root}/out/rejected").collect())
     return run
 

@@ -148,7 +148,9 @@ def test_order_totals_upserted_to_an_index(spark, tables001, tmp_path):
     import time
     import uuid
 
-    from rivulet.plans import publish
+    from rivulet.plans import inputs
+    from rivulet.plans.publish import order_total_documents
+    from rivulet.sinks.search_index import index_partitions
     from rivulet.streaming.publish import order_totals_to_index
 
     sink_dir = str(tmp_path)
@@ -163,8 +165,9 @@ def test_order_totals_upserted_to_an_index(spark, tables001, tmp_path):
 
     src = _split(spark, f"{tables001}/order_stream.parquet", scratch_path(spark, "orders-in"), "order_id", 3)
     schema = spark.read.parquet(src).schema
-    order_totals_to_index(stream_folder(spark, src, schema, 1), index="order_totals", make_sender=make_sender,
-                          checkpoint=scratch_path(spark, "idx-ckpt"), actions_per_request=42)
+    order_totals_to_index(stream_folder(spark, src, schema, 1), index="order_totals",
+                          publish=lambda lines, _: index_partitions(lines, make_sender, 42),
+                          checkpoint=scratch_path(spark, "idx-ckpt"))
     docs = {}
     sizes = []
     for path in sorted(glob.glob(f"{sink_dir}/*.ndjson")):
@@ -173,7 +176,7 @@ def test_order_totals_upserted_to_an_index(spark, tables001, tmp_path):
         for action, source in zip(lines[::2], lines[1::2]):
             docs[json.loads(action)["index"]["_id"]] = json.loads(source)
     assert max(sizes) <= 42
-    expected = {r.doc_id: r.asDict() for r in publish.orders_to_search_index_upsert(spark, tables001).collect()}
+    expected = {r.doc_id: r.asDict() for r in order_total_documents(inputs.orders(spark, tables001)).collect()}
     assert docs == expected
 
 
