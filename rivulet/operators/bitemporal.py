@@ -40,6 +40,7 @@ def known_asof_join(
     Rows with a null key or time never match.
     """
     f = facts.select(F.col(key).alias("key"), F.col(fact_id).alias("fact_id"), F.col(fact_time).alias("at"), F.col(fact_arrival).alias("seen"))
+    f = f.where("key IS NOT NULL AND at IS NOT NULL AND seen IS NOT NULL")
     v = versions.select(
         F.col(key).alias("of"), F.col(version_time).alias("since"), F.col(version_order).alias("nr"),
         F.col(version_arrival).alias("came"), F.struct(*payload).alias("payload"),

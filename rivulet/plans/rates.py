@@ -10,6 +10,7 @@ from rivulet.functions.times import ms_to_timestamp
 from rivulet.operators.asof import HOUR_MS, asof_join
 from rivulet.operators.bitemporal import known_asof_join
 from rivulet.plans import inputs
+from rivulet.session import scratch_path
 
 
 def late_rate_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -25,7 +26,9 @@ def late_rate_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
         payload=["final_rate", "rate_arrival_ms"],
     )
     # only where the right rate came too late can another one have been used
-    overtaken = final.where(F.col("rate_arrival_ms") > F.col("arrival_ms")).drop("rate_arrival_ms")
+    path = scratch_path(spark, "overtaken-orders")
+    final.where(F.col("rate_arrival_ms") > F.col("arrival_ms")).drop("rate_arrival_ms").write.parquet(path)
+    overtaken = spark.read.parquet(path)
     booked = known_asof_join(
         overtaken, rates, key="currency", fact_id="order_id", fact_time="order_ms", fact_arrival="arrival_ms",
         version_arrival="rate_arrival_ms", **versions, payload=["rate"],

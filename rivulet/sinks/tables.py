@@ -1,12 +1,18 @@
-"""Appending micro-batches to partitioned catalog tables, each exactly once."""
+"""Changing partitioned catalog tables so that a stop at any point does no harm."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from rivulet.sinks.files import move, write_batch_once
 
 
+def _location(df: DataFrame, table: str) -> str:
+    return df.sparkSession.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first().data_type
+
+
 def append_batch_once(batch: DataFrame, table: str, partition: str, batch_id: int, writer: str) -> None:
     """Adds the rows of a micro-batch to ``table``, a Parquet table partitioned
     by the column ``partition``, whatever becomes of earlier attempts.
@@ -18,7 +24,7 @@ def append_batch_once(batch: DataFrame, table: str, partition: str, batch_id: in
     stream, whose batch ids must not repeat.
     """
     spark = batch.sparkSession
-    root = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first().data_type
+    root = _location(batch, table)
     aside = f"{root}/_batches/{writer}"
     write_batch_once(batch, aside, batch_id, partition_by=[partition])
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
@@ -33,3 +39,26 @@ def append_batch_once(batch: DataFrame, table: str, partition: str, batch_id: in
         value = name.split("=", 1)[1]
         spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({partition} = '{value}')")
     spark.catalog.refreshTable(table)
+
+
+def replace_partitions(rows: DataFrame, table: str, partition: str) -> None:
+    """Gives each partition of ``table`` that ``rows`` has rows for a new content.
+
+    ``rows`` may be read from those partitions.  The new files are complete before
+    the catalog is told, for one partition after the other, to look there; readers
+    see a partition as it was or as it is to be, never something between.  The
+    files used before stay where they are, for readers that still have them open,
+    until the table's retention removes them.
+    """
+    spark = rows.sparkSession
+    new = f"{_location(rows, table)}/_contents/{uuid.uuid4().hex}"
+    rows.write.partitionBy(partition).parquet(new)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(new).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for folder in fs.listStatus(path(new)):
+        name = folder.getPath().getName()
+        if name.startswith(f"{partition}="):
+            spec = f"PARTITION ({partition} = '{name.split('=', 1)[1]}')"
+            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {spec} LOCATION '{new}/{name}'")
+            spark.sql(f"ALTER TABLE {table} {spec} SET LOCATION '{new}/{name}'")
+    spark.catalog.refreshTable(table)

@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.text import explode_words, words
 from rivulet.operators.scan import Running, range_chunk, running_aggregates
-from rivulet.sinks.files import latest_batch, write_batch_once, write_named_parts
+from rivulet.session import scratch_path
+from rivulet.sinks.files import latest_batch, numbered_files, write_batch_once, write_named_parts
 from rivulet.streaming.keyed_state import running_count
-from rivulet.streaming.runner import run_available, stream_folder
+from rivulet.streaming.runner import run_available, stream_folder, stream_table
 
 HOUR_BUCKET_FORMAT = "yyyy-MM-dd--HH"
 
@@ -49,31 +50,34 @@ def run_word_count_parquet(spark: SparkSession, lines_dir: str, out: str, max_fi
 
 
 def run_word_count_text_rolling(
-    spark: SparkSession,
-    lines_dir: str,
-    out: str,
-    *,
-    prefix: str = "wordcount",
-    suffix: str = ".txt",
-    max_records_per_file: int = 1_000_000,
-    max_files_per_trigger: int | None = None,
+    lines: DataFrame, out: str, *, prefix: str = "wordcount", suffix: str = ".txt", max_bytes: int = 2**30
 ) -> None:
-    """Lower-cased running counts as ``(word,count)`` text lines.
+    """Running counts of lower-cased words as text lines ``(word,count)``, in
+    files ``out/files/batch=<id>/<prefix>-<id>-<n><suffix>``; resumable.
 
-    Files roll with every micro-batch (the trigger interval bounds their
-    age) and at ``max_records_per_file`` lines (a size bound); part files are
-    named ``<prefix>-<batch>-<n><suffix>``.  A replayed batch rewrites its own
-    folder, so no line is written twice.
+    ``lines`` is a stream with line_id and line.  Files roll with every
+    micro-batch, so the trigger interval bounds their age, and before they exceed
+    ``max_bytes``.  ``out/data`` tells which word of which line each text line
+    counts.
     """
-    schema = spark.read.parquet(lines_dir).schema
-    counts = running_word_counts_stream(stream_folder(spark, lines_dir, schema, max_files_per_trigger), lower=True)
-    lines = counts.select(F.format_string("(%s,%d)", F.col("word"), F.col("count")).alias("value"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_named_parts(batch, f"{out}/data", batch_id, prefix=prefix, suffix=suffix,
-                          max_records_per_file=max_records_per_file)
-
-    run_available(lines, checkpoint=f"{out}/_checkpoint", foreach_batch=write)
+        spark = batch.sparkSession
+        counts = running_counts_per_batch(explode_words(batch, "line", ["line_id"], lower=True), f"{out}/totals", batch_id)
+        text = F.format_string("(%s,%d)", F.col("word"), F.col("count")).alias("line")
+        write_batch_once(counts.select("line_id", "pos", text), f"{out}/data", batch_id)
+        written = spark.read.schema("line_id long, pos int, line string").parquet(f"{out}/data/batch={batch_id}")
+        numbered = numbered_files(written.withColumnRenamed("line", "value"), ["line_id", "pos"], range_chunk("line_id", 4096), max_bytes)
+        write_named_parts(numbered, f"{out}/files", batch_id, prefix=prefix, suffix=suffix)
+
+    run_available(lines.select("line_id", "line"), checkpoint=f"{out}/_checkpoint", foreach_batch=write)
+
+
+def word_count_stream_text_rolling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The text lines that the stream writes for all lines, with their places."""
+    out = scratch_path(spark, "word-lines")
+    run_word_count_text_rolling(stream_table(spark, tables_dir, "text_lines"), out)
+    return spark.read.parquet(f"{out}/data").drop("batch")
 
 
 def run_length_histogram(spark: SparkSession, lines_dir: str, out: str, max_files_per_trigger: int | None = None,

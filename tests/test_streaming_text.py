@@ -38,12 +38,18 @@ def test_word_count_parquet_stream_equals_batch(spark, tables001, lines_dir):
     assert _same(got.select("line_id", "pos", "word", "count"), text.word_count_stream_parquet(spark, tables001))
 
 
-def test_word_count_text_rolling_equals_batch_and_names_parts(spark, tables001, lines_dir):
+def test_word_count_text_files_keep_their_size(spark, tables001, lines_dir):
     out = scratch_path(spark, "wc-text")
-    run_word_count_text_rolling(spark, lines_dir, out, prefix="wc", suffix=".txt", max_records_per_file=500,
-                                max_files_per_trigger=1)
-    got = spark.read.text(f"{out}/data/batch=*/wc-*.txt").select(F.col("value").alias("line"))
-    assert _same(got, text.word_count_stream_text_rolling(spark, tables001).select("line"))
+    schema = spark.read.parquet(lines_dir).schema
+    run_word_count_text_rolling(stream_folder(spark, lines_dir, schema, 1), out, prefix="wc", suffix=".txt", max_bytes=20_000)
+    expected = text.word_count_stream_text_rolling(spark, tables001)
+    assert _same(spark.read.parquet(f"{out}/data").select(expected.columns), expected)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{out}/files/batch=*/wc-*.txt")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    sizes = [f.getLen() for f in files]
+    assert len({str(f.getPath().getParent()) for f in files}) == 3  # one folder for each micro-batch
+    assert max(sizes) <= 20_000 and len(sizes) < 1.1 * sum(sizes) / 20_000 + 4
+    assert _same(spark.read.text(f"{out}/files/batch=*/wc-*.txt").select(F.col("value").alias("line")), expected.select("line"))
 
 
 def test_keyed_running_state_stream_equals_batch(spark, tables001):
