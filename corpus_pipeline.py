@@ -8,15 +8,18 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm.benchmark_overlap import find_overlaps
+from rivulet.llm.hashing import IdFilter
 from rivulet.llm.near_duplicates import group_near_duplicates
 from rivulet.llm.personal_data import find_personal_data, redacted
 from rivulet.llm.quality_ranking import GOOD_SCORE, learn_quality, score_quality
 from rivulet.llm.subword_sampling import encode_documents
-from rivulet.session import scratch_path
+from rivulet.session import scratch_path, ship_package
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,12 +31,25 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leaves one document of each near-duplicate group: the one with the
     smallest id, or any if none has an id.  Rows are told apart by id and text,
-    so different texts under one id, or without one, are different documents."""
+    so different texts under one id, or without one, are different documents.
+    Null and empty texts are near duplicates of nothing.  Only rows that may have
+    to go are moved between tasks."""
+    ship_package(spark)
     key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
     keyed = docs.withColumn("_key", key)
     groups = group_near_duplicates(keyed, doc_id="_key")
     firsts = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_key")).distinct()
-    return keyed.join(firsts, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
+    others = groups.where("doc_id != component_id").select(F.xxhash64("doc_id").alias("id"))
+    repeated = keyed.groupBy(F.xxhash64("_key").alias("id")).count().where("count > 1").select("id")
+    doubtful = spark.sparkContext.broadcast(IdFilter(others.unionByName(repeated)))
+
+    @F.pandas_udf("boolean")
+    def may_go(ids: pd.Series) -> pd.Series:
+        return pd.Series(doubtful.value.may_have(ids.to_numpy().view(np.uint64)))
+
+    flagged = keyed.withColumn("_may_go", may_go(F.xxhash64("_key")))
+    checked = flagged.where("_may_go").join(firsts, "_key", "left_semi").dropDuplicates(["_key"])
+    return flagged.where("NOT _may_go").unionByName(checked).select(docs.columns)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

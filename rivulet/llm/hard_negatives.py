@@ -190,7 +190,7 @@ def _in_band(count: int, scale: int, low: int, high: int):
 def mine_hard_negatives(
     df: DataFrame, is_anchor: Column, scale: int, positives: int = 5, negatives: int = 3, low: int = 50, high: int = 95,
     vec_id: str = "vec_id", vector: str = "embedding", label: str = "label",
-) -> DataFrame:
+) -> DataFrame:
     """(anchor_id, positive_id, rank, negative_id, positive_score, negative_score).
 
     Anchors are the rows that ``is_anchor`` (of the column id) holds for.  Their

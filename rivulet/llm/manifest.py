@@ -110,7 +110,7 @@ def _versions(block: pa.Table, above: pa.Table) -> pa.Table:
         "key": block["key"], "id": block["id"], "leaf": block["digest"],
         "subroot": pa.repeat(above["subroot"][0], len(block)), "root": pa.repeat(pa.scalar(root), len(block)),
         "proof_sha256": proofs, "folded_root": roots, "copied": pa.array(copies, pa.list_(pa.string())),
-    })
+    })
 
 
 def _placed(leaves: DataFrame) -> DataFrame:

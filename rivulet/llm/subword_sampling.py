@@ -8,8 +8,10 @@ the seed, the document and the word's place, so a task that runs again gives the
 same pieces.
 
 Candidates are numbered in the order in which they reach the top.  What a word
-falls into depends only on the numbers turned down, so that is kept and shared
-between occurrences; the numbers themselves are never kept.
+falls into depends only on the numbers turned down.  Each such outcome is a
+numbered state, whose pieces lie in one flat array, and the next number turned
+down leads from a state to another.  So the words of many texts are looked up at
+once, and merges only run for states that were not met before.
 """
 
 from __future__ import annotations
@@ -27,69 +29,160 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rivulet.llm.hashing import mixed
-from rivulet.llm.subwords import SPACE, PieceModel, SegmentCache
+from rivulet.llm.subwords import SPACE, PieceModel
 from rivulet.session import ship_package
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+CHUNK_CHARACTERS = 500_000
+
+
+class Outcomes:
+    """Numbered states: the pieces of a segment when some candidates are turned
+    down.  ``table`` has a row for each: the state before its last candidate was
+    turned down (-1: none was), that candidate's number (or the segment's), how
+    many candidates there were, and where its pieces start and how many they are."""
+
+    MOST, MOST_PIECES, SLOTS = 1 << 20, 1 << 24, 1 << 22
+
+    def __init__(self, model: PieceModel):
+        self.model = model
+        self.segments: list[str] = []
+        self.plain: dict[str, int] = {}
+        self.table, self.size = np.zeros((1 << 12, 5), np.int32), 0
+        self.pieces, self.used = np.zeros(1 << 16, np.int32), 0
+        self.keys, self.targets = np.zeros(self.SLOTS, np.uint64), np.zeros(self.SLOTS, np.int32)
+
+    def full(self) -> bool:
+        return self.size > self.MOST or self.used > self.MOST_PIECES
+
+    def add(self, segment: str, skips, before: int, last: int) -> int:
+        """A new state: ``segment`` without the candidates numbered ``skips``."""
+        if segment == SPACE:  # the character itself, not a space: spelled in bytes
+            ids, candidates = [self.model.byte_ids[b] for b in segment.encode()], 0
+        else:
+            numbers = count()
+            ids = self.model.encode(segment, map(skips.__contains__, numbers))
+            candidates = next(numbers)
+        while self.used + len(ids) > len(self.pieces):
+            self.pieces = np.append(self.pieces, np.zeros_like(self.pieces))
+        if self.size == len(self.table):
+            self.table = np.append(self.table, np.zeros_like(self.table), 0)
+        self.pieces[self.used : self.used + len(ids)] = ids
+        self.table[self.size] = before, last, candidates, self.used, len(ids)
+        self.used, self.size = self.used + len(ids), self.size + 1
+        return self.size - 1
+
+    def of(self, segments: list[str]) -> np.ndarray:
+        """The states of segments without anything turned down."""
+        for segment in set(segments).difference(self.plain):
+            self.segments.append(segment)
+            self.plain[segment] = self.add(segment, (), -1, len(self.segments) - 1)
+        return np.fromiter(map(self.plain.__getitem__, segments), np.int64, len(segments))
+
+    def after(self, states: np.ndarray, skips: np.ndarray) -> np.ndarray:
+        """The states that follow when the candidates ``skips`` are turned down, too."""
+        keys = (states.astype(np.uint64) + np.uint64(1) << np.uint64(32)) + skips.astype(np.uint64)
+        found = self._find(keys)
+        new = np.flatnonzero(found < 0)
+        if len(new):
+            unseen, first, place = np.unique(keys[new], return_index=True, return_inverse=True)
+            made = [self._follow(int(states[i]), int(skips[i])) for i in new[first]]
+            slots = (mixed(unseen) & np.uint64(self.SLOTS - 1)).tolist()
+            for key, state, slot in zip(unseen, made, slots):
+                while self.keys[slot]:
+                    slot = (slot + 1) % self.SLOTS
+                self.keys[slot], self.targets[slot] = key, state
+            found[new] = np.array(made)[place]
+        return found
+
+    def _follow(self, state: int, skip: int) -> int:
+        skips, at = {skip}, state
+        while self.table[at, 0] >= 0:
+            skips.add(int(self.table[at, 1]))
+            at = self.table[at, 0]
+        return self.add(self.segments[self.table[at, 1]], skips, state, skip)
+
+    def _find(self, keys: np.ndarray) -> np.ndarray:
+        """Target (-1: none) of each key, in a table with open places."""
+        slots = (mixed(keys) & np.uint64(self.SLOTS - 1)).astype(np.int64)
+        going = np.flatnonzero((self.keys[slots] != keys) & (self.keys[slots] != 0))
+        while len(going):
+            slots[going] = (slots[going] + 1) % self.SLOTS
+            own = self.keys[slots[going]]
+            going = going[(own != keys[going]) & (own != 0)]
+        return np.where(self.keys[slots] == keys, self.targets[slots].astype(np.int64), -1)
 
 
 class SampledSegments:
-    """Encodes the segments of a text, with merges turned down at random."""
+    """Encodes the segments of texts, with merges turned down at random."""
+
+    LONGEST = 64  # characters of a segment whose outcomes are worth keeping
 
     def __init__(self, model: PieceModel, dropout: float):
         self.model = model
         self.dropout = dropout
-        self.plain = SegmentCache(lambda segment: self.without(segment, ()), 500_000)
-        self.varied = SegmentCache(lambda key: self.without(key[0], key[1:]), 500_000)
-
-    def without(self, segment: str, skips: tuple[int, ...]) -> tuple[bytes, int]:
-        """The ids of a segment when the candidates with these numbers are
-        turned down, and how many candidates there were."""
-        if segment == SPACE:  # the character itself, not a space: spelled in bytes
-            return np.array([self.model.byte_ids[b] for b in segment.encode()], np.int32).tobytes(), 0
-        numbers = count()
-        ids = self.model.encode(segment, lambda piece, position: next(numbers) in skips)
-        return np.array(ids, np.int32).tobytes(), next(numbers)
+        self.outcomes = Outcomes(model)
 
     def _gaps(self, draws: np.ndarray) -> np.ndarray:
         """How many candidates pass before the next one is turned down."""
         uniform = ((draws >> np.uint64(11)).astype(np.float64) + 1) / 2**53
-        return np.minimum(np.log(uniform) / np.log1p(-self.dropout), 2**40).astype(np.int64)
-
-    def encode(self, segments: list[str], key: int) -> list[bytes]:
-        """The ids of each segment; ``key`` stands for the seed and the text."""
-        found = list(map(self.plain.__getitem__, segments))
-        parts = [ids for ids, _ in found]
-        if not self.dropout:
-            return parts
-        candidates = np.fromiter((n for _, n in found), np.int64, len(found))
-        draws = mixed(np.uint64(key) + np.arange(1, len(found) + 1, dtype=np.uint64) * _STEP)
-        skips = self._gaps(draws)
-        places = np.flatnonzero(skips < candidates)
-        keys: dict[int, tuple] = {}
-        draws, skips = draws[places], skips[places]
-        while len(places):
-            again = []
-            for i, (place, skip) in enumerate(zip(places.tolist(), skips.tolist(), strict=True)):
-                segment = segments[place]
-                if len(segment) > SegmentCache.LONGEST:
-                    parts[place] = self._long(segment, skip, draws[i])
-                    continue
-                keys[place] = own = (*keys.get(place, (segment,)), skip)
-                parts[place], candidates[place] = self.varied[own]
-                again.append(i)
-            places, draws = places[again], mixed(draws[again] + _STEP)
-            skips = skips[again] + 1 + self._gaps(draws)
-            more = skips < candidates[places]
-            places, draws, skips = places[more], draws[more], skips[more]
-        return parts
-
-    def _long(self, segment: str, first: int, draw: np.uint64) -> bytes:
-        """A long segment in one go; ``first`` is the first candidate turned down."""
+        return np.minimum(np.log(uniform) / np.log1p(-self.dropout), 2**30).astype(np.int64)
+
+    def encode(self, segments: list[str], draws: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all segments, and how many each has; ``draws`` holds a
+        random number for each."""
+        if self.outcomes.full():  # start over: frequent words are soon met again
+            self.outcomes = Outcomes(self.model)
+        outcomes = self.outcomes
+        states = outcomes.of(segments)
+        if self.dropout:
+            skips = self._gaps(draws)
+            places = np.flatnonzero(skips < outcomes.table[states, 2])
+            long = np.fromiter((len(segments[i]) > self.LONGEST for i in places), bool, len(places))
+            for i in places[long]:
+                states[i] = outcomes.add(segments[i], self._all_skips(len(segments[i]), skips[i], draws[i]), -1, -1)
+            places = places[~long]
+            draws, skips = draws[places], skips[places]
+            while len(places):
+                states[places] = outcomes.after(states[places], skips)
+                draws = mixed(draws + _STEP)
+                skips = skips + 1 + self._gaps(draws)
+                more = skips < outcomes.table[states[places], 2]
+                places, draws, skips = places[more], draws[more], skips[more]
+        starts, sizes = outcomes.table[states, 3].astype(np.int64), outcomes.table[states, 4].astype(np.int64)
+        return outcomes.pieces[spread(starts, sizes)], sizes
+
+    def _all_skips(self, length: int, first: int, draw: np.uint64) -> frozenset[int]:
+        """All candidates of a long segment to turn down, from the first one on."""
         # a merge adds two candidates at most, so there are never more than these
-        more = mixed(draw + np.arange(1, 3 * len(segment) + 1, dtype=np.uint64) * _STEP)
+        more = mixed(draw + np.arange(1, 3 * length + 1, dtype=np.uint64) * _STEP)
         skips = first + np.cumsum(np.concatenate([[0], 1 + self._gaps(more)]))
-        return self.without(segment, frozenset(skips[skips < 3 * len(segment)].tolist()))[0]
+        return frozenset(skips[skips < 3 * length].tolist())
+
+
+def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All places from each start on, one range after the other."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+def _chunks(texts: list[str | None]) -> Iterator[list[tuple[int, str]]]:
+    """(text number, part) of all texts, in lists of a bounded length.  Long texts
+    are cut before a space that follows another character, where a segment ends."""
+    chunk, size = [], 0
+    for number, text in enumerate(texts):
+        text, start = " " + text if text else "", 0
+        while start < len(text):
+            end = len(text)
+            if end - start > 2 * CHUNK_CHARACTERS:
+                cut = re.compile(r"(?<! ) ").search(text, start + CHUNK_CHARACTERS)
+                end = cut.start() if cut else end
+            chunk.append((number, text[start:end]))
+            size, start = size + end - start, end
+            if size >= CHUNK_CHARACTERS:
+                yield chunk
+                chunk, size = [], 0
+    if chunk:
+        yield chunk
 
 
 def encode_documents(
@@ -121,16 +214,20 @@ def encode_documents(
         segments = re.compile(model.segment_pattern).findall
         sampled = model.keep(dropout, lambda: SampledSegments(model, dropout))
         for batch in batches:
-            encoded, ends = [], [0]
-            for own, value in zip(batch.column(doc_id).to_pylist(), batch.column(text).to_pylist(), strict=True):
-                if value:
-                    key = xxhash.xxh3_64_intdigest(f"{seed}:{own}:{value}".encode())
-                    encoded.append(b"".join(sampled.encode(segments(" " + value), key)))
-                    ends.append(ends[-1] + len(encoded[-1]) // 4)
-                else:
-                    ends.append(ends[-1])
-            ids = pa.array(np.frombuffer(b"".join(encoded), np.int32))
-            column = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)
+            owners, texts = batch.column(doc_id).to_pylist(), batch.column(text).to_pylist()
+            keys = np.array([xxhash.xxh3_64_intdigest(f"{seed}:{own}:{value}".encode()) for own, value in zip(owners, texts)], np.uint64)
+            encoded, pieces, done = [], np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64)
+            for chunk in _chunks(texts):
+                found = [segments(part) for _, part in chunk]
+                numbers, counts = np.array([number for number, _ in chunk]), np.array([len(f) for f in found])
+                place = spread(done[numbers] + 1, counts).astype(np.uint64)
+                draws = mixed(np.repeat(keys[numbers], counts) + place * _STEP)
+                ids, sizes = sampled.encode([segment for f in found for segment in f], draws)
+                encoded.append(ids)
+                np.add.at(pieces, np.repeat(numbers, counts), sizes)
+                done[numbers] += counts
+            ends = np.append(0, np.cumsum(pieces)).astype(np.int32)
+            column = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *encoded])))
             kept = [n for n in batch.schema.names if n != to]
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in kept), column], [*kept, to])
 
@@ -148,7 +245,7 @@ def decode_documents(df: DataFrame, model_path: str, ids: str = "piece_ids", to:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
-            texts = [model.decode(value) if value else "" for value in batch.column(ids).to_pylist()]
+            texts = [text for start in range(0, batch.num_rows, 100) for text in model.decode_all(batch.column(ids).slice(start, 100))]
             kept = [n for n in batch.schema.names if n != to]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(n) for n in kept), pa.array(texts, pa.string())], [*kept, to]

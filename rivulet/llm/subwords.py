@@ -13,10 +13,14 @@ repeat often; their results are kept in a bounded cache.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from heapq import heapify, heappop, heappush
 from operator import add
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 SPACE = "▁"  # how piece models write a space
 
 
@@ -65,11 +69,11 @@ class PieceModel:
             return f"{pattern}|{SPACE}"
         return f" *[^ {SPACE}]+| +|{SPACE}"
 
-    def merge(self, segment: str, skipped: Callable[[str, int], bool] | None = None) -> list[str]:
+    def merge(self, segment: str, skipped: Iterator[bool] | None = None) -> list[str]:
         """The symbols left of a segment when no candidate merge remains.
 
-        ``skipped(piece, position)`` may turn a candidate down when it reaches
-        the top of the agenda.
+        ``skipped`` says of each candidate that reaches the top of the agenda, one
+        after the other, whether it is turned down.
         """
         symbols = list(segment.replace(" ", SPACE))
         n = len(symbols)
@@ -88,7 +92,7 @@ class PieceModel:
             _, i, j, piece = heappop(agenda)
             if after[i] != j or symbols[i] + symbols[j] != piece:
                 continue  # one of the two symbols has merged meanwhile
-            if skipped is not None and skipped(piece, i):
+            if skipped is not None and next(skipped):
                 continue
             symbols[i], symbols[j] = piece, ""
             k = after[i] = after[j]
@@ -118,7 +122,7 @@ class PieceModel:
         character without a piece counts as its UTF-8 bytes."""
         return sum(1 if s in self.ids else len(s.encode()) for s in self.merge(segment))
 
-    def encode(self, segment: str, skipped: Callable[[str, int], bool] | None = None) -> list[int]:
+    def encode(self, segment: str, skipped: Iterator[bool] | None = None) -> list[int]:
         """Piece ids of a segment; characters without a piece become bytes."""
         out: list[int] = []
         for symbol in self.merge(segment, skipped):
@@ -134,6 +138,13 @@ class PieceModel:
         surface = self.surface
         return b"".join([surface[i] for i in ids])[1:].decode("utf-8", "replace")
 
+    def decode_all(self, lists: pa.ListArray) -> list[str]:
+        """The text of each list of piece ids; null lists are empty."""
+        surface = self.keep("surfaces", lambda: np.array(self.surface, object))
+        ids = surface[lists.flatten().to_numpy()].tolist()
+        ends = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())).tolist()
+        return [b"".join(ids[start:end])[1:].decode("utf-8", "replace") for start, end in zip(ends, ends[1:])]
+
 
 class SegmentCache(dict):
     """Results by segment, computed at first use.  Only the first

@@ -87,7 +87,7 @@ def test_every_occurrence_of_a_word_is_sampled_anew(spark, model):
     assert len(set(seen[0])) > 20
 
     draw = np.random.default_rng(1)
-    expected = collections.Counter(tuple(pieces.encode(word, lambda *_: draw.random() < 0.1)) for _ in range(4_000))
+    expected = collections.Counter(tuple(pieces.encode(word, iter(lambda: draw.random() < 0.1, None))) for _ in range(4_000))
     found = collections.Counter(seen[0] + seen[1])
     assert all(abs(found[x] - expected[x]) < 250 for x in {tuple(merges), *expected, *found})
 
