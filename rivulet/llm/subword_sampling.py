@@ -42,7 +42,7 @@ class Outcomes:
     turned down (-1: none was), that candidate's number (or the segment's), how
     many candidates there were, and where its pieces start and how many they are."""
 
-    MOST, MOST_PIECES, SLOTS = 1 << 20, 1 << 24, 1 << 22
+    MOST, MOST_PIECES, SLOTS = 3 << 20, 1 << 25, 1 << 23
 
     def __init__(self, model: PieceModel):
         self.model = model
