@@ -40,13 +40,18 @@ IN_CONTEXT = rf"(?<!\S)\S++\s++(?:{DIGIT_GROUPS}|[^\s0-9@]*+[0-9@]\S*+)"
 
 SPAN = "struct<start:int,kind_order:int,end:int,kind:string,found:string>"
 MARK, STAND_IN = "\u0001", "\u0002"
+#: Spark copies the state of an aggregate over an array at every step.  Long arrays
+#: are therefore taken in blocks, so that no state grows with the text.  Even, as
+#: every second part is a match.
+BLOCK = 128
 
 
 def _matches(text: Column, pattern: str, kind: str, valid: Callable[[Column], Column]) -> Column:
     """A span for each valid match, with positions in code points.
 
     Matches are put between marks and the text is split at them: every second
-    part is a match, and the lengths of the parts give the positions.
+    part is a match, and the lengths of the parts give the positions.  Lengths are
+    first added up by block, then within each.
     """
     order = KINDS.index(kind) if kind in KINDS else len(KINDS)
     none = F.array().cast(f"array<{SPAN}>")
@@ -64,8 +69,21 @@ def _matches(text: Column, pattern: str, kind: str, valid: Callable[[Column], Co
         spans = F.when(state["match"] & valid(part), F.array_append(state["spans"], span)).otherwise(state["spans"])
         return F.struct(end.alias("at"), (~state["match"]).alias("match"), spans.alias("spans"))
 
-    first = F.struct(F.lit(0).alias("at"), F.lit(False).alias("match"), none.alias("spans"))
-    return bind(parts, lambda p: F.when(F.size(p) > 1, F.aggregate(p, first, step, lambda s: s["spans"])).otherwise(none))
+    def block_spans(block: Column, at: Column) -> Column:
+        first = F.struct(at.alias("at"), F.lit(False).alias("match"), none.alias("spans"))
+        return F.aggregate(block, first, step, lambda s: s["spans"])
+
+    def all_spans(blocks: Column) -> Column:
+        lengths = F.transform(blocks, lambda b: F.aggregate(b, F.lit(0), lambda n, part: n + F.length(part)))
+        starts = F.aggregate(lengths, F.array(F.lit(0)), lambda at, n: F.array_append(at, F.element_at(at, -1) + n))
+        return F.flatten(F.zip_with(blocks, starts, lambda b, at: F.when(b.isNotNull(), block_spans(b, at)).otherwise(none)))
+
+    return bind(parts, lambda p: F.when(F.size(p) > 1, bind(_blocks(p), all_spans)).otherwise(none))
+
+
+def _blocks(items: Column) -> Column:
+    """A long array as an array of short ones."""
+    return F.transform(F.sequence(F.lit(1), F.size(items), F.lit(BLOCK)), lambda k: F.slice(items, k, F.lit(BLOCK)))
 
 
 def _valid(kind: str) -> Callable[[Column], Column]:
@@ -94,6 +112,22 @@ def format_spans(text: Column) -> Column:
     return F.sort_array(F.concat(*found))
 
 
+def _first_from(spans: Column, start: Column) -> Column:
+    """The first of the sorted ``spans`` that begins at ``start`` or later, by
+    halving the part of the array where it may be; null if there is none."""
+
+    def halve(part: Column, _: Column) -> Column:
+        middle = F.shiftright(part["low"] + part["high"], 1)
+        after = F.struct((middle + 1).alias("low"), part["high"].alias("high"))
+        before = F.struct(part["low"].alias("low"), middle.alias("high"))
+        too_early = F.get(spans, middle)["start"] < start
+        return F.when(part["low"] == part["high"], part).when(too_early, after).otherwise(before)
+
+    turns = F.sequence(F.lit(1), F.length(F.bin(F.size(spans))))
+    whole = F.struct(F.lit(0).alias("low"), F.size(spans).alias("high"))
+    return F.get(spans, F.aggregate(turns, whole, halve, lambda part: part["low"]))
+
+
 def _in_context(text: Column, spans: Column) -> Column:
     """Possible identifiers with the word before them, and the kind of the
     format that starts inside them, if any."""
@@ -103,14 +137,18 @@ def _in_context(text: Column, spans: Column) -> Column:
     def describe(match: Column) -> Column:
         found = F.regexp_extract(match["found"], r"(?s)^\S+\s+(.+)$", 1)
         start = match["end"] - F.length(found)
-        known = F.get(F.filter(spans, lambda s: (s["start"] >= start) & (s["start"] < match["end"])), F.lit(0))
-        return F.struct(
-            F.lower(F.regexp_extract(match["found"], r"^(\S+)", 1)).alias("context"),
-            start.alias("start"),
-            match["end"].alias("end"),
-            F.coalesce(known["found"], found).alias("found"),
-            known["kind"].alias("kind"),
-        )
+
+        def with_known(known: Column) -> Column:
+            inside = known["start"] < match["end"]
+            return F.struct(
+                F.lower(F.regexp_extract(match["found"], r"^(\S+)", 1)).alias("context"),
+                start.alias("start"),
+                match["end"].alias("end"),
+                F.when(inside, known["found"]).otherwise(found).alias("found"),
+                F.when(inside, known["kind"]).alias("kind"),
+            )
+
+        return bind(_first_from(spans, start), with_known)
 
     return F.when(text.rlike("[0-9@]"), F.transform(matches, describe))
 
@@ -185,18 +223,29 @@ def find_personal_data(
 
 def redacted(text: Column, spans: Column) -> Column:
     """A text with each span replaced by its kind in angle brackets; of spans
-    that overlap, the first counts."""
+    that overlap, the first counts.  ``spans`` are sorted by start."""
 
-    def step(state: Column, span: Column) -> Column:
-        before = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        replaced = F.struct(
-            span["end"].alias("at"),
-            F.concat(state["out"], before, F.lit("<"), F.upper(span["kind"]), F.lit(">")).alias("out"),
-        )
-        return F.when(span["start"] >= state["at"], replaced).otherwise(state)
+    def replace_block(state: Column, block: Column) -> Column:
+        origin = state["at"]
+
+        def replace(piece: Column) -> Column:
+            def step(own: Column, span: Column) -> Column:
+                before = F.substring(piece, own["at"] - origin + 1, span["start"] - own["at"])
+                replaced = F.struct(
+                    span["end"].alias("at"),
+                    F.concat(own["out"], before, F.lit("<"), F.upper(span["kind"]), F.lit(">")).alias("out"),
+                )
+                return F.when(span["start"] >= own["at"], replaced).otherwise(own)
+
+            first = F.struct(origin.alias("at"), F.lit("").alias("out"))
+            return F.aggregate(block, first, step, lambda s: F.struct(s["at"].alias("at"), F.concat(state["out"], s["out"]).alias("out")))
+
+        return bind(F.substring(text, origin + 1, F.greatest(F.element_at(block, -1)["start"] - origin, F.lit(0))), replace)
 
     first = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    rest = F.aggregate(spans, first, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+    rest = F.aggregate(
+        _blocks(spans), first, replace_block, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text)))
+    )
     return F.when(F.size(spans) > 0, rest).otherwise(text)
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rivulet.llm.labelled import id_remainder, labelled_sample
+from rivulet.llm.lineage import saved
 from rivulet.llm.subwords import SegmentCache
 from rivulet.session import ship_package
 
@@ -69,8 +70,8 @@ def compose(first: Transducer, second: Transducer) -> Transducer:
 ADDRESSED = Transducer({(0, TARGET): 1}, [(0,), (1,)])
 #: A negation reaches over the next three words.
 NEGATED = Transducer(
-    {(s, NEGATION): 3 for s in range(4)} | {(s, x): s - 1 for s in (1, 2, 3) for x in (OTHER, TARGET, REPORT, INSULT, THREAT)},
-    [(0,), (1,), (1,), (1,)],
+    {(s, NEGATION): 4 for s in range(5)} | {(s, x): s - 1 for s in (1, 2, 3, 4) for x in (OTHER, TARGET, REPORT, INSULT, THREAT)},
+    [(0,), (1,), (1,), (1,), (1,)],
 )
 #: What follows a reporting verb in a clause is somebody else's speech.
 REPORTED = Transducer({(0, REPORT): 1}, [(0,), (1,)])
@@ -178,7 +179,7 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, usable: Column, samp
     1).  Without toxic and harmless documents there is nothing to learn, and
     every document scores 0.5, which is below the bar."""
     ship_package(documents.sparkSession)
-    sample = labelled_sample(documents, labels, "toxic", usable, sample_rows)
+    sample = saved(labelled_sample(documents, labels, "toxic", usable, sample_rows))
     model = ToxicityModel(*learn_insults(sample))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
