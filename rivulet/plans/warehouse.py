@@ -35,6 +35,7 @@ def stream_orders_to_table(records: DataFrame, rates: DataFrame, table: str, out
         append_batch_once(rows, table, "dt", batch_id, writer)
 
     land_records(decode_orders_quarantine(records), out, append)
+    records.sparkSession.catalog.refreshTable(table)  # micro-batches have a session of their own
 
 
 def create_orders_table(spark: SparkSession, table: str) -> None:
