@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.times import local_text_ms
 from rivulet.operators.dedup import drop_copies
+from rivulet.session import limit_task_size
 from rivulet.sources.tables import read_table
 
 
 def _decoded(spark, tables_dir, name, time_text, time_ms, identity, where, copies):
+    limit_task_size(spark)
     df = read_table(spark, tables_dir, name).withColumn(time_ms, local_text_ms(time_text))
     if where is not None:
         df = df.where(where)
