@@ -28,6 +28,8 @@ from rivulet.sinks.files import latest_batch, numbered_files, write_batch_once,
 from rivulet.streaming.keyed_state import running_count
 from rivulet.streaming.runner import run_available, stream_folder, stream_table
 
+#: UTF-8 bytes of text that one task sorts and writes; in memory, short lines take ten times that.
+WRITER_BYTES = 2**25
 HOUR_BUCKET_FORMAT = "yyyy-MM-dd--HH"
 
 
@@ -57,7 +59,8 @@ def run_word_count_text_rolling(
 
     ``lines`` is a stream with line_id and line.  Files roll with every
     micro-batch, so the trigger interval bounds their age, and before they exceed
-    ``max_bytes``.  ``out/data`` tells which word of which line each text line
+    ``max_bytes``.  Many tasks write at once, each its own file of up to
+    ``WRITER_BYTES``.  ``out/data`` tells which word of which line each text line
     counts.
     """
 
@@ -67,7 +70,7 @@ def run_word_count_text_rolling(
         text = F.format_string("(%s,%d)", F.col("word"), F.col("count")).alias("line")
         write_batch_once(counts.select("line_id", "pos", text), f"{out}/data", batch_id)
         written = spark.read.schema("line_id long, pos int, line string").parquet(f"{out}/data/batch={batch_id}")
-        numbered = numbered_files(written.withColumnRenamed("line", "value"), ["line_id", "pos"], range_chunk("line_id", 4096), max_bytes)
+        numbered = numbered_files(written.withColumnRenamed("line", "value"), ["line_id", "pos"], range_chunk("line_id", 4096), min(max_bytes, WRITER_BYTES))
         write_named_parts(numbered, f"{out}/files", batch_id, prefix=prefix, suffix=suffix)
 
     run_available(lines.select("line_id", "line"), checkpoint=f"{out}/_checkpoint", foreach_batch=write)

@@ -52,6 +52,15 @@ def test_word_count_text_files_keep_their_size(spark, tables001, lines_dir):
     assert _same(spark.read.text(f"{out}/files/batch=*/wc-*.txt").select(F.col("value").alias("line")), expected.select("line"))
 
 
+def test_each_writer_gets_a_bounded_share(spark, lines_dir, monkeypatch):
+    monkeypatch.setattr("rivulet.streaming.text.WRITER_BYTES", 5_000)
+    out = scratch_path(spark, "wc-writers")
+    run_word_count_text_rolling(stream_folder(spark, lines_dir, spark.read.parquet(lines_dir).schema), out)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{out}/files/batch=0/*")
+    sizes = [f.getLen() for f in path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)]
+    assert len(sizes) > 1 and max(sizes) <= 5_000
+
+
 def test_keyed_running_state_stream_equals_batch(spark, tables001):
     src = _split(spark, f"{tables001}/keyed_values.parquet", scratch_path(spark, "kv-in"), "seq", 3)
     out = scratch_path(spark, "kv-out")
