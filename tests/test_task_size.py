@@ -7,7 +7,7 @@ import pytest
 from rivulet.plans import event_time
 from rivulet.session import TASK_SIZE, TASK_SIZE_CONF
 
-JOBS = [event_time.browse_hop_counts, event_time.late_drop_window_counts]
+JOBS = [event_time.browse_hop_counts, event_time.late_drop_window_counts, event_time.browse_tumble_counts]
 
 
 @pytest.mark.parametrize("job", JOBS)
