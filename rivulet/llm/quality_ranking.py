@@ -10,7 +10,7 @@ features.  The cut between keeping and rejecting is a quantile of the scores.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from operator import eq
 
@@ -20,13 +20,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rivulet.llm.labelled import id_remainder, labelled_sample
+from rivulet.llm.labelled import id_remainder
+from rivulet.llm.lineage import saved
+from rivulet.operators.ranks import values_at
 from rivulet.session import ship_package
 
 GOOD_SCORE = 0.7  # the score at the cut
 MARKS = b"#*$%&|<>!"
 CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 DIGITS = b"0123456789"
+N_FEATURES = 10
+GROUP = 256  # documents that are compared with each other
+SCALE = 2**32  # scores are ranked as whole numbers of this part
 
 
 def text_features(text: str | None) -> list[float]:
@@ -72,44 +77,95 @@ class RankingModel:
         return 1 / (1 + np.exp(-np.clip(above, -500, 500)))
 
 
-def fit_ranking(features: np.ndarray, good: np.ndarray, pairs: int = 50_000, penalty: float = 10.0) -> RankingModel:
-    """Fit by Newton steps on random pairs of a good and a bad document.
+def _matrix(rows: pa.ListScalar) -> np.ndarray:
+    return rows.values.flatten().to_numpy().reshape(-1, N_FEATURES)
 
-    The cut is the quantile of the scores at the share of bad documents.
+
+def _summed(groups: DataFrame, sums: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The total over all groups of ``sums(features of the good, of the bad)``."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            for good, bad in zip(batch.column("good"), batch.column("bad"), strict=True):
+                own = sums(_matrix(good), _matrix(bad))
+                total = own if total is None else total + own
+        if total is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([total.tolist()], pa.list_(pa.float64()))], ["total"])
+
+    return np.sum([r.total for r in groups.mapInArrow(add, "total array<double>").collect()], axis=0)
+
+
+def fit_ranking(described: DataFrame, penalty: float = 2e-4) -> RankingModel:
+    """Fit by Newton steps on pairs of a good and a bad document.
+
+    ``described`` has every document's ``label`` (1: good) and ``features``.  A
+    hash deals the documents into groups of about ``GROUP``, and in each group
+    every good one is compared with every bad one.  So all documents count, and
+    the work grows with their number.  Tasks return only sums.
+
+    The cut is the quantile of all scores at the share of bad documents.
     Without documents of both kinds there is nothing to prefer: every document
     then scores exactly ``GOOD_SCORE`` and is kept.
     """
-    width = features.shape[1]
-    model = RankingModel(np.zeros(width), np.ones(width), np.zeros(2 * width), 0.0)
-    better, worse = np.flatnonzero(good == 1), np.flatnonzero(good == 0)
-    if not len(better) or not len(worse):
+    model = RankingModel(np.zeros(N_FEATURES), np.ones(N_FEATURES), np.zeros(2 * N_FEATURES), 0.0)
+    n_good, n_bad = described.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
+    if not n_good or not n_bad:
         return model
-    model.centre, model.spread = features.mean(0), features.std(0) + 1e-6
-    terms = model.terms(features)
-    draw = np.random.default_rng(1)
-    difference = terms[draw.choice(better, pairs)] - terms[draw.choice(worse, pairs)]
+    group = F.pmod(F.xxhash64("doc_id", "features"), F.lit(-(-(n_good + n_bad) // GROUP)))
+    sides = [F.collect_list(F.when(F.col("label") == label, F.col("features"))).alias(side) for side, label in (("good", 1), ("bad", 0))]
+    groups = saved(described.groupBy(group.alias("group")).agg(*sides).drop("group"))
+
+    n = n_good + n_bad
+    model.centre = _summed(groups, lambda good, bad: good.sum(0) + bad.sum(0)) / n
+    centre = model.centre
+    model.spread = np.sqrt(_summed(groups, lambda good, bad: ((good - centre) ** 2).sum(0) + ((bad - centre) ** 2).sum(0)) / n) + 1e-6
+
+    def slopes(good: np.ndarray, bad: np.ndarray) -> np.ndarray:
+        """Number of pairs, gradient and curvature of the loss."""
+        better, worse = model.terms(good), model.terms(bad)
+        missed = 1 / (1 + np.exp(np.clip((better @ model.weights)[:, None] - worse @ model.weights, -500, 500)))
+        weight = missed * (1 - missed)
+        mixed = better.T @ weight @ worse
+        curvature = (better.T * weight.sum(1)) @ better + (worse.T * weight.sum(0)) @ worse - mixed - mixed.T
+        return np.hstack([missed.size, missed.sum(1) @ better - missed.sum(0) @ worse, curvature.ravel()])
+
     for _ in range(30):
-        preferred = 1 / (1 + np.exp(-difference @ model.weights))
-        gradient = difference.T @ (1 - preferred) - penalty * model.weights
-        curvature = (difference * (preferred * (1 - preferred))[:, None]).T @ difference
-        model.weights = model.weights + np.linalg.solve(curvature + penalty * np.eye(2 * width), gradient)
-    model.cut = float(np.quantile(terms @ model.weights, len(worse) / len(good), method="midpoint"))
+        pairs, *sums = _summed(groups, slopes)
+        gradient = np.array(sums[: 2 * N_FEATURES]) / max(pairs, 1) - penalty * model.weights
+        curvature = np.reshape(sums[2 * N_FEATURES :], (2 * N_FEATURES, -1)) / max(pairs, 1)
+        step = np.linalg.solve(curvature + penalty * np.eye(2 * N_FEATURES), gradient)
+        model.weights = model.weights + step
+        if np.abs(step).max() < 1e-4:
+            break
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for side in (*batch.column("good"), *batch.column("bad")):
+                if len(side):
+                    scores = model.terms(_matrix(side)) @ model.weights
+                    yield pa.RecordBatch.from_arrays([pa.array(np.round(scores * SCALE).astype(np.int64))], ["score"])
+
+    low, high = values_at(saved(groups.mapInArrow(place, "score long")), {"score": [n_bad, n_bad + 1]})["score"]
+    model.cut = (low + high) / 2 / SCALE
     return model
 
 
-def learn_quality(documents: DataFrame, labels: DataFrame, usable: Column, sample_rows: int = 20_000) -> RankingModel:
-    """Learn from at most ``sample_rows`` documents with a ``quality`` label (0 or 1)."""
+def learn_quality(documents: DataFrame, labels: DataFrame, usable: Column) -> RankingModel:
+    """Learn from all documents with a ``quality`` label (0 or 1) in the rows of
+    ``labels`` that are ``usable``."""
     ship_package(documents.sparkSession)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             features = pa.array([text_features(t) for t in batch.column("text").to_pylist()], pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([batch.column("label"), features], ["label", "features"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), features], ["doc_id", "features"])
 
-    sample = labelled_sample(documents, labels, "quality", usable, sample_rows)
-    rows = sample.mapInArrow(describe, "label int, features array<double>").collect()
-    features = np.array([r.features for r in rows], dtype=float).reshape(len(rows), len(text_features(None)))
-    return fit_ranking(features, np.array([r.label for r in rows], dtype=int))
+    # texts are described where they are, and only the features are moved
+    doc_id = documents.schema["doc_id"]
+    described = documents.select("doc_id", "text").mapInArrow(describe, T.StructType([doc_id, T.StructField("features", T.ArrayType(T.DoubleType()))]))
+    known = labels.where(usable).select("doc_id", F.col("quality").cast("int").alias("label")).dropna().distinct()
+    return fit_ranking(saved(described.join(known, "doc_id")))
 
 
 def score_quality(df: DataFrame, model: RankingModel, text: str = "text", to: str = "quality_score") -> DataFrame:
