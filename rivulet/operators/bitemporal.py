@@ -2,12 +2,15 @@
 
 A version counts for a fact if it is valid by the fact's event time *and* had
 arrived when the fact did.  Sorting by one of the times does not settle the
-other.  But the delay between a version's event time and its arrival does: of
-versions that were delayed by ``low`` to ``high``, those valid up to ``high``
-before the fact's arrival had surely arrived, and those valid later than ``low``
-before it surely had not.  Only the stretch between must be compared one by one.
-Versions are therefore taken in classes of similar delay, so that a few very
-late ones do not widen the stretch for all.
+other, and comparing each fact with all versions that may have arrived late
+grows with the square of the input.
+
+Instead, the versions of a key are numbered by event time.  Those valid by a
+fact's time are then the first n, and any first n numbers are made up of a few
+blocks whose sizes are different powers of two: the first 13 are a block of 8,
+one of 4 and one of 1.  In each block, the latest version that had arrived is a
+running maximum in order of arrival.  So a fact is looked up in at most log2(n)
+blocks, and each version stands in as many.
 """
 
 from __future__ import annotations
@@ -18,14 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.operators.asof import HOUR_MS, asof_join
-from rivulet.operators.joins import interval_join
+from rivulet.operators.scan import Running, range_chunk, running_aggregates
+from rivulet.session import scratch_path
 
 
-def _delay_class(delay: Column) -> Column:
-    """0 up to an hour, then one class for each eightfold delay; negative for
-    versions that were announced ahead."""
-    size = F.ceil(F.log(F.greatest(F.abs(delay) / HOUR_MS, F.lit(1.0))) / F.log(F.lit(8.0)))
-    return (F.signum(delay) * size).cast("int")
+def _micros(arrival: str) -> Column:
+    return F.round(F.col(arrival) * 1000).cast("long")
 
 
 def known_asof_join(
@@ -36,39 +37,37 @@ def known_asof_join(
     latest event time, then the greatest order, among those valid by the fact's
     time that had arrived by the fact's arrival.
 
-    Times are epoch milliseconds or, for arrivals, also finer fractions of them.
-    Rows with a null key or time never match.
+    Times are epoch milliseconds; arrivals may have fractions, down to
+    microseconds.  Rows with a null key or time never match.
     """
-    f = facts.select(F.col(key).alias("key"), F.col(fact_id).alias("fact_id"), F.col(fact_time).alias("at"), F.col(fact_arrival).alias("seen"))
-    f = f.where("key IS NOT NULL AND at IS NOT NULL AND seen IS NOT NULL")
+    f = facts.select(F.col(key).alias("key"), F.col(fact_id).alias("fact_id"), F.col(fact_time).alias("at"), _micros(fact_arrival).alias("time"))
+    f = f.where("key IS NOT NULL AND at IS NOT NULL AND time IS NOT NULL")
     v = versions.select(
-        F.col(key).alias("of"), F.col(version_time).alias("since"), F.col(version_order).alias("nr"),
-        F.col(version_arrival).alias("came"), F.struct(*payload).alias("payload"),
+        F.col(key).alias("key"), F.col(version_time).alias("since"), F.col(version_order).alias("nr"),
+        _micros(version_arrival).alias("time"), F.struct(*payload).alias("payload"),
+    ).where("key IS NOT NULL AND since IS NOT NULL AND time IS NOT NULL")
+    numbered = running_aggregates(
+        v, keys=["key"], order=["since", "nr"], chunk=range_chunk("since", HOUR_MS), aggs=[Running("number", "count", F.lit(1))]
+    )
+    path = scratch_path(versions.sparkSession, "numbered-versions")  # used three times
+    numbered.write.parquet(path)
+    numbered = versions.sparkSession.read.schema(numbered.schema).parquet(path)
+    most = numbered.agg(F.max("number")).first()[0] or 1
+    sizes = f"sequence(0, {most.bit_length() - 1})"  # as powers of two
+
+    valid = asof_join(
+        f, numbered, key="key", fact_time="at", version_time="since", version_order="number", payload=["number"]
+    ).withColumnRenamed("number", "n")
+    asked = valid.select(
+        "key", "fact_id", "time", F.lit(1).alias("side"), "n", F.explode(F.expr(f"filter({sizes}, s -> shiftright(n, s) % 2 = 1)")).alias("size")
+    ).withColumn("block", F.expr("shiftright(n, size) - 1")).drop("n")
+    # blocks with odd numbers are never asked for: two of them make a larger one
+    held = numbered.select(
+        "key", "time", F.lit(0).alias("side"), "number", F.explode(F.expr(f"filter({sizes}, s -> shiftright(number - 1, s) % 2 = 0)")).alias("size")
+    ).withColumn("block", F.expr("shiftright(number - 1, size)"))
+    arrived = running_aggregates(
+        held.unionByName(asked, allowMissingColumns=True), keys=["key", "size", "block"], order=["time", "side"],
+        chunk=range_chunk("time", HOUR_MS * 1000), aggs=[Running("latest", "max", F.col("number"))],
     )
-    v = v.withColumn("delay", F.col("came") - F.col("since")).where(F.col("delay").isNotNull())
-    v = v.withColumn("class", _delay_class(F.col("delay")))
-    classes = v.groupBy("class").agg(F.floor(F.min("delay")).alias("low"), F.ceil(F.max("delay")).alias("high")).collect()
-    best = F.struct("since", "nr", "payload").alias("best")
-    found = []
-    for of_class in classes:
-        own = v.where(F.col("class") == of_class["class"])
-        # all of these had arrived
-        settled = f.withColumn("until", F.least("at", F.floor(F.col("seen")) - of_class.high))
-        joined = asof_join(
-            settled, own.withColumnRenamed("of", "key"), key="key", fact_time="until", version_time="since", version_order="nr",
-            payload=["since", "nr", "payload"],
-        )
-        found.append(joined.select("fact_id", best))
-        # these may have
-        near = interval_join(
-            f.withColumn("anchor", F.floor("seen")), own, left_key="key", right_key="of", left_time="anchor", right_time="since",
-            lower_ms=-of_class.high, upper_ms=1 - of_class.low,
-        )
-        found.append(near.where("since <= at AND came <= seen").select("fact_id", best))
-    if not found:
-        return f.join(v, F.lit(False)).select("fact_id", "payload.*")
-    together = found[0]
-    for more in found[1:]:
-        together = together.unionByName(more)
-    order = F.struct("best.since", "best.nr")
-    return together.groupBy("fact_id").agg(F.max_by("best", order).alias("best")).select("fact_id", "best.payload.*")
+    latest = arrived.where("side = 1").groupBy("key", "fact_id").agg(F.max("latest").alias("number"))
+    return latest.join(numbered, ["key", "number"]).select("fact_id", "payload.*")

@@ -54,3 +54,14 @@ def test_known_versions_equal_brute_force(spark, longest_delay):
         if known:
             expected.append((fact_id, max(known, key=lambda v: v[:2])[2]))
     assert sorted(map(tuple, got.collect())) == sorted(expected)
+
+
+def test_late_versions_are_not_compared_one_by_one(spark):
+    rows = [("a", 1_000 * i, 1_000.0 * i + 500_000, i) for i in range(20)]
+    table = spark.createDataFrame(rows, "k string, at long, seen double, id long")
+    got = known_asof_join(
+        table, table, key="k", fact_id="id", fact_time="at", fact_arrival="seen", version_time="at", version_arrival="seen",
+        version_order="id", payload=["id"],
+    )
+    joins = [line for line in got._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line]
+    assert joins and not any("<=" in line for line in joins)
