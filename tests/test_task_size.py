@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from rivulet.plans import event_time
-from rivulet.session import TASK_SIZE, TASK_SIZE_CONF
+from rivulet.session import SCAN_SIZE_CONF, TASK_SIZE, TASK_SIZE_CONF
 
 JOBS = [event_time.browse_hop_counts, event_time.late_drop_window_counts, event_time.browse_tumble_counts]
 
@@ -15,6 +15,7 @@ def test_jobs_bound_their_tasks(spark, tables001, job):
     own = spark.newSession()
     job(own, tables001)
     assert own.conf.get(TASK_SIZE_CONF) == TASK_SIZE
+    assert own.conf.get(SCAN_SIZE_CONF) == TASK_SIZE
 
 
 def test_a_size_set_by_the_session_stays(spark, tables001):
