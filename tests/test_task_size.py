@@ -23,3 +23,11 @@ def test_a_size_set_by_the_session_stays(spark, tables001):
     own.conf.set(TASK_SIZE_CONF, "8m")
     event_time.browse_hop_counts(own, tables001)
     assert own.conf.get(TASK_SIZE_CONF) == "8m"
+
+
+def test_a_scan_size_set_by_the_session_stays(spark, tables001):
+    own = spark.newSession()
+    own.conf.set(SCAN_SIZE_CONF, "1m")
+    counts = event_time.browse_tumble_counts(own, tables001)
+    assert own.conf.get(SCAN_SIZE_CONF) == "1m"
+    assert counts.count() > 0
