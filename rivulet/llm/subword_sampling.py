@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rivulet.llm.hashing import mixed
-from rivulet.llm.subwords import SPACE, PieceModel
+from rivulet.llm.subwords import SPACE, BatchMerger, PieceModel
 from rivulet.session import ship_package
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -42,10 +42,11 @@ class Outcomes:
     turned down (-1: none was), that candidate's number (or the segment's), how
     many candidates there were, and where its pieces start and how many they are."""
 
-    MOST, MOST_PIECES, SLOTS = 3 << 20, 1 << 25, 1 << 23
+    MOST, MOST_PIECES, SLOTS = 1 << 18, 1 << 21, 1 << 20
 
     def __init__(self, model: PieceModel):
         self.model = model
+        self.merger = model.keep("merger", lambda: BatchMerger(model))
         self.segments: list[str] = []
         self.plain: dict[str, int] = {}
         self.table, self.size = np.zeros((1 << 12, 5), np.int32), 0
@@ -63,20 +64,47 @@ class Outcomes:
             numbers = count()
             ids = self.model.encode(segment, map(skips.__contains__, numbers))
             candidates = next(numbers)
+        return int(self._store(np.array(ids, np.int32), np.array([len(ids)]), before, last, candidates)[0])
+
+    def _store(self, ids: np.ndarray, sizes: np.ndarray, before, last, candidates) -> np.ndarray:
+        """New states with ``sizes`` of the pieces ``ids`` each."""
         while self.used + len(ids) > len(self.pieces):
             self.pieces = np.append(self.pieces, np.zeros_like(self.pieces))
-        if self.size == len(self.table):
+        while self.size + len(sizes) > len(self.table):
             self.table = np.append(self.table, np.zeros_like(self.table), 0)
         self.pieces[self.used : self.used + len(ids)] = ids
-        self.table[self.size] = before, last, candidates, self.used, len(ids)
-        self.used, self.size = self.used + len(ids), self.size + 1
-        return self.size - 1
+        states = np.arange(self.size, self.size + len(sizes))
+        starts = self.used + np.cumsum(sizes) - sizes
+        for column, values in enumerate((before, last, candidates, starts, sizes)):
+            self.table[states, column] = values
+        self.used, self.size = self.used + len(ids), self.size + len(sizes)
+        return states
+
+    def _add_all(self, segments: list[str], skips: np.ndarray, before: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """New states of many segments; ``skips`` has a row for each, which marks
+        the candidates to turn down."""
+        states = np.zeros(len(segments), np.int64)
+        known = self.merger.known(segments)
+        known &= np.fromiter((segment != SPACE for segment in segments), bool, len(segments))
+        for i in np.flatnonzero(~known).tolist():
+            states[i] = self.add(segments[i], set(np.flatnonzero(skips[i]).tolist()), before[i], last[i])
+        sizes = np.fromiter(map(len, segments), np.int64, len(segments))
+        rows = np.flatnonzero(known)
+        rows = rows[np.argsort(sizes[rows], kind="stable")]  # rows of like length leave little room unused
+        for start in range(0, len(rows), BatchMerger.ROWS):
+            some = rows[start : start + BatchMerger.ROWS]
+            ids, counts, candidates = self.merger.encode([segments[i] for i in some.tolist()], skips[some])
+            states[some] = self._store(ids, counts, before[some], last[some], candidates)
+        return states
 
     def of(self, segments: list[str]) -> np.ndarray:
         """The states of segments without anything turned down."""
-        for segment in set(segments).difference(self.plain):
-            self.segments.append(segment)
-            self.plain[segment] = self.add(segment, (), -1, len(self.segments) - 1)
+        new = list(set(segments).difference(self.plain))
+        if new:
+            numbers = np.arange(len(self.segments), len(self.segments) + len(new))
+            self.segments += new
+            states = self._add_all(new, np.zeros((len(new), 0), bool), np.full(len(new), -1), numbers)
+            self.plain.update(zip(new, states.tolist()))
         return np.fromiter(map(self.plain.__getitem__, segments), np.int64, len(segments))
 
     def after(self, states: np.ndarray, skips: np.ndarray) -> np.ndarray:
@@ -86,28 +114,38 @@ class Outcomes:
         new = np.flatnonzero(found < 0)
         if len(new):
             unseen, first, place = np.unique(keys[new], return_index=True, return_inverse=True)
-            made = [self._follow(int(states[i]), int(skips[i])) for i in new[first]]
-            slots = (mixed(unseen) & np.uint64(self.SLOTS - 1)).tolist()
-            for key, state, slot in zip(unseen, made, slots):
-                while self.keys[slot]:
-                    slot = (slot + 1) % self.SLOTS
-                self.keys[slot], self.targets[slot] = key, state
-            found[new] = np.array(made)[place]
+            made = self._follow(states[new[first]], skips[new[first]])
+            while 2 * self.size > len(self.keys):  # many turned down in one chunk
+                filled = self.keys > 0
+                keys, targets = self.keys[filled], self.targets[filled]
+                self.keys, self.targets = np.zeros(2 * len(self.keys), np.uint64), np.zeros(2 * len(self.keys), np.int32)
+                self._insert(keys, targets)
+            self._insert(unseen, made)
+            found[new] = made[place]
         return found
 
-    def _follow(self, state: int, skip: int) -> int:
-        skips, at = {skip}, state
-        while self.table[at, 0] >= 0:
-            skips.add(int(self.table[at, 1]))
-            at = self.table[at, 0]
-        return self.add(self.segments[self.table[at, 1]], skips, state, skip)
+    def _insert(self, keys: np.ndarray, states: np.ndarray) -> None:
+        places = len(self.keys)
+        for key, state, slot in zip(keys, states, (mixed(keys) & np.uint64(places - 1)).tolist()):
+            while self.keys[slot]:
+                slot = (slot + 1) % places
+            self.keys[slot], self.targets[slot] = key, state
+
+    def _follow(self, states: np.ndarray, skips: np.ndarray) -> np.ndarray:
+        down = np.zeros((len(states), int(skips.max()) + 1), bool)  # earlier ones have lower numbers
+        rows, at = np.arange(len(states)), states.copy()
+        down[rows, skips] = True
+        while len(rows := rows[self.table[at[rows], 0] >= 0]):
+            down[rows, self.table[at[rows], 1]] = True
+            at[rows] = self.table[at[rows], 0]
+        return self._add_all([self.segments[i] for i in self.table[at, 1].tolist()], down, states, skips)
 
     def _find(self, keys: np.ndarray) -> np.ndarray:
         """Target (-1: none) of each key, in a table with open places."""
-        slots = (mixed(keys) & np.uint64(self.SLOTS - 1)).astype(np.int64)
+        slots = (mixed(keys) & np.uint64(len(self.keys) - 1)).astype(np.int64)
         going = np.flatnonzero((self.keys[slots] != keys) & (self.keys[slots] != 0))
         while len(going):
-            slots[going] = (slots[going] + 1) % self.SLOTS
+            slots[going] = (slots[going] + 1) % len(self.keys)
             own = self.keys[slots[going]]
             going = going[(own != keys[going]) & (own != 0)]
         return np.where(self.keys[slots] == keys, self.targets[slots].astype(np.int64), -1)
@@ -185,6 +223,13 @@ def _chunks(texts: list[str | None]) -> Iterator[list[tuple[int, str]]]:
         yield chunk
 
 
+def in_parts(batches: Iterator[pa.RecordBatch], most: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of ``most`` rows, so that few texts are unpacked at once."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, most):
+            yield batch.slice(start, most)
+
+
 def encode_documents(
     df: DataFrame,
     model_path: str,
@@ -212,8 +257,8 @@ def encode_documents(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         segments = re.compile(model.segment_pattern).findall
-        sampled = model.keep(dropout, lambda: SampledSegments(model, dropout))
-        for batch in batches:
+        sampled = model.keep("sampled", lambda: SampledSegments(model, dropout), dropout)
+        for batch in in_parts(batches):
             owners, texts = batch.column(doc_id).to_pylist(), batch.column(text).to_pylist()
             keys = np.array([xxhash.xxh3_64_intdigest(f"{seed}:{own}:{value}".encode()) for own, value in zip(owners, texts)], np.uint64)
             encoded, pieces, done = [], np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64)
@@ -244,7 +289,7 @@ def decode_documents(df: DataFrame, model_path: str, ids: str = "piece_ids", to:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for batch in batches:
+        for batch in in_parts(batches):
             texts = [text for start in range(0, batch.num_rows, 100) for text in model.decode_all(batch.column(ids).slice(start, 100))]
             kept = [n for n in batch.schema.names if n != to]
             yield pa.RecordBatch.from_arrays(

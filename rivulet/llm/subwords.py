@@ -12,6 +12,7 @@ repeat often; their results are kept in a bounded cache.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Callable, Iterator
 from heapq import heapify, heappop, heappush
@@ -23,6 +24,8 @@ import pyarrow.compute as pc
 
 SPACE = "▁"  # how piece models write a space
 
+_KEPT: dict[str, tuple[tuple, object]] = {}
+
 
 class PieceModel:
     """Pieces, their scores and ids, read from a SentencePiece model file."""
@@ -48,7 +51,7 @@ class PieceModel:
                 surface = piece.replace(SPACE, " ").encode()
             self.surface.append(surface)
         self.segment_pattern = self._segment_pattern()
-        self.kept: dict[object, object] = {}
+        self.digest = hashlib.sha256(repr((self.surface, self.ids, self.cost)).encode()).digest()
 
     def _segment_pattern(self) -> str:
         """A pattern whose matches tile any text and never cut through a
@@ -110,12 +113,15 @@ class PieceModel:
         symbols.pop()
         return [symbol for symbol in symbols if symbol]
 
-    def keep(self, key: object, make: Callable[[], object]) -> object:
-        """What ``make`` returns, made once for each key and worker process:
-        a broadcast model and its caches serve all tasks that run there."""
-        if key not in self.kept:
-            self.kept[key] = make()
-        return self.kept[key]
+    def keep(self, kind: str, make: Callable[[], object], *settings: object) -> object:
+        """What ``make`` returns, made once in each worker process and used by all
+        tasks that run there with the same pieces and ``settings``.  Others replace
+        it, so a process that serves many jobs holds one of each kind."""
+        version = (self.digest, *settings)
+        if kind not in _KEPT or _KEPT[kind][0] != version:
+            _KEPT.pop(kind, None)
+            _KEPT[kind] = version, make()
+        return _KEPT[kind][1]
 
     def count(self, segment: str) -> int:
         """Tokens of a segment: its characters less the merges done; a
@@ -146,6 +152,90 @@ class PieceModel:
         return [b"".join(ids[start:end])[1:].decode("utf-8", "replace") for start, end in zip(ends, ends[1:])]
 
 
+class BatchMerger:
+    """Merges many segments at once, with the same outcome as ``PieceModel.merge``.
+
+    Each segment is a row of symbols (piece id + 1, and 0 around it) that are
+    linked to their neighbours.  In every round each row takes its best pair, the
+    leftmost of equal ones, as the agenda would.
+    """
+
+    LONGEST, ROWS = 64, 1 << 12
+    NONE = np.int32(2**31 - 1)
+
+    def __init__(self, model: PieceModel):
+        ids = model.ids
+        self.of_character = np.zeros(0x110000, np.int32)
+        for piece, i in ids.items():
+            if len(piece) == 1:
+                self.of_character[ord(piece)] = i + 1
+        self.of_character[ord(" ")] = self.of_character[ord(SPACE)]
+        pairs = (
+            (ids[piece[:cut]] + 1 << 32 | ids[piece[cut:]] + 1, i + 1, model.cost[piece])
+            for piece, i in ids.items()
+            for cut in range(1, len(piece))
+            if piece[:cut] in ids and piece[cut:] in ids
+        )
+        table = np.sort(np.fromiter(pairs, [("key", np.int64), ("joined", np.int32), ("cost", np.float64)]), order="key")
+        self.keys = np.append(table["key"], 2**63 - 1)
+        self.joined = np.append(table["joined"], np.int32(0))
+        self.ranks = np.append(np.unique(table["cost"], return_inverse=True)[1].astype(np.int32), self.NONE)
+
+    def known(self, segments: list[str]) -> np.ndarray:
+        """Which segments can be merged here: they are not too long, and each of
+        their characters is a piece."""
+        sizes = np.fromiter(map(len, segments), np.int64, len(segments))
+        missing = np.append(0, np.cumsum(self._symbols(segments) == 0))
+        ends = np.cumsum(sizes)
+        return (sizes <= self.LONGEST) & (missing[ends] == missing[ends - sizes])
+
+    def _symbols(self, segments: list[str]) -> np.ndarray:
+        return self.of_character[np.frombuffer("".join(segments).encode("utf-32-le"), np.uint32)]
+
+    def encode(self, segments: list[str], skipped: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(piece ids of all segments, how many each has, how many candidates each
+        had).  ``skipped`` has a row for each segment and says of its candidates,
+        one after the other, whether they are turned down."""
+        count = len(segments)
+        sizes = np.fromiter(map(len, segments), np.int64, count)
+        width = int(sizes.max(initial=0)) + 2
+        column = np.arange(width)
+        symbols = np.zeros((count, width), np.int32)
+        symbols[(column > 0) & (column <= sizes[:, None])] = self._symbols(segments)
+        ranks, joined = np.full((count, width), self.NONE), np.zeros((count, width), np.int32)
+        ranks[:, :-1], joined[:, :-1] = self._pairs(symbols[:, :-1], symbols[:, 1:])
+        before, after = (np.tile((column + step).astype(np.int32), count) for step in (-1, 1))
+        flat, flat_ranks, flat_joined = symbols.reshape(-1), ranks.reshape(-1), joined.reshape(-1)
+        candidates, rows, number = np.zeros(count, np.int32), np.arange(count), 0
+        while len(rows):
+            at = ranks[rows].argmin(1) + rows * width
+            going = flat_ranks[at] != self.NONE
+            rows, at = rows[going], at[going]
+            candidates[rows] += 1
+            merged, start = at, rows * width
+            if number < skipped.shape[1]:
+                down = skipped[rows, number]
+                flat_ranks[at[down]] = self.NONE
+                merged, start = at[~down], start[~down]
+            gone = start + after[merged]
+            following, preceding = after[gone], start + before[merged]
+            flat[merged], flat[gone] = flat_joined[merged], 0
+            flat_ranks[gone] = self.NONE
+            after[merged], before[start + following] = following, merged - start
+            flat_ranks[merged], flat_joined[merged] = self._pairs(flat[merged], flat[start + following])
+            flat_ranks[preceding], flat_joined[preceding] = self._pairs(flat[preceding], flat[merged])
+            number += 1
+        left = symbols > 0
+        return symbols[left] - 1, left.sum(1), candidates
+
+    def _pairs(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(rank, joined symbol) of pairs of symbols; those that form no piece come last."""
+        key = left.astype(np.int64) << 32 | right
+        at = np.searchsorted(self.keys, key)
+        at[self.keys[at] != key] = -1
+        return self.ranks[at], self.joined[at]
+
+
 class SegmentCache(dict):
     """Results by segment, computed at first use.  Only the first
     ``most_entries`` segments of ordinary length are kept, which bounds the

@@ -21,8 +21,8 @@ from rivulet.llm.personal_data import find_personal_data, redacted
 from rivulet.llm.quality_ranking import learn_quality, score_quality
 from rivulet.llm.repeated_bytes import remove_repeated_bytes, text_bytes
 from rivulet.llm.repeated_passages import remove_repeated_passages
-from rivulet.llm.subword_sampling import decode_documents, encode_documents
-from rivulet.llm.subwords import PieceModel
+from rivulet.llm.subword_sampling import Outcomes, decode_documents, encode_documents
+from rivulet.llm.subwords import BatchMerger, PieceModel
 from rivulet.llm.token_counts import count_tokens
 from rivulet.llm.toxicity import learn_toxicity, score_toxicity
 
@@ -73,6 +73,22 @@ def test_sampled_pieces_decode_to_the_text(spark, model):
     assert varied.agg(F.sum(F.size("piece_ids"))).first()[0] > plain.agg(F.sum(F.size("piece_ids"))).first()[0]
 
 
+def test_segments_merged_together_have_the_pieces_of_each_alone(model):
+    pieces, draw = PieceModel(model), np.random.default_rng(5)
+    segments = [" understanding", " aaaaaaaaaaaa", "....", " a", "  ", " Straßenbahn", " w17"]
+    segments = [s for s in segments * 30 if all(c in pieces.ids for c in s.replace(" ", "▁"))]
+    skipped = draw.random((len(segments), 60)) < 0.3
+    ids, sizes, _ = BatchMerger(pieces).encode(segments, skipped)
+    alone = [pieces.encode(s, iter(row.tolist())) for s, row in zip(segments, skipped)]
+    assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == alone
+
+
+def test_kept_outcomes_take_little_memory(model):
+    outcomes = Outcomes(PieceModel(model))
+    full = 2 * (4 * outcomes.MOST_PIECES + 20 * outcomes.MOST)  # arrays double when they grow
+    assert outcomes.keys.nbytes + outcomes.targets.nbytes + full < 64 << 20
+
+
 def test_every_occurrence_of_a_word_is_sampled_anew(spark, model):
     word = " internationalization"
     encoded = encode_documents(rows(spark, [word * 2_000, word * 2_000]), model, dropout=0.1).collect()
