@@ -22,7 +22,8 @@ def _decoded(spark, tables_dir, name, time_text, time_ms, identity, where, copie
     df = read_table(spark, tables_dir, name).withColumn(time_ms, local_text_ms(time_text))
     if where is not None:
         df = df.where(where)
-    return df if copies else drop_copies(df, identity)
+    # copies are few: looking for them before the shuffle, too, would only sort each task's part of the file
+    return df if copies else drop_copies(df.repartition(*identity), identity)
 
 
 def browse_events(spark: SparkSession, tables_dir: str, where: Column | None = None, copies: bool = False) -> DataFrame:

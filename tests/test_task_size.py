@@ -31,3 +31,11 @@ def test_a_scan_size_set_by_the_session_stays(spark, tables001):
     counts = event_time.browse_tumble_counts(own, tables001)
     assert own.conf.get(SCAN_SIZE_CONF) == "1m"
     assert counts.count() > 0
+
+
+def test_shuffled_data_is_cut_however_few_partitions_the_session_sets(spark, tables01):
+    own = spark.newSession()
+    own.conf.set("spark.sql.shuffle.partitions", "2")
+    own.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    own.conf.set(TASK_SIZE_CONF, "16k")
+    assert event_time.browse_tumble_counts(own, tables01).rdd.getNumPartitions() > 4
