@@ -135,7 +135,8 @@ def _links(table: pa.Table) -> pa.Table:
 
 def link_sets(sets: list[np.ndarray]) -> np.ndarray:
     """For each set the first one it is linked with, directly or through others.
-    Intersections are counted for all pairs by products of 0/1 matrices."""
+    Intersections are counted for all pairs by products of 0/1 matrices, some rows
+    at a time: with two tiles of sets, each matrix of all pairs takes much memory."""
     sizes = np.array([len(s) for s in sets])
     of = np.repeat(np.arange(len(sets)), sizes)
     _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -145,13 +146,17 @@ def link_sets(sets: list[np.ndarray]) -> np.ndarray:
     order = np.argsort(column, kind="stable")
     of, column = of[order], column[order]
     common = np.zeros((len(sets), len(sets)), np.float32)
-    width = 4_096
+    blocks = [slice(start, start + 512) for start in range(0, len(sets), 512)]
+    width = 1_024
     for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
         a, b = np.searchsorted(column, [start, start + width])
         part = np.zeros((len(sets), min(width, int(column[-1]) + 1 - start)), np.float32)
         part[of[a:b], column[a:b] - start] = 1
-        common += part @ part.T
-    linked = 100 * common >= 75 * (sizes[:, None] + sizes[None, :] - common)
+        for rows in blocks:
+            common[rows] += part[rows] @ part.T
+    linked = np.zeros(common.shape, bool)
+    for rows in blocks:
+        linked[rows] = 100 * common[rows] >= 75 * (sizes[rows, None] + sizes[None, :] - common[rows])
     first = np.full(len(sets), -1)
     for i in range(len(sets)):
         if first[i] < 0:
